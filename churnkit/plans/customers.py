@@ -50,3 +50,13 @@ def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         .parquet(path)
     )
     return spark.read.parquet(path).where(F.col("run_id") == RETENTION_RUN).select(SPEC.key, "probability", "predicted_label")
+
+
+# -- Reference SQL ---------------------------------------------------------------
+
+from churnkit.plans.profiling import CLEAN_DOCUMENTS_SQL
+
+MERGE_CUSTOMER_SNAPSHOT_SQL = (
+    f"SELECT * FROM ({CLEAN_DOCUMENTS_SQL}) WHERE customer_id IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY written_at DESC, _id DESC) = 1"
+)

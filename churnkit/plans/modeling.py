@@ -189,3 +189,58 @@ def champion(spark: SparkSession, data_dir: str) -> PipelineModel:
     if latest is None:
         raise RuntimeError(f"no version of {MODEL_NAME} to score with")
     return store.load(latest[1])
+
+
+# -- Reference SQL ---------------------------------------------------------------
+
+from churnkit.plans.preparation import COMPLETE_TRAINING_ROWS_SQL
+
+LABEL_INDEX_SQL = (
+    f"SELECT churn_label, count(*)::BIGINT AS rows, "
+    "CAST(row_number() OVER (ORDER BY count(*) DESC, churn_label) - 1 AS DOUBLE) AS label_index "
+    f"FROM ({COMPLETE_TRAINING_ROWS_SQL}) GROUP BY churn_label"
+)
+
+_VALUES = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c} AS value FROM ({COMPLETE_TRAINING_ROWS_SQL})" for c in SPEC.categorical
+)
+CATEGORY_VOCABULARY_SQL = (
+    "SELECT feature, value, count(*)::BIGINT AS rows, "
+    "CAST(row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value) - 1 AS INTEGER) AS category_index "
+    f"FROM ({_VALUES}) GROUP BY feature, value"
+)
+
+_FEATURE_ORDER = " UNION ALL ".join(f"SELECT '{c}' AS feature, {i} AS pos" for i, c in enumerate(SPEC.categorical))
+_INDICATORS = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c} AS value, row_id FROM t" for c in SPEC.categorical
+)
+FEATURE_SLOT_MAP_SQL = (
+    f"WITH t AS (SELECT *, row_number() OVER () AS row_id FROM ({COMPLETE_TRAINING_ROWS_SQL})), "
+    f"n AS (SELECT count(*) AS n_total FROM t), vocab AS ({CATEGORY_VOCABULARY_SQL}), "
+    f"fo AS ({_FEATURE_ORDER}), "
+    "k AS (SELECT feature, count(*) AS k FROM vocab GROUP BY feature), "
+    "cat_slots AS (SELECT v.feature, v.value, v.rows, fo.pos, v.category_index FROM vocab v "
+    "JOIN k USING (feature) JOIN fo USING (feature) WHERE v.category_index < k.k - 1), "
+    "numbered AS (SELECT feature, value AS category, "
+    "CAST(row_number() OVER (ORDER BY pos, category_index) - 1 AS INTEGER) AS slot, "
+    "sqrt((rows - rows * rows / n_total) / (n_total - 1)) AS stddev FROM cat_slots, n), "
+    "m AS (SELECT count(*) AS m FROM numbered) "
+    "SELECT slot, feature, category, stddev FROM numbered "
+    "UNION ALL SELECT CAST(m + 0 AS INTEGER), 'tenure_months', NULL, (SELECT stddev_samp(tenure_months) FROM t) FROM m "
+    "UNION ALL SELECT CAST(m + 1 AS INTEGER), 'monthly_charges', NULL, (SELECT stddev_samp(monthly_charges) FROM t) FROM m "
+    "UNION ALL SELECT CAST(m + 2 AS INTEGER), 'total_charges', NULL, (SELECT stddev_samp(total_charges) FROM t) FROM m"
+)
+
+VERSION_KEY_SQL = r"'^models/([^/]+)/([0-9]+)/model\.zip$'"
+LIST_MODEL_VERSIONS_SQL = (
+    "WITH v AS (SELECT regexp_extract(object_key, " + VERSION_KEY_SQL + ", 1) AS model_name, "
+    "TRY_CAST(regexp_extract(object_key, " + VERSION_KEY_SQL + ", 2) AS BIGINT) AS version, object_key, modified_at "
+    "FROM model_objects WHERE regexp_matches(object_key, " + VERSION_KEY_SQL + ")) "
+    "SELECT model_name, version, object_key, modified_at, "
+    "CAST(dense_rank() OVER (PARTITION BY model_name ORDER BY version DESC) AS INTEGER) AS rank FROM v"
+)
+LATEST_MODEL_VERSION_SQL = (
+    f"WITH v AS ({LIST_MODEL_VERSIONS_SQL}) SELECT model_name, version, object_key, "
+    "(SELECT count(*) FROM v WHERE model_name = 'attrition_gbt')::BIGINT AS versions FROM v "
+    "WHERE model_name = 'attrition_gbt' ORDER BY version DESC, object_key LIMIT 1"
+)

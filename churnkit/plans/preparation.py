@@ -111,3 +111,87 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in stages[1:]:
         out = out.unionByName(s)
     return out.unionByName(splits).select("stage", F.col("rows").cast("bigint"), F.col("columns").cast("int"))
+
+
+# -- Reference SQL ---------------------------------------------------------------
+
+from churnkit.plans.profiling import CLEAN_DOCUMENTS_SQL, TYPED_COLUMNS_SQL
+
+
+def _u_sql(prefix: str) -> str:
+    return f"CAST('0x' || substr(md5('{prefix}' || customer_id), 1, 8) AS BIGINT)"
+
+
+# Poisson(2.5) CDF thresholds, computed in SQL from the probability terms.
+_POISSON_CTE = (
+    "pois AS (SELECT sum(exp(-2.5) * pow(2.5, j) / CAST(factorial(CAST(j AS INTEGER)) AS DOUBLE)) "
+    "OVER (ORDER BY j) AS cdf FROM range(0, 30) t(j))"
+)
+_KEYED_DOCS_CTE = f"kd AS (SELECT * FROM ({CLEAN_DOCUMENTS_SQL}) WHERE customer_id IS NOT NULL)"
+_COPIES_CTE = (
+    "churn_k AS (SELECT kd.*, (SELECT count(*) FROM pois WHERE cdf <= "
+    f"{_u_sql('10:')} / 4294967296.0) AS k FROM kd WHERE churn_label = 'Yes')"
+)
+_OVERSAMPLED_CTE = "os AS (SELECT churn_k.*, CAST(c.copy AS INTEGER) AS copy FROM churn_k, range(1, k + 1) c(copy))"
+_REBALANCED_CTE = (
+    "rb AS (SELECT kd.*, 1 AS copy FROM kd WHERE churn_label = 'No' UNION ALL BY NAME "
+    "SELECT * EXCLUDE (k) FROM os)"
+)
+_PREP_WITH = f"WITH {_POISSON_CTE}, {_KEYED_DOCS_CTE}, {_COPIES_CTE}, {_OVERSAMPLED_CTE}, {_REBALANCED_CTE}"
+
+OVERSAMPLE_CHURNERS_SQL = f"{_PREP_WITH} SELECT _id, copy, customer_id FROM os"
+REBALANCE_CLASSES_SQL = f"{_PREP_WITH} SELECT _id, copy, customer_id, churn_label FROM rb"
+SPLIT_TRAIN_TEST_SQL = (
+    f"WITH {_KEYED_DOCS_CTE} SELECT _id, customer_id, "
+    f"CASE WHEN {_u_sql('1025:')} < 0.8 * 4294967296 THEN 'train' ELSE 'test' END AS split FROM kd"
+)
+PREPARED_ROWS_SQL = (
+    f"{_PREP_WITH} SELECT _id, copy, customer_id, "
+    f"CASE WHEN {_u_sql('1025:')} < 0.8 * 4294967296 THEN 'train' ELSE 'test' END AS split, "
+    f"{TYPED_COLUMNS_SQL} FROM rb"
+)
+PREPARE_TRAINING_DATA_SQL = PREPARED_ROWS_SQL
+
+SPLIT_LEAKAGE_CHECK_SQL = (
+    f"WITH p AS ({PREPARED_ROWS_SQL}) SELECT "
+    "count(*) FILTER (WHERE split = 'train')::BIGINT AS train_rows, "
+    "count(*) FILTER (WHERE split = 'test')::BIGINT AS test_rows, "
+    "count(DISTINCT customer_id) FILTER (WHERE split = 'train')::BIGINT AS train_customers, "
+    "count(DISTINCT customer_id) FILTER (WHERE split = 'test')::BIGINT AS test_customers, "
+    "(SELECT count(*) FROM (SELECT customer_id FROM p GROUP BY 1 HAVING count(DISTINCT split) > 1))::BIGINT "
+    "AS shared_customers, "
+    "(SELECT count(*) FROM (SELECT _id FROM p GROUP BY 1 HAVING count(DISTINCT split) > 1))::BIGINT "
+    "AS shared_documents FROM p"
+)
+
+CLASS_BALANCE_SQL = (
+    f"WITH p AS ({PREPARED_ROWS_SQL}), "
+    f"b AS (SELECT CASE WHEN churn_label IN ('Yes', 'No') THEN churn_label END AS label FROM ({CLEAN_DOCUMENTS_SQL})), "
+    "c AS (SELECT 'before' AS stage, label, count(*) AS rows FROM b GROUP BY ALL "
+    "UNION ALL SELECT 'after', churn_label, count(*) FROM p GROUP BY ALL), "
+    "t AS (SELECT stage, sum(rows) AS total, sum(rows) FILTER (WHERE label = 'Yes') AS pos, "
+    "sum(rows) FILTER (WHERE label = 'No') AS neg FROM c GROUP BY stage) "
+    "SELECT c.stage, c.label, c.rows::BIGINT AS rows, c.rows / t.total AS share, "
+    "CASE WHEN pos > 0 AND neg > 0 THEN floor(greatest(pos, neg) / least(pos, neg))::BIGINT END AS ratio "
+    "FROM c JOIN t USING (stage)"
+)
+
+TABLE_SHAPE_SQL = (
+    f"WITH p AS ({PREPARED_ROWS_SQL}), d AS ({CLEAN_DOCUMENTS_SQL}) "
+    "SELECT 'raw' AS stage, (SELECT count(*) FROM subscriber_records)::BIGINT AS rows, 35 AS columns "
+    "UNION ALL SELECT 'documents', (SELECT count(*) FROM d), 35 "
+    "UNION ALL SELECT 'labeled', (SELECT count(*) FROM d WHERE churn_label IN ('Yes', 'No')), 35 "
+    "UNION ALL SELECT 'rebalanced', (SELECT count(*) FROM p), 20 "
+    "UNION ALL SELECT 'train', (SELECT count(*) FROM p WHERE split = 'train'), 20 "
+    "UNION ALL SELECT 'test', (SELECT count(*) FROM p WHERE split = 'test'), 20"
+)
+
+COMPLETE_TRAINING_ROWS_SQL = (
+    f"SELECT * FROM ({PREPARED_ROWS_SQL}) WHERE split = 'train' AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in SPEC.model_columns)
+    + " AND NOT isnan(monthly_charges) AND NOT isnan(total_charges)"
+)
+
+from churnkit.plans.profiling import CLEANED_ROWS_SQL
+
+INGEST_SNAPSHOT_SQL = CLEANED_ROWS_SQL

@@ -109,3 +109,101 @@ def late_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_balance_before(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.class_counts(clean_collection(spark, data_dir), "before", SPEC, other_as_null=True)
+
+
+# -- Reference SQL ---------------------------------------------------------------
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the jobs above return; the tests compare the jobs
+# with them.
+
+_WS = "' ' || chr(9) || chr(13) || chr(10)"
+_STRING_COLUMNS = [f.name for f in co.COLLECTION_SCHEMA.fields if f.dataType.typeName() == "string"]
+_ALL_COLUMNS = [f.name for f in co.COLLECTION_SCHEMA.fields]
+
+
+def _clean(c: str) -> str:
+    return f"nullif(trim({c}, {_WS}), '') AS {c}" if c in _STRING_COLUMNS else c
+
+
+CLEANED_ROWS_SQL = "SELECT " + ", ".join(_clean(c) for c in _ALL_COLUMNS) + " FROM subscriber_records"
+CLEAN_DOCUMENTS_SQL = f"SELECT * FROM ({CLEANED_ROWS_SQL}) QUALIFY row_number() OVER (PARTITION BY _id) = 1"
+LABELED_DOCUMENTS_SQL = f"SELECT * FROM ({CLEAN_DOCUMENTS_SQL}) WHERE churn_label IN ('Yes', 'No')"
+
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_FLOAT_TEXT = (
+    f"CASE WHEN regexp_matches(total_charges, {_DECIMAL}) "
+    "OR total_charges IN ('NaN', 'Infinity', '+Infinity', '-Infinity') "
+    "THEN TRY_CAST(total_charges AS FLOAT) END"
+)
+TYPED_COLUMNS_SQL = (
+    "churn_label, " + ", ".join(SPEC.categorical) + ", TRY_CAST(tenure_months AS INTEGER) AS tenure_months, "
+    f"CAST(monthly_charges AS FLOAT) AS monthly_charges, {_FLOAT_TEXT} AS total_charges"
+)
+TYPED_TRAINING_VIEW_SQL = f"SELECT _id, customer_id, {TYPED_COLUMNS_SQL} FROM ({CLEAN_DOCUMENTS_SQL})"
+
+MISSING_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*)::BIGINT AS total_row, (count(*) - count({c}))::BIGINT AS missing_row, "
+    f"CASE WHEN count(*) = 0 THEN NULL ELSE (count(*) - count({c})) * 100.0 / count(*) END AS missing_percentage "
+    f"FROM ({CLEAN_DOCUMENTS_SQL})"
+    for c in _ALL_COLUMNS
+)
+
+_FIXED = ", ".join(f"'{c}'" for c in SPEC.fixed_drop)
+COLUMNS_TO_DROP_SQL = (
+    f"SELECT column_name, CASE WHEN column_name IN ({_FIXED}) THEN 'fixed' ELSE 'missing' END AS reason, "
+    f"missing_percentage FROM ({MISSING_REPORT_SQL}) "
+    f"WHERE column_name IN ({_FIXED}) OR missing_percentage > 20"
+)
+
+COMPLETE_CASES_SQL = (
+    f"SELECT * FROM ({TYPED_TRAINING_VIEW_SQL}) WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in SPEC.model_columns)
+    + " AND NOT isnan(monthly_charges) AND NOT isnan(total_charges)"
+)
+
+LABEL_FILTER_SQL = f"SELECT _id, customer_id, churn_label FROM ({CLEAN_DOCUMENTS_SQL}) WHERE churn_label = 'Yes'"
+
+LABEL_QUARANTINE_SQL = (
+    "SELECT _id, customer_id, churn_label FROM subscriber_records "
+    f"WHERE trim(churn_label, {_WS}) IS NULL OR trim(churn_label, {_WS}) NOT IN ('Yes', 'No') "
+    "QUALIFY row_number() OVER (PARTITION BY _id) = 1"
+)
+
+NUMERIC_PARSE_FAILURES_SQL = (
+    "SELECT column_name, value, count(*)::BIGINT AS documents FROM ("
+    f"SELECT 'total_charges' AS column_name, total_charges AS value FROM ({CLEAN_DOCUMENTS_SQL}) "
+    f"WHERE total_charges IS NOT NULL AND NOT regexp_matches(total_charges, {_DECIMAL}) "
+    "AND total_charges NOT IN ('NaN', 'Infinity', '+Infinity', '-Infinity') "
+    f"UNION ALL SELECT 'monthly_charges', 'NaN' FROM ({CLEAN_DOCUMENTS_SQL}) WHERE isnan(monthly_charges)"
+    ") GROUP BY ALL"
+)
+
+NUMERIC_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, count(*) FILTER (WHERE v IS NOT NULL AND NOT isnan(v))::BIGINT AS present, "
+    "count(*) FILTER (WHERE v IS NULL)::BIGINT AS nulls, count(*) FILTER (WHERE isnan(v))::BIGINT AS nans, "
+    "avg(v) FILTER (WHERE NOT isnan(v)) AS mean, stddev_samp(v) FILTER (WHERE NOT isnan(v)) AS stddev, "
+    "min(v) FILTER (WHERE NOT isnan(v)) AS min, max(v) FILTER (WHERE NOT isnan(v)) AS max "
+    f"FROM (SELECT CAST({c} AS DOUBLE) AS v FROM ({TYPED_TRAINING_VIEW_SQL}) WHERE churn_label IN ('Yes', 'No'))"
+    for c in SPEC.numeric
+)
+
+CHURN_RATE_BY_CATEGORY_SQL = (
+    "SELECT feature, value, count(*)::BIGINT AS customers, count(*) FILTER (WHERE churn_label = 'Yes')::BIGINT AS churners, "
+    "count(*) FILTER (WHERE churn_label = 'Yes') / count(*) AS churn_rate FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {c} AS value, churn_label FROM ({LABELED_DOCUMENTS_SQL})" for c in SPEC.categorical
+    )
+    + ") GROUP BY feature, value"
+)
+
+_CONTENT = ", ".join(c for c in _ALL_COLUMNS if c not in ("_id", "written_at"))
+DUPLICATE_DOCUMENTS_SQL = (
+    "SELECT customer_id, count(*)::BIGINT AS rows, count(DISTINCT _id)::BIGINT AS documents, "
+    "(count(*) - count(DISTINCT _id))::BIGINT AS repeated_rows, max(written_at) AS latest_written_at, "
+    f"count(DISTINCT ({_CONTENT})) > 1 AS varies "
+    "FROM subscriber_records WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING count(*) > 1"
+)
+
+DROP_UNWANTED_COLUMNS_SQL = (
+    "SELECT " + ", ".join(c for c in _ALL_COLUMNS if c not in SPEC.fixed_drop) + f" FROM ({CLEAN_DOCUMENTS_SQL})"
+)
