@@ -47,6 +47,7 @@ class ScoringStore:
         self.predictions_path = f"{self.root}/predictions"
         self.ledger_path = f"{self.root}/input_ledger"
         self.rejects_path = f"{self.root}/rejects"
+        self.records_path = f"{self.root}/records"
         self.manifest_path = f"{self.root}/manifests"
         self.failed_path = f"{self.root}/failed_inputs"
 
@@ -152,10 +153,12 @@ class BatchScoring:
     def manifest(self, files: DataFrame | None = None) -> DataFrame:
         """Manifest of all listed objects, or of ``files`` only (their lines
         are selected with a semi-join before the header aggregate)."""
-        if files is None:
-            return inbox.input_manifest(self.files(), self.lines(), self.spec)
-        lines = self.lines().join(files.select("file_name"), "file_name", "left_semi")
-        return inbox.input_manifest(files, lines, self.spec)
+        listed = self.files() if files is None else files
+        count = listed.count()
+        lines = self.lines()
+        if files is not None:
+            lines = lines.join(broadcast_if_small(files.select("file_name"), count), "file_name", "left_semi")
+        return inbox.input_manifest(listed, lines, self.spec, count)
 
     def records(self, manifest: DataFrame, valid_files: int | None = None) -> DataFrame:
         return inbox.typed_scoring_rows(manifest, self.lines(), self.spec, valid_files)
@@ -206,7 +209,14 @@ class BatchScoring:
         ).parquet(st.failed_path)
         valid = pending.where(F.col("status") == "score")
         n_valid = valid.count()
+        # Parse once and store the typed records: rejects and predictions both
+        # read them, and filters on parsed fields never re-run the CSV split.
         records = self.records(valid, n_valid)
+        st.write_table(records, st.records_path, self.run_id, attempt)
+        rec_schema = StructType(records.schema.fields + [StructField("run_id", StringType()), StructField("attempt", StringType())])
+        records = st.read_attempts(st.records_path, rec_schema).where(
+            (F.col("run_id") == self.run_id) & (F.col("attempt") == attempt)
+        ).drop("run_id", "attempt")
         rejects, scorable = self.split_records(records)
         st.write_table(rejects, st.rejects_path, self.run_id, attempt)
         st.write_predictions(self.score(scorable), self.run_id, attempt)
@@ -225,7 +235,8 @@ def _ws(spark: SparkSession, data_dir: str) -> Workspace:
 
 def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = _ws(spark, data_dir)
-    return inbox.input_manifest(ws.table("inbox_files"), ws.table("inbox_lines"), DEFAULT_SPEC)
+    files = ws.table("inbox_files")
+    return inbox.input_manifest(files, ws.table("inbox_lines"), DEFAULT_SPEC, files.count())
 
 
 def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,11 +250,20 @@ def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed records of the valid inbox objects, bound by header name."""
+    """Typed records of the valid inbox objects, bound by header name.
+
+    The parsed records are stored once in the workspace and read back, so
+    reports that filter on parsed fields scan columns instead of splitting
+    every line again.
+    """
     ws = _ws(spark, data_dir)
-    manifest = _manifest(spark, data_dir)
-    files = ws.table("inbox_files").count()
-    return inbox.typed_scoring_rows(manifest, ws.table("inbox_lines"), DEFAULT_SPEC, files)
+    path = ws.path("inbox", "records")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        manifest = _manifest(spark, data_dir)
+        files = ws.table("inbox_files").count()
+        recs = inbox.typed_scoring_rows(manifest, ws.table("inbox_lines"), DEFAULT_SPEC, files)
+        recs.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,22 +32,35 @@ def header_key(c):
     return F.lower(F.btrim(c, F.lit(WHITESPACE)))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per object with lines: header line, its line number and line count."""
-    return lines.groupBy("file_name").agg(
-        F.min_by("line", "line_no").alias("header"),
+def file_headers(lines: DataFrame, objects: int | None = None) -> DataFrame:
+    """Per object with lines: header line, its line number and line count.
+
+    The smallest line number and the count come from a hash aggregate over
+    the narrow (file_name, line_no) columns; the header text is then picked
+    out by joining back on (file_name, line_no), so the line text is never
+    sorted or shuffled. ``objects`` bounds the number of objects (a count of
+    the listing) and lets the small side be broadcast.
+    """
+    stats = lines.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"),
         F.count(F.lit(1)).alias("line_count"),
     )
+    if objects is not None:
+        stats = broadcast_if_small(stats, objects)
+    firsts = lines.select("file_name", F.col("line_no").alias("header_line_no"), "line").join(
+        stats, ["file_name", "header_line_no"]
+    )
+    return firsts.groupBy("file_name", "header_line_no", "line_count").agg(F.min("line").alias("header"))
 
 
-def input_manifest(files: DataFrame, lines: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
+def input_manifest(files: DataFrame, lines: DataFrame, spec: ChurnSpec = DEFAULT_SPEC,
+                   objects: int | None = None) -> DataFrame:
     """One row per listed object: is_csv, header_fields, missing_columns (the
     required features absent from the header, in feature order, as written
     in headers), valid, plus landed_at, header names, header line number and
     line count for later stages."""
     required = [spec.header_name(f) for f in spec.features]
-    heads = file_headers(lines)
+    heads = file_headers(lines, objects)
     m = files.select("file_name", "landed_at").join(heads, "file_name", "left")
     names = F.transform(csv_fields(F.col("header")), header_key)
     m = m.withColumn("header_names", F.when(F.col("header").isNotNull(), names))
