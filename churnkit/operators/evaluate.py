@@ -131,6 +131,14 @@ def metrics(conf: DataFrame, by_label: float = 0.0) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def metric(conf: DataFrame, name: str, by_label: float = 0.0) -> DataFrame:
+    """One named metric as a one-row (metric, value) DataFrame."""
+    if name not in METRICS and name != "accuracy":
+        raise ValueError(f"unknown metric {name!r}; expected one of {METRICS + ('accuracy',)}")
+    wanted = "weightedRecall" if name == "accuracy" else name
+    return metrics(conf, by_label).where(F.col("metric") == wanted).select(F.lit(name).alias("metric"), "value")
+
+
 def weighted_recall(conf: DataFrame) -> DataFrame:
     """One row: 'weightedRecall', its value (the share predicted right, null
     without rows) and the number of rows."""

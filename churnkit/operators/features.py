@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,8 +70,8 @@ class Encoding:
         return self.model.stages[0]
 
     @property
-    def category_indexers(self) -> list:
-        return list(self.model.stages[1 : 1 + len(self.spec.categorical)])
+    def category_indexer(self) -> StringIndexerModel:
+        return self.model.stages[1]
 
     @property
     def labels(self) -> list:
@@ -83,7 +83,7 @@ class Encoding:
 
     @property
     def vocabularies(self) -> dict:
-        return {f: list(m.labels) for f, m in zip(self.spec.categorical, self.category_indexers)}
+        return {f: list(v) for f, v in zip(self.spec.categorical, self.category_indexer.labelsArray)}
 
     @property
     def encoded_features(self) -> list:
@@ -112,34 +112,37 @@ class Encoding:
 
 def fit_encoding(rows: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> Encoding:
     """Fit label index, category indices, one-hot blocks, assembly and scaling
-    on ``rows`` (complete training rows; every copy counts)."""
-    vocab = category_vocabulary(rows, spec)
-    entries = vocab.select("feature", "value", "category_index").collect()
-    if len(entries) > VOCABULARY_LIMIT:
-        raise ValueError(f"categorical vocabulary of {len(entries)} values is above {VOCABULARY_LIMIT}")
-    by_feature = {f: [] for f in spec.categorical}
-    for r in sorted(entries, key=lambda r: (r["feature"], r["category_index"])):
-        by_feature[r["feature"]].append(r["value"])
+    on ``rows`` (complete training rows; every copy counts).
+
+    One multi-column ``StringIndexer`` counts all categoricals in a single
+    pass (descending frequency, ties in ascending order), so the fitted model
+    has few stages and saves and loads quickly.
+    """
+    cat_indexer = StringIndexer(
+        inputCols=list(spec.categorical),
+        outputCols=[index_col(f) for f in spec.categorical],
+        stringOrderType="frequencyDesc",
+    ).fit(rows)
+    by_feature = {f: list(v) for f, v in zip(spec.categorical, cat_indexer.labelsArray)}
+    size = sum(len(v) for v in by_feature.values())
+    if size > VOCABULARY_LIMIT:
+        raise ValueError(f"categorical vocabulary of {size} values is above {VOCABULARY_LIMIT}")
     labels = [r[spec.label] for r in label_vocabulary(rows, spec).orderBy(LABEL_INDEX).collect()]
     if spec.positive not in labels or spec.negative not in labels:
         raise ValueError(f"training rows must hold both classes, found {labels}")
     label_indexer = StringIndexerModel.from_labels(labels, inputCol=spec.label, outputCol=LABEL_INDEX)
-    # One single-column model per feature: vocabularies differ in length.
-    cat_indexers = [
-        StringIndexerModel.from_labels(by_feature[f], inputCol=f, outputCol=index_col(f)) for f in spec.categorical
-    ]
     encoded = [f for f in spec.categorical if len(by_feature[f]) >= 2]
     onehot_est = OneHotEncoder(
         inputCols=[index_col(f) for f in encoded], outputCols=[onehot_col(f) for f in encoded], dropLast=True
     )
-    indexed = PipelineModel(cat_indexers).transform(rows)
+    indexed = cat_indexer.transform(rows)
     onehot = onehot_est.fit(indexed)
     assembler = VectorAssembler(
         inputCols=[onehot_col(f) for f in encoded] + list(spec.numeric), outputCol=RAW_FEATURES
     )
     assembled = assembler.transform(onehot.transform(indexed))
     scaler = StandardScaler(inputCol=RAW_FEATURES, outputCol=FEATURES, withMean=False, withStd=True).fit(assembled)
-    model = PipelineModel([label_indexer, *cat_indexers, onehot, assembler, scaler])
+    model = PipelineModel([label_indexer, cat_indexer, onehot, assembler, scaler])
     return Encoding(model, spec)
 
 

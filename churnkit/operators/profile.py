@@ -207,7 +207,7 @@ def label_quarantine(raw: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFram
 
     label = clean_string(F.col(spec.label))
     bad = label.isNull() | ~label.isin(spec.positive, spec.negative)
-    return raw.where(bad).select(spec.doc_id, spec.key, spec.label).dropDuplicates([spec.doc_id])
+    return raw.where(bad).select(spec.doc_id, spec.key, spec.label).distinct()
 
 
 def charge_quantiles(df: DataFrame, columns, probabilities, accuracy: int = 10000) -> DataFrame:

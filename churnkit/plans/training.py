@@ -98,7 +98,9 @@ class TrainingRun:
         kept_path = self._path("kept_features")
         spec = self.spec
         if not self._done("splits"):
-            docs = self.snapshot().dropDuplicates([spec.doc_id])
+            # Read and parse the snapshot once for the counts, the missing
+            # report and the split write of this stage.
+            docs = self.snapshot().distinct().persist()
             rebalanced = pr.rebalance_keyed(docs, spec)
             before = pf.class_counts(docs, "before", spec, other_as_null=True)
             log.info("class counts before rebalancing: %s", [tuple(r) for r in before.collect()])
@@ -117,8 +119,9 @@ class TrainingRun:
                 by_name[spec.label], *[by_name[f] for f in kept],
             )
             write_csv(out, path, partition_by=["split"])
-            after = pf.class_counts(self.spark.read.option("header", "true").csv(path), "after", spec)
+            after = pf.class_counts(rebalanced, "after", spec)
             log.info("class counts after rebalancing: %s", [tuple(r) for r in after.collect()])
+            docs.unpersist()
         return read_csv_by_name(self.spark, path, prepared_schema(spec, self.kept_features))
 
     @cached_property
@@ -146,9 +149,11 @@ class TrainingRun:
         path = self._path("encoding")
         spec = self.kept_spec
         if not self._done("encoding_done"):
-            enc = fe.fit_encoding(self.complete_rows("train"), spec)
+            rows = self.complete_rows("train").persist()
+            enc = fe.fit_encoding(rows, spec)
             enc.model.write().overwrite().save(path)
             self._mark("encoding_done")
+            rows.unpersist()
         return fe.Encoding(PipelineModel.load(path), spec)
 
     def _mark(self, name: str) -> None:

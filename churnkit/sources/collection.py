@@ -47,19 +47,28 @@ COLLECTION_SCHEMA = StructType(
 )
 
 
-def read_collection(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read an exported collection (Parquet) with its declared schema, so a
-    changed export fails here instead of silently shifting columns."""
-    return spark.read.schema(schema or COLLECTION_SCHEMA).parquet(path)
+def read_collection(spark: SparkSession, path: str | None, schema: StructType | None = None,
+                    fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read the customer collection with its declared schema, so a changed
+    export fails here instead of silently shifting columns.
+
+    ``fmt`` and ``options`` name any Spark source: Parquet or JSON exports,
+    or a document-store connector configured by the caller (whose options
+    carry the connection; ``path`` may then be None).
+    """
+    reader = spark.read.format(fmt).schema(schema or COLLECTION_SCHEMA).options(**(options or {}))
+    return reader.load(path) if path is not None else reader.load()
 
 
 def clean_documents(raw: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per document id, strings trimmed and blanks null.
 
-    Rows sharing an ``_id`` are copies, so any one of them represents the
-    document; ``dropDuplicates`` on the id shuffles by id only.
+    Rows sharing an ``_id`` are exact copies of one document, so removing
+    repeated rows leaves one row per id. ``distinct`` runs as a hash
+    aggregate with map-side combining, which avoids the sort that keeping
+    the first row per id would need.
     """
-    return clean_strings(raw).dropDuplicates([spec.doc_id])
+    return clean_strings(raw).distinct()
 
 
 def labeled(docs: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:

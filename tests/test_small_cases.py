@@ -147,3 +147,22 @@ def test_metrics_division_by_zero_is_null(spark):
     assert got["recallByLabel"] is None
     assert got["weightedFalsePositiveRate"] is None
     assert got["precisionByLabel"] == 0.0
+
+
+def test_metrics_agree_with_spark_evaluator(spark, sf01):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from churnkit.plans.profiling import labeled_documents
+
+    scored = labeled_documents(spark, sf01).select(
+        (F.col("churn_label") == "Yes").cast("double").alias("label"),
+        F.coalesce(F.col("churn_score") >= 60, F.lit(False)).cast("double").alias("prediction"),
+    )
+    conf = ev.confusion(scored)
+    ours = {r["metric"]: r["value"] for r in ev.metrics(conf).collect()}
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricLabel=0.0)
+    for name in ev.METRICS:
+        theirs = evaluator.setMetricName(name).evaluate(scored)
+        assert ours[name] == pytest.approx(theirs, abs=1e-12), name
+    one = ev.metric(conf, "weightedRecall").collect()[0]
+    assert one["value"] == pytest.approx(ours["weightedRecall"])
