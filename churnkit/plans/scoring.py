@@ -106,6 +106,9 @@ class ScoringStore:
         if run_id is not None:
             rows = rows.where(F.col("run_id") == run_id)
             committed = committed.where(F.col("run_id") == run_id)
+        # One ledger row per object: broadcast it when the count allows, so a
+        # file holding a large share of all rows is not sent to one task.
+        committed = broadcast_if_small(committed, self.ledger().count())
         return rows.join(committed, ["file_name", "run_id", "attempt"], "left_semi")
 
     def predictions(self, run_id: str | None = None) -> DataFrame:
@@ -392,7 +395,8 @@ def merge_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnkit.operators.merge import KeyedTable
 
     ws = _ws(spark, data_dir)
-    scored = batch_score(spark, data_dir).join(ws.table("inbox_files").select("file_name", "landed_at"), "file_name")
+    listing = ws.table("inbox_files").select("file_name", "landed_at")
+    scored = batch_score(spark, data_dir).join(broadcast_if_small(listing, listing.count()), "file_name")
     scored = scored.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "file_name", "line_no", "landed_at", "probability", "predicted_label"
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from churnkit.functions.text import clean_strings
 from churnkit.plans.scoring import PREDICTION_COLUMNS, BatchScoring, ScoringStore
 from churnkit.plans.workspace import Workspace
+from churnkit.session import broadcast_if_small
 from churnkit.sources import inbox
 from churnkit.sources.collection import COLLECTION_SCHEMA
 from churnkit.spec import DEFAULT_SPEC
@@ -128,4 +129,5 @@ def stream_score_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(q)
     st = ScoringStore(spark, ws.path("stream", "scoring"))
     landed = ws.table("inbox_files").select("file_name", "landed_at")
+    landed = broadcast_if_small(landed, landed.count())
     return st.predictions(run_id).select(*PREDICTION_COLUMNS).join(landed, "file_name", "left")
