@@ -243,8 +243,17 @@ def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed inbox object with its header check and routing."""
-    return _manifest(spark, data_dir).select("file_name", "is_csv", "header_fields", "missing_columns", "valid")
+    """Every listed inbox object with its header check and routing; the
+    manifest is stored for the run and its invalid objects are listed as
+    failed."""
+    ws = _ws(spark, data_dir)
+    path = ws.path("inbox", "manifest")
+    _manifest(spark, data_dir).write.mode("overwrite").parquet(path)
+    manifest = spark.read.parquet(path)
+    manifest.where(~F.col("valid")).select("file_name", "landed_at", "missing_columns").write.mode(
+        "overwrite"
+    ).parquet(ws.path("inbox", "failed"))
+    return manifest.select("file_name", "is_csv", "header_fields", "missing_columns", "valid")
 
 
 def header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
