@@ -28,20 +28,20 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def oversample_churners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each churner repeated a keyed Poisson(2.5) number of times."""
-    docs = clean_collection(spark, data_dir).where(F.col("customer_id").isNotNull())
+    docs = clean_collection(spark, data_dir, [SPEC.key, SPEC.label]).where(F.col("customer_id").isNotNull())
     return pr.oversample_keyed(pr.label_filter(docs, SPEC.positive, SPEC), SPEC).select("_id", "copy", "customer_id")
 
 
 def rebalance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stayers once, churners replaced by their keyed oversample."""
-    return pr.rebalance_keyed(clean_collection(spark, data_dir), SPEC).select(
+    return pr.rebalance_keyed(clean_collection(spark, data_dir, [SPEC.key, SPEC.label]), SPEC).select(
         "_id", F.col("copy").cast("int"), "customer_id", "churn_label"
     )
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed 80/20 assignment of every keyed document to train or test."""
-    docs = clean_collection(spark, data_dir).where(F.col("customer_id").isNotNull())
+    docs = clean_collection(spark, data_dir, [SPEC.key]).where(F.col("customer_id").isNotNull())
     return pr.split_keyed(docs, SPEC).select("_id", "customer_id", "split")
 
 
@@ -52,7 +52,7 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seeded_oversample_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original seeded row sampling and row split (partition dependent)."""
-    docs = clean_collection(spark, data_dir)
+    docs = clean_collection(spark, data_dir, [SPEC.key, SPEC.label])
     return pr.seeded_row_sampling(docs, SPEC).select("_id", "customer_id", "churn_label", "split")
 
 
@@ -79,7 +79,7 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts, shares and the truncated ratio before and after
     rebalancing."""
-    before = pf.class_counts(clean_collection(spark, data_dir), "before", SPEC, other_as_null=True)
+    before = pf.class_counts(clean_collection(spark, data_dir, [SPEC.label]), "before", SPEC, other_as_null=True)
     after = pf.class_counts(prepare_training_data(spark, data_dir), "after", SPEC)
     return before.unionByName(after)
 
@@ -88,7 +88,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of the customer data at each preparation stage."""
     ws = Workspace(spark, data_dir)
     raw = spark.read.parquet(ws.table_path("subscriber_records"))
-    docs = clean_collection(spark, data_dir)
+    docs = clean_collection(spark, data_dir, [SPEC.label])
     width = len(raw.columns)
     run = main_run(spark, data_dir)
     prepared = run.prepared()

@@ -24,12 +24,17 @@ def raw_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return co.read_collection(spark, Workspace(spark, data_dir).table_path("subscriber_records"))
 
 
-def clean_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return co.clean_documents(raw_collection(spark, data_dir), SPEC)
+def clean_collection(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Clean documents, all columns or only ``columns`` (plus the id)."""
+    return co.clean_documents(raw_collection(spark, data_dir), SPEC, columns)
 
 
-def labeled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return co.labeled(clean_collection(spark, data_dir), SPEC)
+def labeled_documents(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    cols = None if columns is None else list(columns) + [SPEC.label]
+    return co.labeled(clean_collection(spark, data_dir, cols), SPEC)
+
+
+MODEL_INPUTS = [SPEC.key] + list(SPEC.model_columns)
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_training_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 typed model columns of every clean document, bound by name."""
-    return co.typed_training_view(clean_collection(spark, data_dir), SPEC)
+    return co.typed_training_view(clean_collection(spark, data_dir, MODEL_INPUTS), SPEC)
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +70,8 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_filter(spark: SparkSession, data_dir: str, label: str = "Yes") -> DataFrame:
     """Clean documents of one class, by exact label."""
-    return pr.label_filter(clean_collection(spark, data_dir), label, SPEC).select("_id", "customer_id", "churn_label")
+    docs = clean_collection(spark, data_dir, [SPEC.key, SPEC.label])
+    return pr.label_filter(docs, label, SPEC).select("_id", "customer_id", "churn_label")
 
 
 def label_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,24 +84,24 @@ def label_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.numeric_parse_failures(clean_collection(spark, data_dir))
+    return pf.numeric_parse_failures(clean_collection(spark, data_dir, ["total_charges", "monthly_charges"]))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, nulls, NaNs, mean, deviation, min and max of the numeric
     features over labeled documents."""
-    typed = co.typed_training_view(labeled_documents(spark, data_dir), SPEC)
+    typed = co.typed_training_view(labeled_documents(spark, data_dir, MODEL_INPUTS), SPEC)
     return pf.numeric_summary(typed, SPEC.numeric)
 
 
 def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.churn_rate_by_category(labeled_documents(spark, data_dir), SPEC)
+    return pf.churn_rate_by_category(labeled_documents(spark, data_dir, SPEC.categorical), SPEC)
 
 
 def charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of monthly and total charges over labeled,
     typed documents."""
-    typed = co.typed_training_view(labeled_documents(spark, data_dir), SPEC)
+    typed = co.typed_training_view(labeled_documents(spark, data_dir, MODEL_INPUTS), SPEC)
     return pf.charge_quantiles(typed, ("monthly_charges", "total_charges"), CHARGE_PROBABILITIES)
 
 
@@ -108,7 +114,7 @@ def late_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_balance_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.class_counts(clean_collection(spark, data_dir), "before", SPEC, other_as_null=True)
+    return pf.class_counts(clean_collection(spark, data_dir, [SPEC.label]), "before", SPEC, other_as_null=True)
 
 
 # -- Reference SQL ---------------------------------------------------------------

@@ -60,14 +60,19 @@ def read_collection(spark: SparkSession, path: str | None, schema: StructType |
     return reader.load(path) if path is not None else reader.load()
 
 
-def clean_documents(raw: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
+def clean_documents(raw: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, columns=None) -> DataFrame:
     """One row per document id, strings trimmed and blanks null.
 
     Rows sharing an ``_id`` are exact copies of one document, so removing
     repeated rows leaves one row per id. ``distinct`` runs as a hash
     aggregate with map-side combining, which avoids the sort that keeping
-    the first row per id would need.
+    the first row per id would need. With ``columns`` only those (and the
+    id, which keeps documents apart) are read and compared, so the scan
+    prunes every other column.
     """
+    if columns is not None:
+        wanted = [spec.doc_id] + [c for c in raw.columns if c in set(columns) and c != spec.doc_id]
+        raw = raw.select(*wanted)
     return clean_strings(raw).distinct()
 
 
