@@ -119,6 +119,17 @@ def top_churn_risk(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "customer_id", "probability")
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every feature-vector slot in the run's boosted trees
+    (Spark's split-gain importances, summing to 1), with the slot's source
+    feature and category, to explain what drives predicted attrition."""
+    run = main_run(spark, data_dir)
+    trees = run.model().stages[-1]
+    weights = [float(v) for v in trees.featureImportances.toArray()]
+    imp = spark.createDataFrame(list(enumerate(weights)), "slot int, importance double")
+    return fe.slot_map(spark, run.encoding()).join(imp, "slot").select("slot", "feature", "category", "importance")
+
+
 def model_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven named metrics plus ROC and PR areas of the run's model on
     its complete test rows."""

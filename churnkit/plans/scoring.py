@@ -412,3 +412,21 @@ def merge_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, ws.path("current_predictions"), "customer_id", ["landed_at", "file_name", "line_no"])
     table.merge(scored, MAIN_SCORING_RUN)
     return table.current()
+
+
+# Probabilities at which the scoring report cuts the scored records.
+DECILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
+
+
+def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciles of the churn probability of the main scoring run's records
+    (approximate, relative rank error 1e-4), with the number of records and
+    the share predicted to leave, to watch for shifts in model or input."""
+    scored = batch_score(spark, data_dir)
+    wide = scored.agg(
+        F.percentile_approx("probability", list(DECILES), 10000).alias("q"),
+        F.count(F.lit(1)).alias("records"),
+        F.avg((F.col("predicted_label") == DEFAULT_SPEC.positive).cast("double")).alias("churn_share"),
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in DECILES]).alias("p"), F.col("q").alias("probability"))
+    return wide.select(F.inline(pairs), "records", "churn_share")

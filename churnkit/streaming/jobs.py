@@ -37,6 +37,18 @@ def _stream(spark: SparkSession, ws: Workspace, table: str, schema) -> DataFrame
     )
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large deduplication state off the JVM heap (RocksDB), unless the
+    deployment chose a provider already."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -52,6 +64,7 @@ def stream_dedupe_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     restart neither lose nor repeat documents.
     """
     ws = Workspace(spark, data_dir)
+    _use_rocksdb_state(spark)
     sink = ws.path("stream", "snapshot")
     source = _stream(spark, ws, "subscriber_records", COLLECTION_SCHEMA)
     deduped = clean_strings(source).dropDuplicates([DEFAULT_SPEC.doc_id])
@@ -70,6 +83,7 @@ def stream_dedupe_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _landed_objects(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Inbox objects as a stream in landing order; an object listed again is
     ignored (its name is remembered in the state store)."""
+    _use_rocksdb_state(spark)
     return _stream(spark, ws, "inbox_files", INBOX_FILES_SCHEMA).dropDuplicates(["file_name"])
 
 
