@@ -18,6 +18,23 @@ from churnkit.spec import DEFAULT_SPEC, ChurnSpec
 
 PROBABILITY = "probability"
 
+# Fitted models loaded in this application, by folder. Loading runs several
+# small jobs, and a saved model folder is written once and never changed.
+_LOADED: dict = {}
+
+
+def remember_model(spark, path: str, model: PipelineModel) -> None:
+    """Record a model just saved to ``path`` so that it is not loaded again."""
+    _LOADED[(spark.sparkContext.applicationId, path)] = model
+
+
+def load_model(spark, path: str) -> PipelineModel:
+    """Load a saved pipeline model once per application."""
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _LOADED:
+        _LOADED[key] = PipelineModel.load(path)
+    return _LOADED[key]
+
 
 def train_trees(feature_table: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, max_depth: int | None = None,
                 rounds: int | None = None, seed: int | None = None) -> GBTClassificationModel:

@@ -98,16 +98,35 @@ class TrainingRun:
         kept_path = self._path("kept_features")
         spec = self.spec
         if not self._done("splits"):
-            # Read and parse the snapshot once for the counts, the missing
-            # report and the split write of this stage.
-            docs = self.snapshot().distinct().persist()
-            rebalanced = pr.rebalance_keyed(docs, spec)
-            before = pf.class_counts(docs, "before", spec, other_as_null=True)
-            log.info("class counts before rebalancing: %s", [tuple(r) for r in before.collect()])
-            report = pf.missing_report(rebalanced)
-            report.write.mode("overwrite").parquet(self._path("missing_shares"))
-            report = self.spark.read.parquet(self._path("missing_shares"))
-            dropped = {r["column_name"] for r in pf.columns_to_drop(report, spec).collect()}
+            # Read and parse the snapshot once for the missing report and the
+            # split write; class counts ride along as observed metrics.
+            label = F.col(spec.label)
+            before = Observation("before")
+            docs = (
+                self.snapshot()
+                .distinct()
+                .observe(
+                    before,
+                    F.count_if(label == spec.positive).alias(spec.positive),
+                    F.count_if(label == spec.negative).alias(spec.negative),
+                    F.count_if(~label.isin(spec.positive, spec.negative) | label.isNull()).alias("other"),
+                )
+                .persist()
+            )
+            after = Observation("after")
+            rebalanced = pr.rebalance_keyed(docs, spec).observe(
+                after,
+                F.count_if(label == spec.positive).alias(spec.positive),
+                F.count_if(label == spec.negative).alias(spec.negative),
+            )
+            pf.missing_report(rebalanced).write.mode("overwrite").parquet(self._path("missing_shares"))
+            log.info("class counts before rebalancing: %s; after: %s", before.get, after.get)
+            # One row per column: the drop decision is made on the driver.
+            limit = 100.0 * spec.missing_threshold
+            report = self.spark.read.parquet(self._path("missing_shares")).collect()
+            dropped = set(spec.fixed_drop) | {
+                r["column_name"] for r in report if r["missing_percentage"] is not None and r["missing_percentage"] > limit
+            }
             kept = [f for f in spec.features if f not in dropped]
             self.spark.createDataFrame([(f,) for f in kept], "feature string").coalesce(1).write.mode(
                 "overwrite"
@@ -119,8 +138,6 @@ class TrainingRun:
                 by_name[spec.label], *[by_name[f] for f in kept],
             )
             write_csv(out, path, partition_by=["split"])
-            after = pf.class_counts(rebalanced, "after", spec)
-            log.info("class counts after rebalancing: %s", [tuple(r) for r in after.collect()])
             docs.unpersist()
         return read_csv_by_name(self.spark, path, prepared_schema(spec, self.kept_features))
 
@@ -152,9 +169,10 @@ class TrainingRun:
             rows = self.complete_rows("train").persist()
             enc = fe.fit_encoding(rows, spec)
             enc.model.write().overwrite().save(path)
+            mo.remember_model(self.spark, path, enc.model)
             self._mark("encoding_done")
             rows.unpersist()
-        return fe.Encoding(PipelineModel.load(path), spec)
+        return fe.Encoding(mo.load_model(self.spark, path), spec)
 
     def _mark(self, name: str) -> None:
         self.spark.createDataFrame([(self.run_id,)], "run_id string").coalesce(1).write.mode("overwrite").parquet(
@@ -181,9 +199,11 @@ class TrainingRun:
             counts = table.groupBy(fe.LABEL_INDEX).count().collect()
             log.info("training rows by label index: %s", sorted((r[0], r[1]) for r in counts))
             trees = mo.train_trees(table, self.spec)
-            mo.compose(self.encoding(), trees).write().overwrite().save(path)
+            full = mo.compose(self.encoding(), trees)
+            full.write().overwrite().save(path)
+            mo.remember_model(self.spark, path, full)
             self._mark("model_done")
-        return PipelineModel.load(path)
+        return mo.load_model(self.spark, path)
 
     def scorable_test_rows(self, enc: fe.Encoding | None = None) -> DataFrame:
         enc = enc or self.encoding()

@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnkit.operators.model import load_model
 from churnkit.session import path_exists
 
 VERSION_KEY_PATTERN = r"^models/([^/]+)/([0-9]+)/model\.zip$"
@@ -74,7 +75,7 @@ class ModelStore:
         return None if row is None else (row["version"], row["object_key"])
 
     def load(self, object_key: str) -> PipelineModel:
-        return PipelineModel.load(f"{self.root}/{object_key}")
+        return load_model(self.spark, f"{self.root}/{object_key}")
 
     def published_by(self, model_name: str, run_id: str):
         row = (
