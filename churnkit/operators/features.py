@@ -104,9 +104,9 @@ class Encoding:
         slots += [(c, None) for c in self.spec.numeric]
         return slots
 
-    def scorable(self) -> "F.Column":
-        """True for rows the encoding can take: every feature present, numbers
-        finite, every category seen in fitting."""
+    def scorable(self):
+        """Column that is true for rows the encoding can take: every feature
+        present, numbers finite, every category seen in fitting."""
         return rejection_reason(self)[0].isNull()
 
 

@@ -7,7 +7,6 @@ tables as ``<name>.parquet``, and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnkit.operators import prepare as pr
 from churnkit.operators import profile as pf

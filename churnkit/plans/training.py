@@ -143,7 +143,10 @@ class TrainingRun:
 
     @cached_property
     def kept_features(self) -> list:
-        self.prepared() if not self._done("splits") else None
+        """Features kept by the prepare stage (all but those over the
+        missing threshold), in feature order."""
+        if not self._done("splits"):
+            self.prepared()
         return [r["feature"] for r in self.spark.read.parquet(self._path("kept_features")).collect()]
 
     @property
