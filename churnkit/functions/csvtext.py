@@ -21,12 +21,21 @@ def strip_cr(line: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """array<string> of the line's fields, quotes removed and doubled quotes
-    unescaped. An empty line has no fields."""
-    raw = F.regexp_extract_all(strip_cr(line), F.lit(FIELD_PATTERN), 1)
+    unescaped. An empty line has no fields.
+
+    Lines without a double quote, the common case, are split on commas
+    directly; only quoted lines go through the regular expression.
+    """
+    text = strip_cr(line)
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
         inner = F.substring(f, F.lit(2), F.length(f) - 2)
         return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
-    return F.transform(raw, unquote)
+    quoted_fields = F.transform(F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1), unquote)
+    return (
+        F.when(text == "", F.array().cast("array<string>"))
+        .when(F.instr(text, '"') > 0, quoted_fields)
+        .otherwise(F.split(text, ",", -1))
+    )

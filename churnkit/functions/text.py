@@ -20,12 +20,13 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special float spellings accepted besides decimals.
 SPECIAL_FLOAT_PATTERN = r"^([+-]?Infinity|NaN)$"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
+# Either of the two above, as one expression.
+FLOAT_TEXT_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)$"
 
 
 def clean_string(c: Column) -> Column:
     """Trim surrounding white space; an empty result becomes null."""
-    trimmed = F.btrim(c, F.lit(WHITESPACE))
-    return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(trimmed)
+    return F.nullif(F.btrim(c, F.lit(WHITESPACE)), F.lit(""))
 
 
 def clean_strings(df: DataFrame) -> DataFrame:
@@ -48,8 +49,7 @@ def is_decimal_text(c: Column) -> Column:
 def parse_float(c: Column, dtype: str = "float") -> Column:
     """Text to a floating value: a decimal number, 'NaN' or 'Infinity'
     (values too large become infinite); anything else is null."""
-    ok = is_decimal_text(c) | c.rlike(SPECIAL_FLOAT_PATTERN)
-    return F.when(ok, c.try_cast(dtype))
+    return F.when(c.rlike(FLOAT_TEXT_PATTERN), c.try_cast(dtype))
 
 
 def parse_int(c: Column) -> Column:
