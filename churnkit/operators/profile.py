@@ -261,11 +261,15 @@ def late_documents(raw: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, block_rows: i
     ranked = rows.withColumn("__inblock", F.max(spec.written_at).over(within))
     joined = ranked.join(F.broadcast(before_blocks), ["__file", "__block"])
     lead = F.greatest(F.col("__prior"), F.col("__inblock"))
-    first = Window.partitionBy(spec.doc_id).orderBy("__file", "__row")
+    # First stored row of each document: a grouped minimum (partial
+    # aggregation, so many copies of one document cost nothing extra), then
+    # a join on the exact position, whose keys are unique.
+    firsts = rows.groupBy(spec.doc_id).agg(F.min(F.struct("__file", "__row")).alias("__pos")).select(
+        spec.doc_id, F.col("__pos.__file").alias("__file"), F.col("__pos.__row").alias("__row")
+    )
     out = (
-        joined.withColumn("lead_written_at", lead)
-        .withColumn("__first", F.row_number().over(first))
-        .where(F.col("__first") == 1)
+        joined.join(firsts, [spec.doc_id, "__file", "__row"], "left_semi")
+        .withColumn("lead_written_at", lead)
         .withColumn("lag_hours", (F.unix_micros(F.col("lead_written_at")) - F.unix_micros(F.col(spec.written_at))) / 3.6e9)
         .where(F.col("lag_hours") > max_lag_hours)
     )
