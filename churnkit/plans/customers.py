@@ -52,7 +52,7 @@ def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).where(F.col("run_id") == RETENTION_RUN).select(SPEC.key, "probability", "predicted_label")
 
 
-# -- Reference SQL ---------------------------------------------------------------
+# -- DuckDB statements of what the jobs return --------------------------------
 
 from churnkit.plans.profiling import CLEAN_DOCUMENTS_SQL
 

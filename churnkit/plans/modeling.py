@@ -202,7 +202,7 @@ def champion(spark: SparkSession, data_dir: str) -> PipelineModel:
     return store.load(latest[1])
 
 
-# -- Reference SQL ---------------------------------------------------------------
+# -- DuckDB statements of what the jobs return --------------------------------
 
 from churnkit.plans.preparation import COMPLETE_TRAINING_ROWS_SQL
 

@@ -113,7 +113,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.unionByName(splits).select("stage", F.col("rows").cast("bigint"), F.col("columns").cast("int"))
 
 
-# -- Reference SQL ---------------------------------------------------------------
+# -- DuckDB statements of what the jobs return --------------------------------
 
 from churnkit.plans.profiling import CLEAN_DOCUMENTS_SQL, TYPED_COLUMNS_SQL
 

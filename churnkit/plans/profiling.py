@@ -116,7 +116,7 @@ def class_balance_before(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.class_counts(clean_collection(spark, data_dir, [SPEC.label]), "before", SPEC, other_as_null=True)
 
 
-# -- Reference SQL ---------------------------------------------------------------
+# -- DuckDB statements of what the jobs return --------------------------------
 # DuckDB statements over the input tables (registered as views under their
 # names) that state what the jobs above return; the tests compare the jobs
 # with them.
