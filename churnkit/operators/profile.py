@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.functions.text import is_decimal_text, SPECIAL_FLOAT_PATTERN
+from churnkit.functions.text import SPECIAL_FLOAT_PATTERN, clean_string, is_decimal_text
 from churnkit.spec import DEFAULT_SPEC, ChurnSpec
 
 
@@ -203,8 +203,6 @@ def duplicate_documents(raw: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataF
 def label_quarantine(raw: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
     """Documents (one per id) whose trimmed label is not exactly one of the
     two classes, null included, with the raw label kept for review."""
-    from churnkit.functions.text import clean_string
-
     label = clean_string(F.col(spec.label))
     bad = label.isNull() | ~label.isin(spec.positive, spec.negative)
     return raw.where(bad).select(spec.doc_id, spec.key, spec.label).distinct()
