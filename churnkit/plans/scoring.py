@@ -204,7 +204,15 @@ class BatchScoring:
         """Write manifest, failed list, rejects and predictions of the objects
         the ledger has not recorded; returns the pending manifest rows."""
         st = self.store
-        pending = pending_inputs(self.manifest(files), st.current_ledger())
+        ledger = st.current_ledger()
+        listed = self.files() if files is None else files
+        # Only objects the ledger lacks are read: their lines are picked with
+        # a semi-join before the header aggregate and the parse.
+        todo = listed.join(broadcast_if_small(ledger.select("file_name"), st.ledger().count()), "file_name", "left_anti")
+        if todo.isEmpty():
+            log.info("scoring run %s: no pending objects", self.run_id)
+            return pending_inputs(self.manifest(todo), ledger).limit(0)
+        pending = pending_inputs(self.manifest(todo), ledger)
         st.write_table(pending, st.manifest_path, self.run_id, attempt)
         schema = StructType(pending.schema.fields + [StructField("run_id", StringType()), StructField("attempt", StringType())])
         pending = st.read_attempts(st.manifest_path, schema).where(
