@@ -166,3 +166,60 @@ def test_metrics_agree_with_spark_evaluator(spark, sf01):
         assert ours[name] == pytest.approx(theirs, abs=1e-12), name
     one = ev.metric(conf, "weightedRecall").collect()[0]
     assert one["value"] == pytest.approx(ours["weightedRecall"])
+
+
+_HEADER = (
+    "CustomerID,Gender,Senior Citizen,Partner,Dependents,Phone Service,Multiple Lines,Internet Service,"
+    "Online Security,Online Backup,Device Protection,Tech Support,Streaming TV,Streaming Movies,Contract,"
+    "Paperless Billing,Payment Method,Tenure Months,Monthly Charges,Total Charges"
+)
+
+
+def test_header_check_cases(spark):
+    import datetime
+
+    from churnkit.sources import inbox
+
+    names = _HEADER.split(",")
+    reordered = ",".join(reversed(names)) + ",Churn Label"
+    unlabelled = " " + ",".join(n.upper() for n in names) + "\r"
+    no_contract = ",".join(n for n in names if n != "Contract")
+    quoted = ",".join(f'"{n}"' for n in names)
+    when = datetime.datetime(2026, 1, 1)
+    # Made-up inbox listing and header lines.
+    files = spark.createDataFrame(
+        [("a.csv", 10, when), ("b.CSV", 10, when), ("c.csv", 10, when), ("d.csv", 0, when), ("e.csv.tmp", 5, when), ("f.csv", 5, when)],
+        "file_name string, size_bytes bigint, landed_at timestamp",
+    )
+    lines = spark.createDataFrame(
+        [(1, "a.csv", 0, reordered), (2, "b.CSV", 3, unlabelled), (3, "b.CSV", 4, "x"), (4, "c.csv", 0, no_contract),
+         (5, "e.csv.tmp", 0, _HEADER), (6, "f.csv", 1, quoted)],
+        "line_id bigint, file_name string, line_no bigint, line string",
+    )
+    got = {r["file_name"]: r for r in inbox.input_manifest(files, lines).collect()}
+    assert got["a.csv"]["valid"] and got["b.CSV"]["valid"] and got["f.csv"]["valid"]
+    assert not got["c.csv"]["valid"] and list(got["c.csv"]["missing_columns"]) == ["Contract"]
+    assert not got["d.csv"]["valid"] and got["d.csv"]["header_fields"] is None and len(got["d.csv"]["missing_columns"]) == 19
+    assert not got["e.csv.tmp"]["valid"] and got["e.csv.tmp"]["missing_columns"] == []
+    assert got["b.CSV"]["header_fields"] == 20 and got["a.csv"]["header_fields"] == 21
+
+
+def test_rejects_unseen_category_and_null_number(spark):
+    import dataclasses
+
+    spec = dataclasses.replace(DEFAULT_SPEC, categorical=("cat",))
+    enc = fe.fit_encoding(_rows_for_encoding(spark), spec)
+    # Made-up scoring records: one unseen category, one null numeric, one
+    # infinite charge, one clean row.
+    recs = spark.createDataFrame(
+        [(1, "z", 3, 5.0, 5.0), (2, "a", None, 5.0, 5.0), (3, "b", 2, float("inf"), 5.0), (4, "c", 1, 5.0, 5.0)],
+        "line_no int, cat string, tenure_months int, monthly_charges float, total_charges float",
+    )
+    reason, feature = fe.rejection_reason(enc)
+    got = {r["line_no"]: (r["reason"], r["feature"]) for r in recs.select("line_no", reason.alias("reason"), feature.alias("feature")).collect()}
+    assert got == {
+        1: ("unseen_category", "cat"),
+        2: ("missing_feature", "tenure_months"),
+        3: ("bad_number", "monthly_charges"),
+        4: (None, None),
+    }
