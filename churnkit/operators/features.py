@@ -4,7 +4,7 @@ and scaling, all as Spark ML stages fitted on complete training rows.
 Vocabularies are computed with one grouped count over the unpivoted
 categoricals (partial aggregation, so a dominant value costs nothing extra)
 and handed to ``StringIndexerModel``; the vocabularies are the only data that
-reach the driver. The scaler divides by the sample standard deviation
+reach the Spark driver. The scaler divides by the sample standard deviation
 without centring, so a constant slot becomes 0.
 """
 

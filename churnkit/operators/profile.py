@@ -70,7 +70,7 @@ def columns_to_drop(report: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, threshold
 
 def drop_listed_columns(df: DataFrame, to_drop: DataFrame) -> DataFrame:
     """Drop the columns named in ``to_drop`` (a small list that reaches the
-    driver); names that are absent are ignored."""
+    Spark driver); names that are absent are ignored."""
     names = {r["column_name"] for r in to_drop.select("column_name").collect()}
     return df.drop(*[c for c in df.columns if c in names])
 

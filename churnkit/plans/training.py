@@ -121,7 +121,7 @@ class TrainingRun:
             )
             pf.missing_report(rebalanced).write.mode("overwrite").parquet(self._path("missing_shares"))
             log.info("class counts before rebalancing: %s; after: %s", before.get, after.get)
-            # One row per column: the drop decision is made on the driver.
+            # One row per column: the drop decision is made on the Spark driver.
             limit = 100.0 * spec.missing_threshold
             report = self.spark.read.parquet(self._path("missing_shares")).collect()
             dropped = set(spec.fixed_drop) | {
