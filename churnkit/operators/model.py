@@ -7,6 +7,8 @@ the label encoding gave it.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -59,8 +61,18 @@ def compose(enc: Encoding, trees: GBTClassificationModel) -> PipelineModel:
 
 
 def encoding_of(model: PipelineModel, spec: ChurnSpec = DEFAULT_SPEC) -> Encoding:
-    """The encoding part of a full model."""
-    return Encoding(PipelineModel(list(model.stages[:-1])), spec)
+    """The encoding part of a full model, with the feature roles it was
+    fitted on (a feature dropped in preparation is absent from the model)."""
+    return Encoding(PipelineModel(list(model.stages[:-1])), fitted_spec(model, spec))
+
+
+def fitted_spec(model: PipelineModel, spec: ChurnSpec = DEFAULT_SPEC) -> ChurnSpec:
+    """``spec`` narrowed to the categorical and numeric columns the model's
+    indexer and assembler take."""
+    categorical = tuple(model.stages[1].getInputCols())
+    assembled = model.stages[3].getInputCols()
+    numeric = tuple(c for c in assembled if c in spec.numeric)
+    return dataclasses.replace(spec, categorical=categorical, numeric=numeric)
 
 
 def score(model: PipelineModel, rows: DataFrame, keep, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
