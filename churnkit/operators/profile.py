@@ -173,6 +173,17 @@ def churn_rate_by_category(docs: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> D
     ).withColumn("churn_rate", F.col("churners") / F.col("customers"))
 
 
+def churn_rate_by_band(docs: DataFrame, numeric: str, width: int, by: str, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
+    """Customers, churners and churn rate per band of ``numeric`` (bands of
+    ``width`` starting at multiples of it; null values form their own band)
+    and value of ``by``."""
+    band = (F.floor(F.col(numeric) / width) * width).cast("bigint")
+    return docs.groupBy(band.alias("band_start"), F.col(by)).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col(spec.label) == spec.positive).cast("bigint").alias("churners"),
+    ).withColumn("churn_rate", F.col("churners") / F.col("customers"))
+
+
 def duplicate_documents(raw: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
     """Customers stored more than once.
 

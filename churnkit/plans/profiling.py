@@ -97,6 +97,13 @@ def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.churn_rate_by_category(labeled_documents(spark, data_dir, SPEC.categorical), SPEC)
 
 
+def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate by 12-month tenure band and contract over labeled
+    documents, to see where attrition concentrates."""
+    docs = labeled_documents(spark, data_dir, ["tenure_months", "contract"])
+    return pf.churn_rate_by_band(docs, "tenure_months", 12, "contract", SPEC)
+
+
 def charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of monthly and total charges over labeled,
     typed documents."""
@@ -212,3 +219,10 @@ DUPLICATE_DOCUMENTS_SQL = (
 DROP_UNWANTED_COLUMNS_SQL = (
     "SELECT " + ", ".join(c for c in _ALL_COLUMNS if c not in SPEC.fixed_drop) + f" FROM ({CLEAN_DOCUMENTS_SQL})"
 )
+
+CHURN_BY_TENURE_BAND_SQL = (
+    "SELECT CAST(floor(tenure_months / 12) * 12 AS BIGINT) AS band_start, contract, count(*)::BIGINT AS customers, "
+    "count(*) FILTER (WHERE churn_label = 'Yes')::BIGINT AS churners, "
+    "count(*) FILTER (WHERE churn_label = 'Yes') / count(*) AS churn_rate "
+    f"FROM ({LABELED_DOCUMENTS_SQL}) GROUP BY ALL"
+)

@@ -15,6 +15,7 @@ CASES = {
     "numeric_parse_failures": (profiling.numeric_parse_failures, profiling.NUMERIC_PARSE_FAILURES_SQL),
     "numeric_summary": (profiling.numeric_summary, profiling.NUMERIC_SUMMARY_SQL),
     "churn_rate_by_category": (profiling.churn_rate_by_category, profiling.CHURN_RATE_BY_CATEGORY_SQL),
+    "churn_by_tenure_band": (profiling.churn_by_tenure_band, profiling.CHURN_BY_TENURE_BAND_SQL),
     "duplicate_documents": (profiling.duplicate_documents, profiling.DUPLICATE_DOCUMENTS_SQL),
     "drop_unwanted_columns": (profiling.drop_unwanted_columns, profiling.DROP_UNWANTED_COLUMNS_SQL),
     "ingest_snapshot": (preparation.ingest_snapshot, preparation.INGEST_SNAPSHOT_SQL),
