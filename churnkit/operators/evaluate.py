@@ -8,7 +8,7 @@ scoring data is read once however many metrics are asked for.
 from __future__ import annotations
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Metric names accepted by the evaluation, in report order.
@@ -44,22 +44,25 @@ def class_stats(conf: DataFrame) -> DataFrame:
     Divisions by zero give null, except precision of a class never predicted
     and F1 when precision plus recall is 0, which are 0.
     """
-    by_label = conf.groupBy(F.col("label").alias("cls")).agg(F.sum("rows").alias("support"))
-    by_pred = conf.groupBy(F.col("prediction").alias("cls")).agg(F.sum("rows").alias("predicted"))
-    tp = conf.where(F.col("label") == F.col("prediction")).select(F.col("label").alias("cls"), F.col("rows").alias("tp"))
-    total = conf.agg(F.sum("rows").alias("n_total"))
-    stats = (
-        by_label.join(by_pred, "cls", "full_outer")
-        .join(tp, "cls", "left")
-        .crossJoin(total)
-        .select(
-            "cls",
-            F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-            F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"),
-            F.coalesce("tp", F.lit(0)).cast("bigint").alias("tp"),
-            F.col("n_total").cast("bigint").alias("n_total"),
-        )
+    # Each confusion cell counts once for its true class and once for its
+    # predicted class; one grouped sum then gives every per-class count.
+    cells = conf.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("label").alias("cls"), F.col("rows").alias("support"), F.lit(0).cast("bigint").alias("predicted"),
+                         F.when(F.col("label") == F.col("prediction"), F.col("rows")).otherwise(0).alias("tp")),
+                F.struct(F.col("prediction").alias("cls"), F.lit(0).cast("bigint").alias("support"), F.col("rows").alias("predicted"),
+                         F.lit(0).cast("bigint").alias("tp")),
+            )
+        ).alias("c")
+    ).select("c.*")
+    per_class = cells.groupBy("cls").agg(
+        F.sum("support").cast("bigint").alias("support"),
+        F.sum("predicted").cast("bigint").alias("predicted"),
+        F.sum("tp").cast("bigint").alias("tp"),
     )
+    # The class table has one row per class: a window over all of it is small.
+    stats = per_class.withColumn("n_total", F.sum("support").over(Window.partitionBy()).cast("bigint"))
     precision = F.when(F.col("predicted") == 0, F.lit(0.0)).otherwise(F.col("tp") / F.col("predicted"))
     recall = F.try_divide(F.col("tp").cast("double"), F.col("support"))
     fpr = F.try_divide((F.col("predicted") - F.col("tp")).cast("double"), F.col("n_total") - F.col("support"))
@@ -85,33 +88,27 @@ def metrics(conf: DataFrame, by_label: float = 0.0) -> DataFrame:
     accuracy. A value needing a division by zero is null.
     """
     stats = class_stats(conf)
-    true_classes = stats.where(F.col("support") > 0)
+    true_class = F.col("support") > 0
     weight = F.col("support") / F.col("n_total")
 
     def weighted(c):
-        # Null when any class's value is null (sum of a null contribution).
-        return F.when(F.count_if(F.col(c).isNull()) > 0, F.lit(None)).otherwise(F.sum(F.col(c) * weight))
-
-    w = true_classes.agg(
+        # Over true classes only; null when any of their values is null.
+        nulls = F.count_if(true_class & F.col(c).isNull())
+        return F.when(nulls > 0, F.lit(None)).otherwise(F.sum(F.when(true_class, F.col(c) * weight)))
+
+    mine = F.col("cls") == F.lit(by_label)
+    # One aggregate over the class table; a class that never occurs gives
+    # nulls for its ByLabel values.
+    wide = stats.agg(
         weighted("precision").alias("weightedPrecision"),
         weighted("recall").alias("weightedRecall"),
         weighted("fpr").alias("weightedFalsePositiveRate"),
         weighted("f1").alias("weightedFMeasure"),
+        F.max(F.when(mine, F.col("precision"))).alias("precisionByLabel"),
+        F.max(F.when(mine, F.col("recall"))).alias("recallByLabel"),
+        F.max(F.when(mine, F.col("fpr"))).alias("falsePositiveRateByLabel"),
+        F.max(F.when(mine, F.col("f1"))).alias("fMeasureByLabel"),
     )
-    one = stats.where(F.col("cls") == F.lit(by_label)).select(
-        F.col("precision").alias("precisionByLabel"),
-        F.col("recall").alias("recallByLabel"),
-        F.col("fpr").alias("falsePositiveRateByLabel"),
-        F.col("f1").alias("fMeasureByLabel"),
-    )
-    # A class that never occurs has no row; keep one row of nulls then.
-    one = one.unionByName(
-        conf.sparkSession.createDataFrame(
-            [(None, None, None, None)],
-            "precisionByLabel double, recallByLabel double, falsePositiveRateByLabel double, fMeasureByLabel double",
-        )
-    ).agg(*[F.max(c).alias(c) for c in ("precisionByLabel", "recallByLabel", "falsePositiveRateByLabel", "fMeasureByLabel")])
-    wide = w.crossJoin(one)
     values = {
         "precisionByLabel": "precisionByLabel",
         "recallByLabel": "recallByLabel",

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.text import SPECIAL_FLOAT_PATTERN, clean_string, is_decimal_text
+from churnkit.session import broadcast_if_small
 from churnkit.spec import DEFAULT_SPEC, ChurnSpec
 
 
@@ -263,12 +264,16 @@ def late_documents(raw: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, block_rows: i
         F.col("_metadata.file_path").alias("__file"),
         F.col("_metadata.row_index").alias("__row"),
     ).withColumn("__block", F.floor(F.col("__row") / block_rows))
-    blocks = rows.groupBy("__file", "__block").agg(F.max(spec.written_at).alias("__bmax"))
+    blocks = rows.groupBy("__file", "__block").agg(F.max(spec.written_at).alias("__bmax")).persist()
+    n_blocks = blocks.count()
     order = Window.orderBy("__file", "__block").rowsBetween(Window.unboundedPreceding, -1)
     before_blocks = blocks.select("__file", "__block", F.max("__bmax").over(order).alias("__prior"))
+    # One row per block of a million stored rows: broadcast while that count
+    # allows, else a shuffle join on (file, block).
+    before_blocks = broadcast_if_small(before_blocks, n_blocks)
     within = Window.partitionBy("__file", "__block").orderBy("__row").rowsBetween(Window.unboundedPreceding, -1)
     ranked = rows.withColumn("__inblock", F.max(spec.written_at).over(within))
-    joined = ranked.join(F.broadcast(before_blocks), ["__file", "__block"])
+    joined = ranked.join(before_blocks, ["__file", "__block"])
     lead = F.greatest(F.col("__prior"), F.col("__inblock"))
     # First stored row of each document: a grouped minimum (partial
     # aggregation, so many copies of one document cost nothing extra), then

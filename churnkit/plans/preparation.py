@@ -60,19 +60,32 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and customers per split and how many customers or documents
     appear on both sides."""
     rows = prepare_training_data(spark, data_dir)
-    per = rows.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("customer_id").alias("customers")
+    is_train = (F.col("split") == "train").cast("int")
+    is_test = (F.col("split") == "test").cast("int")
+    # Per customer and per document: on which sides they appear. Each is a
+    # grouped aggregate with partial aggregation; the final sums are global.
+    per_customer = rows.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(is_train).alias("train_n"), F.max(is_train).alias("in_train"),
+        F.max(is_test).alias("in_test"),
     )
-    both_c = rows.groupBy("customer_id").agg(F.count_distinct("split").alias("n")).where("n > 1")
-    both_d = rows.groupBy("_id").agg(F.count_distinct("split").alias("n")).where("n > 1")
-    wide = per.agg(
-        F.coalesce(F.sum(F.when(F.col("split") == "train", F.col("rows"))), F.lit(0)).cast("bigint").alias("train_rows"),
-        F.coalesce(F.sum(F.when(F.col("split") == "test", F.col("rows"))), F.lit(0)).cast("bigint").alias("test_rows"),
-        F.coalesce(F.sum(F.when(F.col("split") == "train", F.col("customers"))), F.lit(0)).cast("bigint").alias("train_customers"),
-        F.coalesce(F.sum(F.when(F.col("split") == "test", F.col("customers"))), F.lit(0)).cast("bigint").alias("test_customers"),
+    per_document = rows.groupBy("_id").agg(F.max(is_train).alias("in_train"), F.max(is_test).alias("in_test"))
+    customers_part = per_customer.select(
+        F.col("train_n").alias("train_rows"), (F.col("n") - F.col("train_n")).alias("test_rows"),
+        F.when(F.col("customer_id").isNotNull(), F.col("in_train")).alias("train_customers"),
+        F.when(F.col("customer_id").isNotNull(), F.col("in_test")).alias("test_customers"),
+        F.when(F.col("customer_id").isNotNull(), F.col("in_train") * F.col("in_test")).alias("shared_customers"),
+        F.lit(0).alias("shared_documents"),
     )
-    return wide.crossJoin(both_c.agg(F.count(F.lit(1)).alias("shared_customers"))).crossJoin(
-        both_d.agg(F.count(F.lit(1)).alias("shared_documents"))
+    documents_part = per_document.select(
+        *[F.lit(0).alias(c) for c in ("train_rows", "test_rows", "train_customers", "test_customers", "shared_customers")],
+        (F.col("in_train") * F.col("in_test")).alias("shared_documents"),
+    )
+    both = customers_part.unionByName(documents_part)
+    return both.agg(
+        *[
+            F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+            for c in ("train_rows", "test_rows", "train_customers", "test_customers", "shared_customers", "shared_documents")
+        ]
     )
 
 

@@ -240,14 +240,16 @@ class TrainingRun:
                 rows = rows.where(reason.isNull())
             rows = rows.persist()
             keep = ["_id", "copy", spec.label]
-            ch = mo.score(challenger, rows, keep, spec).agg(
-                F.count(F.lit(1)).alias("test_rows"), accuracy(spec).alias("challenger_score")
-            )
+            scored = mo.score(challenger, rows, keep, spec).withColumn("model", F.lit("challenger"))
             if champ is not None:
-                cp = mo.score(champion, rows, keep, spec).agg(accuracy(spec).alias("champion_score"))
-            else:
-                cp = self.spark.createDataFrame([(None,)], "champion_score double")
-            result = ev.promotion_gate(ch.crossJoin(cp), spec.min_gain).select(
+                scored = scored.unionByName(mo.score(champion, rows, keep, spec).withColumn("model", F.lit("champion")))
+            right = (F.col("predicted_label") == F.col(spec.label)).cast("double")
+            scores = scored.agg(
+                F.count_if(F.col("model") == "challenger").cast("bigint").alias("test_rows"),
+                F.avg(F.when(F.col("model") == "challenger", right)).alias("challenger_score"),
+                F.avg(F.when(F.col("model") == "champion", right)).alias("champion_score"),
+            )
+            result = ev.promotion_gate(scores, spec.min_gain).select(
                 "test_rows", "challenger_score", "champion_score", "gain", "accepted"
             )
             result.coalesce(1).write.mode("overwrite").parquet(path)
@@ -280,11 +282,6 @@ class TrainingRun:
         )
 
 
-def accuracy(spec: ChurnSpec = DEFAULT_SPEC):
-    """Weighted recall of scored rows, which equals the share predicted right."""
-    return F.avg((F.col("predicted_label") == F.col(spec.label)).cast("double"))
-
-
 def append_evaluation_report(rows: DataFrame, path: str) -> None:
     """Write rows into the report partitioned by run id: a rerun replaces its
     own partition, other runs' rows are never touched."""
