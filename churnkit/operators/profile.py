@@ -29,14 +29,12 @@ def missing_report(df: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     aggs += [F.count_if(_q(c).isNull()).cast("bigint").alias(f"__m{i}") for i, c in enumerate(names)]
     wide = df.agg(*aggs)
+    # The single aggregate row unpivots in table order; no sort is needed.
     stacked = wide.select(
         F.col("__rows").alias("total_row"),
         F.inline(
             F.array(
-                *[
-                    F.struct(F.lit(i).alias("pos"), F.lit(c).alias("column_name"), F.col(f"__m{i}").alias("missing_row"))
-                    for i, c in enumerate(names)
-                ]
+                *[F.struct(F.lit(c).alias("column_name"), F.col(f"__m{i}").alias("missing_row")) for i, c in enumerate(names)]
             )
         ),
     )
@@ -45,8 +43,7 @@ def missing_report(df: DataFrame) -> DataFrame:
         "total_row",
         "missing_row",
         F.try_divide(F.col("missing_row") * 100.0, F.col("total_row")).alias("missing_percentage"),
-        "pos",
-    ).orderBy("pos").drop("pos")
+    )
 
 
 def columns_to_drop(report: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, threshold: float | None = None) -> DataFrame:
