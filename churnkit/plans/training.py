@@ -95,7 +95,6 @@ class TrainingRun:
         """Rebalanced, pruned, keyed-split rows typed by name (written as
         headed CSV partitioned by split)."""
         path = self._path("splits")
-        kept_path = self._path("kept_features")
         spec = self.spec
         if not self._done("splits"):
             # Read and parse the snapshot once for the missing report and the
@@ -121,16 +120,7 @@ class TrainingRun:
             )
             pf.missing_report(rebalanced).write.mode("overwrite").parquet(self._path("missing_shares"))
             log.info("class counts before rebalancing: %s; after: %s", before.get, after.get)
-            # One row per column: the drop decision is made on the Spark driver.
-            limit = 100.0 * spec.missing_threshold
-            report = self.spark.read.parquet(self._path("missing_shares")).collect()
-            dropped = set(spec.fixed_drop) | {
-                r["column_name"] for r in report if r["missing_percentage"] is not None and r["missing_percentage"] > limit
-            }
-            kept = [f for f in spec.features if f not in dropped]
-            self.spark.createDataFrame([(f,) for f in kept], "feature string").coalesce(1).write.mode(
-                "overwrite"
-            ).parquet(kept_path)
+            kept = self._kept_from_report()
             cols = co.typed_columns(rebalanced, spec)
             by_name = dict(zip([spec.label] + list(spec.features), cols))
             out = pr.split_keyed(rebalanced, spec).select(
@@ -141,13 +131,25 @@ class TrainingRun:
             docs.unpersist()
         return read_csv_by_name(self.spark, path, prepared_schema(spec, self.kept_features))
 
+    def _kept_from_report(self) -> list:
+        """Features whose missing share on the rebalanced rows is within the
+        threshold, in feature order. The report has one row per column, so
+        the decision is made on the Spark driver."""
+        spec = self.spec
+        limit = 100.0 * spec.missing_threshold
+        report = self.spark.read.parquet(self._path("missing_shares")).collect()
+        dropped = set(spec.fixed_drop) | {
+            r["column_name"] for r in report if r["missing_percentage"] is not None and r["missing_percentage"] > limit
+        }
+        return [f for f in spec.features if f not in dropped]
+
     @cached_property
     def kept_features(self) -> list:
         """Features kept by the prepare stage (all but those over the
         missing threshold), in feature order."""
         if not self._done("splits"):
             self.prepared()
-        return [r["feature"] for r in self.spark.read.parquet(self._path("kept_features")).collect()]
+        return self._kept_from_report()
 
     @property
     def kept_spec(self) -> ChurnSpec:
