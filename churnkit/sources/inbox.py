@@ -16,7 +16,7 @@ size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.csvtext import csv_fields
@@ -133,3 +133,35 @@ def typed_scoring_rows(manifest: DataFrame, lines: DataFrame, spec: ChurnSpec =
             v = parse_float(v, "float")
         cols.append(v.alias(c))
     return recs.select(*cols)
+
+
+def read_inbox_lines(spark, path: str, pattern: str = "*") -> DataFrame:
+    """Text lines of stored inbox objects: file_name, line_no (0-based
+    position in the file) and line.
+
+    Files are read in splits, so a large object is parsed by many tasks. A
+    line's number is the count of lines in the earlier splits of its file
+    plus its position inside its split: ids from
+    ``monotonically_increasing_id`` are consecutive inside a split, and a
+    small table of per-split counts (one row per split) gives the offsets.
+    No task ever holds a whole file.
+    """
+    raw = (
+        spark.read.option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("__block"),
+            F.monotonically_increasing_id().alias("__id"),
+            F.col("value").alias("line"),
+        )
+    )
+    splits = raw.groupBy("file_name", "__block").agg(F.count(F.lit(1)).alias("__n"), F.min("__id").alias("__first"))
+    before = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "file_name", "__block", "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
+    )
+    return raw.join(offsets, ["file_name", "__block"]).select(
+        "file_name", (F.col("__offset") + F.col("__id") - F.col("__first")).alias("line_no"), "line"
+    )

@@ -108,3 +108,27 @@ def test_header_layouts(spark, sf01, brute):
             want[layout] = (f + 1, n + int(counts[name]) - 1, lab, key)
     got = {r["layout"]: (r["files"], r["lines"], r["has_label"], r["has_key"]) for r in scoring.header_layouts(spark, sf01).collect()}
     assert got == want
+
+
+def test_read_stored_inbox_files(spark, tmp_path):
+    from churnkit.sources import inbox
+
+    # Made-up inbox files, one large enough to be read in several splits.
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    big = ["CustomerID,Gender"] + [f"AC{i:010d},{'Male' if i % 2 else 'Female'}" for i in range(60000)]
+    (folder / "big.csv").write_text("\n".join(big) + "\n")
+    (folder / "small.csv").write_text("CustomerID,Gender\nAC1,Male\n")
+    (folder / "empty.csv").write_text("")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024))
+    try:
+        lines = inbox.read_inbox_lines(spark, str(folder)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {}
+    for r in lines:
+        got.setdefault(r["file_name"].rsplit("/", 1)[-1], {})[r["line_no"]] = r["line"]
+    assert got["big.csv"] == dict(enumerate(big))
+    assert got["small.csv"] == {0: "CustomerID,Gender", 1: "AC1,Male"}
+    assert "empty.csv" not in got
