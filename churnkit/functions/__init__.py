@@ -1,5 +1,5 @@
-"""Column expressions built from Spark's built-in functions only, so that they
-stay inside whole-stage code generation."""
+"""Column expressions built from Spark's built-in functions only: they run
+inside the JVM next to the scan, with no Python evaluation."""
 
 from churnkit.functions.text import (
     WHITESPACE,
