@@ -223,3 +223,12 @@ def test_rejects_unseen_category_and_null_number(spark):
         3: ("bad_number", "monthly_charges"),
         4: (None, None),
     }
+
+
+def test_collection_reads_json_documents(spark, sf001, tmp_path):
+    raw = co.read_collection(spark, f"{sf001}/subscriber_records.parquet")
+    fmt = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    raw.write.mode("overwrite").options(**fmt).json(str(tmp_path / "docs"))
+    back = co.read_collection(spark, str(tmp_path / "docs"), fmt="json", options=fmt)
+    assert back.columns == raw.columns
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
