@@ -45,3 +45,19 @@ def test_job_matches_sql(spark, sf01, name):
     want = rel.fetchall()
     assert got.columns == want_cols
     assert as_bag(got.collect()) == as_bag(want)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
+    """The same statements on the small tables with nulls, repeated rows and
+    repeated keys."""
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    job, sql = CASES[name]
+    got = job(spark, odd)
+    rel = duck(odd).execute(sql)
+    assert got.columns == [d[0] for d in rel.description]
+    assert as_bag(got.collect()) == as_bag(rel.fetchall())
