@@ -6,35 +6,40 @@ import json
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 # Stands for the end-of-word suffix while a word is matched.
 END = "\n"
-CACHED = 300_000
+CACHED = 250_000
+ROWS_AT_ONCE = 128
 # Texts outside these long-settled ranges are split by the tokenizers library,
 # whose tables of letters are of another Unicode version than Python's.
 UNSETTLED = re.compile("[^\x00-\x1b\x20-\u052f\u1e00-\u1eff\u2010-\u2027\u2030-\u205e\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]")
 
 
 class Memo(dict):
-    """Results of ``make`` by argument; forgets all of them when full."""
+    """Results of ``make`` by argument. When full, it keeps what was asked for
+    since it was last full."""
 
     def __init__(self, make: Callable):
         super().__init__()
-        self.make = make
+        self.make, self.older = make, {}
 
     def __missing__(self, key):
         if len(self) >= CACHED:
+            self.older = dict(self)
             self.clear()
-        value = self[key] = self.make(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
         return value
 
 
@@ -75,7 +80,9 @@ class WordEncoder:
         names = sorted(self.special, key=len, reverse=True)
         self.specials = re.compile("(" + "|".join(map(re.escape, names)) + ")" if names else "(?!)")
         vocabulary = {spell(t): i for t, i in model["vocab"].items()}
-        self.length = {i: len(t) for t, i in vocabulary.items()}
+        self.length = [0] * (1 + max(self.tokens))
+        for t, i in vocabulary.items():
+            self.length[i] = len(t)
         # Of each merge, by the token it makes: its place in the order, and its two parts.
         self.made: dict[int, tuple[int, int, int]] = {}
         self.rank: dict[tuple[int, int], int] = {}
@@ -90,10 +97,9 @@ class WordEncoder:
             place, a, b = self.made.get(i, (0, None, None))
             whole[i] = len(token.removesuffix(END)) == 1 if a is None else whole[a] and whole[b] and self._apart(a, b, place)
             if whole[i]:  # else the token's own text is encoded otherwise
-                self.finder.add_word(token, (i, len(token)))
+                self.finder.add_word(token, i)
         self.finder.make_automaton()
         self.fits = Memo(lambda pair: self._apart(pair >> 32, pair & 0xFFFFFFFF, float("inf")))
-        self.words = Memo(self.word)
         self.chunks = Memo(self._chunk)
 
     def _apart(self, left: int, right: int, before: float) -> bool:
@@ -120,33 +126,31 @@ class WordEncoder:
     def word(self, letters: str) -> bytes:
         """Ids of one word, given as byte letters, as 32-bit integers."""
         text = letters + END
-        last = [0] * (len(text) + 1)
-        last[0] = -1
-        found = [None] * (len(text) + 1)
-        fits = self.fits
-        for end, match in self.finder.iter(text):
-            if found[end + 1] is None:  # longer tokens come first
-                token, length = match
-                before = last[end + 1 - length]
-                if before < 0 or (found[end + 1 - length] is not None and fits[before << 32 | token]):
+        last = [-1] * (len(text) + 1)
+        fits, length = self.fits, self.length
+        for end, token in self.finder.iter(text):
+            if last[end + 1] < 0:  # longer tokens come first
+                start = end + 1 - length[token]
+                if not start or (last[start] >= 0 and fits[last[start] << 32 | token]):
                     last[end + 1] = token
-                    found[end + 1] = match
-        ids, end = [], len(text)
+        ids, end = array("i"), len(text)
         while end:
-            token, length = found[end]
-            ids.append(token)
-            end -= length
-        return array("i", reversed(ids)).tobytes()
+            ids.append(last[end])
+            end -= length[last[end]]
+        ids.reverse()
+        return ids.tobytes()
 
     def _chunk(self, chunk: str) -> bytes:
         """Ids of a run of characters without white space."""
         text = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()  # letter by letter: no final sigma
-        spell, words = self.letters, self.words
-        return b"".join([words[w.encode().decode("latin-1").translate(spell)] for w in self.pattern.findall(text)])
+        words = self.pattern.findall(text)
+        if len(words) > 1:
+            return b"".join([self.chunks[w] for w in words])
+        return self.word(text.encode().decode("latin-1").translate(self.letters)) if words else b""
 
     def _plain(self, text: str) -> bytes:
         if UNSETTLED.search(text):
-            return b"".join([self.words[w] for w, _ in self.split(self.normalize(text))])
+            return b"".join([self.word(w) for w, _ in self.split(self.normalize(text))])
         return b"".join(map(self.chunks.__getitem__, text.split()))
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -180,28 +184,25 @@ def _encoder(definition) -> WordEncoder:
     return _encoders[key]
 
 
-def codec(docs: DataFrame, definition: str):
-    """Two column functions for the tokenizer file with text ``definition``:
-    text to array of ids (null: no ids), and array of ids to text."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
+    """``doc_id``, the ids of the whole ``text`` (``token_ids``) and the text
+    decoded from them (``decoded``), one row for each row of ``docs``.
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        encoder = _encoder(shared)
-        return pd.Series([encoder.encode(t) for t in texts], dtype=object)
+    ``definition`` is the text of a tokenizer file. Null and empty texts have
+    no ids and decode to an empty text. Other columns are left out.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
 
-    @F.pandas_udf("string")
-    def decode(ids: pd.Series) -> pd.Series:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
-        return pd.Series([encoder.decode(x.tolist()) for x in ids], dtype=object)
-
-    return encode, decode
-
-
-def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
-    """``doc_id``, the ids of the whole ``text`` (``token_ids``) and the text
-    decoded from them (``decoded``), one row for each row of ``docs``. Null
-    and empty texts have no ids. Other columns are left out."""
-    encode, decode = codec(docs, definition)
-    coded = docs.select("doc_id", encode(docs["text"]).alias("token_ids"))
-    return coded.withColumn("decoded", decode(F.col("token_ids")))
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = [encoder.encode(t.as_py()) for t in part.column(1)]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
+                texts = pa.array([encoder.decode(x.tolist()) for x in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([part.column(0), lists, texts], names=["doc_id", "token_ids", "decoded"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {kind}, token_ids array<int>, decoded string")
