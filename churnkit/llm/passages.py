@@ -277,7 +277,8 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     seeded = stored(texts.mapInArrow(_seed_rows(settings), "seed long, doc_id long, place int"))
-    first = (
+    # Stored, so that the join can split the rows of a seed that is very common.
+    first = stored(
         seeded.groupBy("seed")
         .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("first.doc_id < last_id")
