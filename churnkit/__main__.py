@@ -25,14 +25,22 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=["train", "score", "profile"])
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--run-id", default="main", help="run id; rerunning an id resumes it")
+    parser.add_argument("--collection", help="train: path of the customer collection, if it is not the table in data_dir")
+    parser.add_argument("--format", default="parquet", help="train: Spark format of the collection")
+    parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="train: option of that format")
+    parser.add_argument("--model-version", type=int, help="score: use this version instead of the newest")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"churnkit-{args.job}").getOrCreate()
     ws = Workspace(spark, args.data_dir)
     if args.job == "train":
-        TrainingRun(ws, args.run_id).train_and_promote().show(truncate=False)
+        source = None
+        if args.collection or args.format != "parquet" or args.option:
+            path = args.collection or (ws.table_path("subscriber_records") if args.format == "parquet" else None)
+            source = {"path": path, "fmt": args.format, "options": dict(o.split("=", 1) for o in args.option)}
+        TrainingRun(ws, args.run_id, source=source).train_and_promote().show(truncate=False)
     elif args.job == "score":
-        run = BatchScoring(ws, args.run_id, champion(spark, args.data_dir))
+        run = BatchScoring(ws, args.run_id, champion(spark, args.data_dir, args.model_version))
         run.run()
         ScoringStore(spark, ws.path("scoring")).predictions(args.run_id).orderBy("file_name", "line_no").show(10)
     else:

@@ -18,10 +18,10 @@ WHITESPACE = " \t\r\n"
 # exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Special float spellings accepted besides decimals.
-SPECIAL_FLOAT_PATTERN = r"^([+-]?Infinity|NaN)$"
+SPECIAL_FLOAT_PATTERN = r"^(Infinity|NaN)$"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+$"
 # Either of the two above, as one expression.
-FLOAT_TEXT_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?Infinity|NaN)$"
+FLOAT_TEXT_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity|NaN)$"
 
 
 def clean_string(c: Column) -> Column:

@@ -153,20 +153,28 @@ def ranking_metrics(scored: DataFrame, label_col: str = "label", score_col: str
     """Exact areas under the ROC and precision-recall curves (no binning).
 
     Uses Spark's distributed curve computation (sorted scores, per-partition
-    cumulative counts) with ``numBins=0``; tied scores move together. The
-    areas are null when a class is absent.
+    cumulative counts) with ``numBins=0``; tied scores move together. Rows
+    without a score count in the totals and reach no threshold. The areas are
+    null when a class is absent.
     """
     data = scored.select(F.col(label_col).cast("double").alias("label"), F.col(score_col).cast("double").alias("score"))
     counts = data.agg(
         F.count_if(F.col("label") == 1.0).cast("bigint").alias("positives"),
         F.count_if(F.col("label") == 0.0).cast("bigint").alias("negatives"),
+        F.count("score").alias("scored"),
+        F.count_if((F.col("label") == 1.0) & F.col("score").isNotNull()).alias("found"),
     ).first()
     pos, neg = counts["positives"], counts["negatives"]
     roc = pr = None
     if pos and neg:
         ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
-        roc = ev.setMetricName("areaUnderROC").evaluate(data)
-        pr = ev.setMetricName("areaUnderPR").evaluate(data)
+        ranked = data.fillna(float("-inf"), ["score"])
+        roc = ev.setMetricName("areaUnderROC").evaluate(ranked)
+        pr = ev.setMetricName("areaUnderPR").evaluate(ranked)
+        if counts["scored"] < pos + neg:
+            # The curve ends at the lowest score; take off the step to the unscored rows.
+            recall, precision = counts["found"] / pos, counts["found"] / max(1, counts["scored"])
+            pr -= (1 - recall) * (precision + pos / (pos + neg)) / 2
     return scored.sparkSession.createDataFrame(
         [(roc, pr, pos or 0, neg or 0)],
         "area_under_roc double, area_under_pr double, positives bigint, negatives bigint",

@@ -23,8 +23,6 @@ from churnkit.spec import DEFAULT_SPEC, ChurnSpec
 LABEL_INDEX = "label_index"
 RAW_FEATURES = "raw_features"
 FEATURES = "features"
-# Largest vocabulary (all categoricals together) the encoder accepts.
-VOCABULARY_LIMIT = 100_000
 
 
 def index_col(feature: str) -> str:
@@ -124,9 +122,6 @@ def fit_encoding(rows: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> Encoding:
         stringOrderType="frequencyDesc",
     ).fit(rows)
     by_feature = {f: list(v) for f, v in zip(spec.categorical, cat_indexer.labelsArray)}
-    size = sum(len(v) for v in by_feature.values())
-    if size > VOCABULARY_LIMIT:
-        raise ValueError(f"categorical vocabulary of {size} values is above {VOCABULARY_LIMIT}")
     labels = [r[spec.label] for r in label_vocabulary(rows, spec).orderBy(LABEL_INDEX).collect()]
     if spec.positive not in labels or spec.negative not in labels:
         raise ValueError(f"training rows must hold both classes, found {labels}")

@@ -41,10 +41,16 @@ def rebalance_keyed(docs: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFram
     """Every negative row once (copy 1) plus the keyed oversample of the
     positive rows, which replaces them. Rows with a null key or any other
     label are dropped."""
-    keyed = docs.where(F.col(spec.key).isNotNull())
-    negatives = label_filter(keyed, spec.negative, spec).withColumn("copy", F.lit(1))
-    positives = oversample_keyed(label_filter(keyed, spec.positive, spec), spec)
-    return negatives.unionByName(positives)
+    drawn = poisson_copies(keyed_u32(f"{spec.oversample_seed}:", F.col(spec.key)), spec.oversample_mean)
+    label = F.col(spec.label)
+    copies = F.when(label == spec.negative, F.lit(1)).when(label == spec.positive, drawn).otherwise(F.lit(0))
+    return (
+        docs.where(F.col(spec.key).isNotNull())
+        .withColumn("__k", copies)
+        .where(F.col("__k") > 0)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__k"))))
+        .drop("__k")
+    )
 
 
 def split_keyed(df: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, fraction: float | None = None,
@@ -56,20 +62,22 @@ def split_keyed(df: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, fraction: float |
     return df.withColumn("split", F.when(u < F.lit(fraction * TWO_POW_32), "train").otherwise("test"))
 
 
-def seeded_row_sampling(docs: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
-    """The original preparation order: Spark's seeded Poisson row sample of
-    the positives (with replacement, fraction 2.5, seed 10) added to the
-    negatives, then a seeded random 80/20 row split (seed 1025).
+def seeded_row_sample(docs: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
+    """The original rebalancing: Spark's seeded Poisson row sample of the
+    positives (with replacement, fraction 2.5, seed 10) added to the negatives.
 
-    The draws follow Spark's per-partition generators, so the rows chosen
-    depend on partitioning, and copies of one customer can land on both
-    sides of the split. Use the keyed forms for reproducible, leak-free
-    preparation.
+    The draws follow Spark's per-partition generators, so they depend on
+    partitioning and row order. Store the sample before using it twice.
     """
-    negatives = label_filter(docs, spec.negative, spec)
     positives = label_filter(docs, spec.positive, spec).sample(
         withReplacement=True, fraction=spec.oversample_mean, seed=spec.oversample_seed
     )
-    combined = negatives.unionByName(positives)
-    train, test = combined.randomSplit([spec.train_fraction, 1 - spec.train_fraction], seed=spec.split_seed)
+    return label_filter(docs, spec.negative, spec).unionByName(positives)
+
+
+def seeded_row_split(stored_sample: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> DataFrame:
+    """The original seeded random 80/20 row split (seed 1025) of a stored
+    sample. Copies of one customer can land on both sides; use the keyed forms
+    for reproducible, leak-free preparation."""
+    train, test = stored_sample.randomSplit([spec.train_fraction, 1 - spec.train_fraction], seed=spec.split_seed)
     return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))

@@ -172,9 +172,9 @@ def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the main run's model as a new version of the store."""
-    run = main_run(spark, data_dir)
-    return run.publish()
+    """Publish the main run's model as a new version of the store, once the
+    gate has accepted it."""
+    return main_run(spark, data_dir).publish()
 
 
 def list_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,11 +187,17 @@ def latest_model_version(spark: SparkSession, data_dir: str, pinned: int | None
     return choose_version(list_model_versions(spark, data_dir), MODEL_NAME, pinned)
 
 
-def champion(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The newest model of the workspace's store; in a fresh store the main
-    run trains, gates and publishes one first."""
+def champion(spark: SparkSession, data_dir: str, pinned: int | None = None) -> PipelineModel:
+    """The newest model of the workspace's store, or its version ``pinned``,
+    which must exist. In a fresh store the main run trains, gates and
+    publishes a model first."""
     ws = Workspace(spark, data_dir)
     store = ModelStore(spark, ws.store_dir)
+    if pinned is not None:
+        chosen = store.latest(MODEL_NAME, pinned)
+        if chosen is None:
+            raise ValueError(f"{MODEL_NAME} has no version {pinned}")
+        return store.load(chosen[1])
     latest = store.latest(MODEL_NAME)
     if latest is None:
         TrainingRun(ws, MAIN_RUN, SPEC).train_and_promote()

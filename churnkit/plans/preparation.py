@@ -51,9 +51,12 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seeded_oversample_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original seeded row sampling and row split (partition dependent)."""
+    """The original seeded row sampling and row split (partition dependent).
+    The sample is written once, so that both sides split the same rows."""
     docs = clean_collection(spark, data_dir, [SPEC.key, SPEC.label])
-    return pr.seeded_row_sampling(docs, SPEC).select("_id", "customer_id", "churn_label", "split")
+    path = Workspace(spark, data_dir).path("seeded_sample")
+    pr.seeded_row_sample(docs, SPEC).write.mode("overwrite").parquet(path)
+    return pr.seeded_row_split(spark.read.parquet(path), SPEC).select("_id", "customer_id", "churn_label", "split")
 
 
 def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:

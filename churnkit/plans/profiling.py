@@ -6,8 +6,12 @@ tables as ``<name>.parquet``, and returns a DataFrame.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnkit.functions.text import clean_strings
 from churnkit.operators import prepare as pr
 from churnkit.operators import profile as pf
 from churnkit.plans.workspace import Workspace
@@ -38,7 +42,15 @@ MODEL_INPUTS = [SPEC.key] + list(SPEC.model_columns)
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and null percentage of every column of the clean documents."""
-    return pf.missing_report(clean_collection(spark, data_dir))
+    return pf.missing_report(_present_values(spark, data_dir))
+
+
+def _present_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean documents with every value but the id replaced by true, nulls
+    kept: all that counting nulls needs, without moving the values."""
+    cleaned = clean_strings(raw_collection(spark, data_dir))
+    marks = [F.when(F.col(f"`{c}`").isNotNull(), F.lit(True)).alias(c) for c in cleaned.columns if c != SPEC.doc_id]
+    return cleaned.select(SPEC.doc_id, *marks).distinct().select(*[f"`{c}`" for c in cleaned.columns])
 
 
 def columns_to_drop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +61,7 @@ def columns_to_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_unwanted_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean documents without the columns ``columns_to_drop`` lists."""
     docs = clean_collection(spark, data_dir)
-    return pf.drop_listed_columns(docs, pf.columns_to_drop(pf.missing_report(docs), SPEC))
+    return pf.drop_listed_columns(docs, columns_to_drop(spark, data_dir))
 
 
 def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +101,14 @@ def numeric_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, nulls, NaNs, mean, deviation, min and max of the numeric
     features over labeled documents."""
-    typed = co.typed_training_view(labeled_documents(spark, data_dir, MODEL_INPUTS), SPEC)
-    return pf.numeric_summary(typed, SPEC.numeric)
+    return pf.numeric_summary(_typed_numbers(spark, data_dir, SPEC.numeric), SPEC.numeric)
+
+
+def _typed_numbers(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+    """Only the label and ``columns`` of labeled documents, typed."""
+    narrow = dataclasses.replace(SPEC, categorical=(), numeric=tuple(columns))
+    docs = labeled_documents(spark, data_dir, columns)
+    return docs.select(*co.typed_columns(docs, narrow))
 
 
 def churn_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +125,8 @@ def churn_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of monthly and total charges over labeled,
     typed documents."""
-    typed = co.typed_training_view(labeled_documents(spark, data_dir, MODEL_INPUTS), SPEC)
-    return pf.charge_quantiles(typed, ("monthly_charges", "total_charges"), CHARGE_PROBABILITIES)
+    charges = ("monthly_charges", "total_charges")
+    return pf.charge_quantiles(_typed_numbers(spark, data_dir, charges), charges, CHARGE_PROBABILITIES)
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +137,6 @@ def late_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.late_documents(raw_collection(spark, data_dir), SPEC)
 
 
-def class_balance_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pf.class_counts(clean_collection(spark, data_dir, [SPEC.label]), "before", SPEC, other_as_null=True)
-
-
 # -- DuckDB statements of what the jobs return --------------------------------
 # DuckDB statements over the input tables (registered as views under their
 # names) that state what the jobs above return; the tests compare the jobs
@@ -144,7 +158,7 @@ LABELED_DOCUMENTS_SQL = f"SELECT * FROM ({CLEAN_DOCUMENTS_SQL}) WHERE churn_labe
 _DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 _FLOAT_TEXT = (
     f"CASE WHEN regexp_matches(total_charges, {_DECIMAL}) "
-    "OR total_charges IN ('NaN', 'Infinity', '+Infinity', '-Infinity') "
+    "OR total_charges IN ('NaN', 'Infinity') "
     "THEN TRY_CAST(total_charges AS FLOAT) END"
 )
 TYPED_COLUMNS_SQL = (
@@ -185,7 +199,7 @@ NUMERIC_PARSE_FAILURES_SQL = (
     "SELECT column_name, value, count(*)::BIGINT AS documents FROM ("
     f"SELECT 'total_charges' AS column_name, total_charges AS value FROM ({CLEAN_DOCUMENTS_SQL}) "
     f"WHERE total_charges IS NOT NULL AND NOT regexp_matches(total_charges, {_DECIMAL}) "
-    "AND total_charges NOT IN ('NaN', 'Infinity', '+Infinity', '-Infinity') "
+    "AND total_charges NOT IN ('NaN', 'Infinity') "
     f"UNION ALL SELECT 'monthly_charges', 'NaN' FROM ({CLEAN_DOCUMENTS_SQL}) WHERE isnan(monthly_charges)"
     ") GROUP BY ALL"
 )

@@ -71,7 +71,7 @@ class ScoringStore:
         """Append ledger entries (file_name, landed_at, status, run_id, attempt)."""
         entries.select(
             "file_name", "landed_at", "status", "run_id", "attempt", F.current_timestamp().alias("recorded_at")
-        ).coalesce(1).write.mode("append").parquet(self.ledger_path)
+        ).write.mode("append").parquet(self.ledger_path)
 
     def write_predictions(self, scored: DataFrame, run_id: str, attempt: str) -> None:
         (
@@ -218,9 +218,8 @@ class BatchScoring:
         pending = st.read_attempts(st.manifest_path, schema).where(
             (F.col("run_id") == self.run_id) & (F.col("attempt") == attempt)
         )
-        pending.where(F.col("status") == "failed").select("file_name", "landed_at", "missing_columns").write.mode(
-            "append"
-        ).parquet(st.failed_path)
+        failed = pending.where(F.col("status") == "failed").select("file_name", "landed_at", "missing_columns")
+        st.write_table(failed, st.failed_path, self.run_id, attempt)
         valid = pending.where(F.col("status") == "score")
         n_valid = valid.count()
         # Parse once and store the typed records: rejects and predictions both
@@ -261,9 +260,9 @@ def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = ws.path("inbox", "manifest")
     _manifest(spark, data_dir).write.mode("overwrite").parquet(path)
     manifest = spark.read.parquet(path)
-    manifest.where(~F.col("valid")).select("file_name", "landed_at", "missing_columns").write.mode(
-        "overwrite"
-    ).parquet(ws.path("inbox", "failed"))
+    failed = manifest.where(~F.col("valid")).select("file_name", "landed_at", "missing_columns")
+    store = ScoringStore(spark, ws.path("inbox"))
+    store.write_table(failed, store.failed_path, MAIN_SCORING_RUN, "manifest")
     return manifest.select("file_name", "is_csv", "header_fields", "missing_columns", "valid")
 
 
@@ -280,7 +279,7 @@ def typed_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     every line again.
     """
     ws = _ws(spark, data_dir)
-    path = ws.path("inbox", "records")
+    path = ws.path("inbox", "records", ws.signature("inbox_files", "inbox_lines"))
     if not path_exists(spark, f"{path}/_SUCCESS"):
         manifest = _manifest(spark, data_dir)
         files = ws.table("inbox_files").count()
@@ -319,12 +318,15 @@ def _main_encoding(spark: SparkSession, data_dir: str) -> fe.Encoding:
 
 
 def scoring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inbox records the model cannot score, with the first reason and feature."""
+    """Inbox records the model cannot score, with the first reason and
+    feature, written to the rejects table under the run id and read back."""
     recs = typed_scoring_rows(spark, data_dir)
     reason, feature = fe.rejection_reason(_main_encoding(spark, data_dir))
-    return recs.select("file_name", "line_no", reason.alias("reason"), feature.alias("feature")).where(
-        F.col("reason").isNotNull()
-    )
+    rejects = recs.select("file_name", "line_no", reason.alias("reason"), feature.alias("feature")).where("reason is not null")
+    store = ScoringStore(spark, _ws(spark, data_dir).path("inbox"))
+    store.write_table(rejects, store.rejects_path, MAIN_SCORING_RUN, "rejects")
+    written = store.read_attempts(store.rejects_path, REJECT_SCHEMA)
+    return written.where((F.col("run_id") == MAIN_SCORING_RUN) & (F.col("attempt") == "rejects")).drop("run_id", "attempt")
 
 
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ a stage whose output is complete is not run again.
 from __future__ import annotations
 
 import dataclasses
+import hashlib
 import logging
 from functools import cached_property
 
@@ -24,7 +25,7 @@ from churnkit.operators import model as mo
 from churnkit.operators import prepare as pr
 from churnkit.operators import profile as pf
 from churnkit.plans.workspace import MODEL_NAME, Workspace
-from churnkit.session import path_exists
+from churnkit.session import files_signature, path_exists
 from churnkit.sources import collection as co
 from churnkit.sources.csvfiles import read_csv_by_name, write_csv
 from churnkit.sources.model_store import ModelStore, list_versions
@@ -55,15 +56,29 @@ def prepared_schema(spec: ChurnSpec, features) -> StructType:
 
 
 class TrainingRun:
-    """One training run of the attrition model, identified by ``run_id``."""
+    """One training run of the attrition model, identified by ``run_id`` and
+    the state of its input.
 
-    def __init__(self, ws: Workspace, run_id: str, spec: ChurnSpec = DEFAULT_SPEC, model_name: str = MODEL_NAME):
+    ``source`` names where the collection comes from, as arguments of
+    ``read_collection`` (``path``, ``fmt``, ``options``); by default the table
+    ``subscriber_records`` of the workspace. A source without a path, such as
+    a database connector, is read once for each run id.
+    """
+
+    def __init__(self, ws: Workspace, run_id: str, spec: ChurnSpec = DEFAULT_SPEC, model_name: str = MODEL_NAME,
+                 source: dict | None = None):
         self.ws = ws
         self.spark = ws.spark
         self.run_id = run_id
         self.spec = spec
         self.model_name = model_name
-        self.dir = ws.run_dir(run_id)
+        self.source = source or {"path": ws.table_path("subscriber_records")}
+        path = self.source.get("path")
+        named = repr(sorted((k, str(v)) for k, v in self.source.items()))
+        self.input_id = files_signature(ws.spark, path) if path else hashlib.sha1(named.encode()).hexdigest()[:12]
+        self.dir = ws.run_dir(run_id, self.input_id)
+        # Names this run's model in the store: a rerun on other input is another model.
+        self.model_run = f"{run_id}/{self.input_id}"
 
     # -- helpers -----------------------------------------------------------
     def _done(self, name: str) -> bool:
@@ -82,8 +97,7 @@ class TrainingRun:
         and blanks null, and read it back by name with the declared types."""
         path = self._path("snapshot")
         if not self._done("snapshot"):
-            raw = co.read_collection(self.spark, self.ws.table_path("subscriber_records"))
-            pf.raw_schema_check(raw, self.spec)
+            raw = co.read_collection(self.spark, **self.source)
             obs = Observation("snapshot")
             cleaned = clean_strings(raw).observe(obs, F.count(F.lit(1)).alias("rows"))
             write_csv(cleaned, path)
@@ -227,13 +241,15 @@ class TrainingRun:
     # -- stage 5: gate ---------------------------------------------------------
     def gate(self) -> DataFrame:
         """Score challenger and champion on the same complete test rows by
-        weighted recall (accuracy) and decide on promotion; the decision is
-        stored with the run and appended to the evaluation report."""
+        weighted recall (accuracy) and decide on promotion. The decision is
+        stored with the run and appended to the evaluation report; the gate
+        counts as done only after both. The run's own model, if it has been
+        published, is never its champion."""
         path = self._path("gate")
         spec = self.spec
-        if not self._done("gate"):
+        if not self._done("gate_done"):
             store = self.store
-            champ = store.latest(self.model_name)
+            champ = store.latest(self.model_name, other_than_run=self.model_run)
             challenger = self.model()
             rows = self.scorable_test_rows()
             if champ is not None:
@@ -260,12 +276,18 @@ class TrainingRun:
                 F.lit(self.run_id).alias("run_id"), "*", F.current_timestamp().alias("evaluated_at")
             )
             append_evaluation_report(report, self.ws.path("evaluation_report"))
+            self._mark("gate_done")
         return self.spark.read.parquet(path)
 
     # -- stage 6: publish ------------------------------------------------------
     def publish(self) -> DataFrame:
-        listing = self.ws.table("model_objects")
-        return self.store.publish(self.model(), self.model_name, self.run_id, list_versions(listing))
+        """Publish the model if the gate accepts it; returns its version row,
+        or no row if it was rejected."""
+        if not self.gate().first()["accepted"]:
+            return self.spark.createDataFrame([], "model_name string, version bigint, object_key string")
+        listing = self.ws.table_path("model_objects")
+        known = list_versions(self.spark.read.parquet(listing)) if path_exists(self.spark, listing) else None
+        return self.store.publish(self.model(), self.model_name, self.model_run, known)
 
     def train_and_promote(self) -> DataFrame:
         """Run every stage in order and publish the model when accepted."""
@@ -273,9 +295,8 @@ class TrainingRun:
         self.prepared()
         train_rows = self.feature_table().count()
         gate = self.gate().first()
-        version = None
-        if gate["accepted"]:
-            version = self.publish().first()["version"]
+        published = self.publish().first()
+        version = published["version"] if published else None
         return self.spark.createDataFrame(
             [(self.run_id, train_rows, gate["test_rows"], gate["challenger_score"], gate["champion_score"],
               bool(gate["accepted"]), version)],

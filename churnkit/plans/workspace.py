@@ -3,15 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import logging
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-import churnkit
-from churnkit.session import shared_dir
-
-log = logging.getLogger("churnkit")
+from churnkit.session import files_signature, shared_dir
 
 MODEL_NAME = "attrition_gbt"
 
@@ -19,37 +14,27 @@ MODEL_NAME = "attrition_gbt"
 TABLES = ("subscriber_records", "inbox_files", "inbox_lines", "model_objects")
 
 
-def _code_fingerprint() -> str:
-    """Hash of the library's source, so outputs of other code are not reused."""
-    h = hashlib.sha1(churnkit.__version__.encode())
-    base = os.path.dirname(churnkit.__file__)
-    for folder, _, files in sorted(os.walk(base)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    h.update(name.encode())
-                    h.update(fh.read())
-    return h.hexdigest()[:12]
-
-
-_FINGERPRINT = _code_fingerprint()
-
-
 class Workspace:
     """Input tables in ``data_dir`` and a work folder for their outputs.
 
-    The work folder is ``spark.churnkit.workspace`` when set, else a folder
-    named after the inputs and the code under the session's shared folder.
+    Every data folder has a work folder of its own under
+    ``spark.churnkit.workspace``, if that is set, or else under the session's
+    shared folder. It holds what must last from run to run: published models,
+    the input ledger, reports and the customer table. Stages of a run are kept
+    apart by the state of the input files, see :meth:`signature`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
-        root = spark.conf.get("spark.churnkit.workspace", None)
-        if not root:
-            tag = hashlib.sha1(f"{self.data_dir}|{_FINGERPRINT}".encode()).hexdigest()[:16]
-            root = f"{shared_dir(spark)}/churnkit/{tag}"
-        self.root = root.rstrip("/")
+        base = spark.conf.get("spark.churnkit.workspace", None) or f"{shared_dir(spark)}/churnkit"
+        tag = hashlib.sha1(self.data_dir.encode()).hexdigest()[:16]
+        self.root = f"{base.rstrip('/')}/{tag}"
+
+    def signature(self, *tables: str) -> str:
+        """Identifies the present files of the named input tables. Stored
+        results carry it in their path, so other input never meets them."""
+        return files_signature(self.spark, *map(self.table_path, tables))
 
     def table_path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -57,8 +42,8 @@ class Workspace:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.table_path(name))
 
-    def run_dir(self, run_id: str) -> str:
-        return f"{self.root}/runs/{run_id}"
+    def run_dir(self, run_id: str, signature: str) -> str:
+        return f"{self.root}/runs/{run_id}/{signature}"
 
     @property
     def store_dir(self) -> str:

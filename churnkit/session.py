@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import tempfile
 
@@ -53,3 +54,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def files_signature(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed
+    or rewritten: from every file's path, size and modification time, which
+    Spark lists without reading the files."""
+    parts = []
+    for path in paths:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        row = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
+            F.count("h"), F.coalesce(F.bit_xor("h"), F.lit(0))
+        ).first()
+        parts.append(f"{row[0]}:{row[1]}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]

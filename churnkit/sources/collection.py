@@ -47,16 +47,28 @@ COLLECTION_SCHEMA = StructType(
 )
 
 
+SELF_DESCRIBING = ("parquet", "orc")
+
+
 def read_collection(spark: SparkSession, path: str | None, schema: StructType | None = None,
                     fmt: str = "parquet", options: dict | None = None) -> DataFrame:
-    """Read the customer collection with its declared schema, so a changed
-    export fails here instead of silently shifting columns.
+    """Read the customer collection with its declared schema.
+
+    Formats that store their columns' names (``SELF_DESCRIBING``) are checked
+    first: a declared column that the export lacks fails the read, which would
+    otherwise fill it with nulls. In JSON documents any field may be absent.
 
     ``fmt`` and ``options`` name any Spark source: Parquet or JSON exports,
     or a document-store connector configured by the caller (whose options
     carry the connection; ``path`` may then be None).
     """
-    reader = spark.read.format(fmt).schema(schema or COLLECTION_SCHEMA).options(**(options or {}))
+    declared = schema or COLLECTION_SCHEMA
+    if fmt in SELF_DESCRIBING:
+        found = spark.read.format(fmt).options(**(options or {})).load(path)
+        missing = [c for c in declared.names if c not in found.columns]
+        if missing:
+            raise ValueError(f"declared columns missing from the collection: {missing}")
+    reader = spark.read.format(fmt).schema(declared).options(**(options or {}))
     return reader.load(path) if path is not None else reader.load()
 
 

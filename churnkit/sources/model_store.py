@@ -69,9 +69,13 @@ class ModelStore:
     def versions(self) -> DataFrame:
         return list_versions(self.registry())
 
-    def latest(self, model_name: str, pinned: int | None = None):
-        """(version, object_key) of the chosen version, or None."""
-        row = choose_version(self.versions(), model_name, pinned).first()
+    def latest(self, model_name: str, pinned: int | None = None, other_than_run: str | None = None):
+        """(version, object_key) of the chosen version, or None. Versions that
+        ``other_than_run`` has published do not count."""
+        known = self.registry()
+        if other_than_run is not None:
+            known = known.where(F.col("run_id") != other_than_run)
+        row = choose_version(list_versions(known), model_name, pinned).first()
         return None if row is None else (row["version"], row["object_key"])
 
     def load(self, object_key: str) -> PipelineModel:

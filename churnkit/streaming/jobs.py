@@ -28,14 +28,9 @@ INBOX_FILES_SCHEMA = "file_name string, size_bytes bigint, landed_at timestamp"
 
 
 def _stream(spark: SparkSession, ws: Workspace, table: str, schema) -> DataFrame:
-    """The files of one table in the input folder, as a stream (new files
-    matching the table's name are picked up as they arrive)."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(ws.data_dir)
-    )
+    """The files of one table as a stream. The table may be single files named
+    after it or folders of part files; new ones are picked up as they arrive."""
+    return spark.readStream.schema(schema).parquet(f"{ws.data_dir}/{table}*.parquet")
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -97,6 +92,7 @@ def stream_inbox_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = ws.table("inbox_lines")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # used twice; the state is read once
         names = batch.select("file_name")
         manifest = inbox.input_manifest(batch, lines.join(names, "file_name", "left_semi"), DEFAULT_SPEC)
         manifest = manifest.select(
@@ -107,6 +103,7 @@ def stream_inbox_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark_b.read.parquet(out).where((F.col("batch_id") == batch_id) & ~F.col("valid")).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(failed)
+        batch.unpersist()
 
     q = (
         _landed_objects(spark, ws)
@@ -129,8 +126,10 @@ def stream_score_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = f"batch-{batch_id}"
+        batch = batch.persist()
         pending = scorer.score_pending(attempt, files=batch)
         scorer.commit(pending, attempt)
+        batch.unpersist()
 
     q = (
         _landed_objects(spark, ws)

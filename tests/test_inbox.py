@@ -56,7 +56,7 @@ def test_input_manifest(spark, sf01, brute):
 def _float(v):
     if v is None:
         return None
-    if DECIMAL.match(v) or v in ("NaN", "Infinity", "+Infinity", "-Infinity"):
+    if DECIMAL.match(v) or v in ("NaN", "Infinity"):
         x = float(v)
         return x
     return None
