@@ -137,7 +137,8 @@ def learn(labelled: DataFrame, profile: Profile = Profile()) -> dict[str, np.nda
                 vector = encoder.bundle(text)
                 if vector is not None:
                     sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
-        yield pd.DataFrame({"lang": list(sums), "total": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "total": [v.tolist() for v in sums.values()]})
 
     totals = (
         known.mapInPandas(add_up, "lang string, total array<double>")

@@ -80,17 +80,17 @@ def _forest(values: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
 def _link_runs(max_bits: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_runs(batches, ["variant"]):
-            values = table.column("fingerprint").to_numpy()
+            values = table.column("fingerprint").to_numpy().view(np.uint64)  # signed numbers would lose the sign bit's count
             cuts = run_starts(table.column("variant").to_numpy())
             sizes = np.diff(cuts)
             two = cuts[:-1][sizes == 2]
             near = np.bitwise_count(values[two] ^ values[two + 1]) <= max_bits
             a, b = [values[two][near]], [values[two + 1][near]]
             for k in np.flatnonzero(sizes > 2):
-                pairs = np.array(list(_forest(np.unique(values[cuts[k] : cuts[k + 1]]), max_bits)), dtype=np.int64).reshape(-1, 2)
+                pairs = np.array(list(_forest(np.unique(values[cuts[k] : cuts[k + 1]]), max_bits)), dtype=np.uint64).reshape(-1, 2)
                 a.append(pairs[:, 0])
                 b.append(pairs[:, 1])
-            pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1)
+            pairs = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
     return link

@@ -163,9 +163,9 @@ def near_vectors(vectors: DataFrame, settings: Passes = Passes()) -> DataFrame:
         .groupBy(F.col("vec_id").alias("node")).agg(F.sum("links").alias("links"))
     )
     found = members.join(links, "node")
-    return vectors.join(found, vectors["vec_id"] == found["node"], "left").select(
-        vectors["vec_id"],
-        F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component", vectors["vec_id"]).alias("component_id"),
-        (F.coalesce("component", vectors["vec_id"]) == vectors["vec_id"]).alias("kept"),
+    return (
+        vectors.select("vec_id")
+        .join(found, F.col("vec_id") == F.col("node"), "left")
+        .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        .withColumn("kept", F.col("component_id") == F.col("vec_id"))
     )
