@@ -116,7 +116,7 @@ class ChurnSpec:
     weighted-recall promotion margin. Trees are 3 levels deep rather than
     20: with customers kept on one side of the split, depth-20 trees memorise
     the oversampled churner copies and rank held-out customers barely better
-    than chance, while shallow trees generalise (see the README).
+    than chance, while shallow trees generalise.
     """
 
     key: str = KEY

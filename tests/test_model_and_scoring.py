@@ -72,7 +72,7 @@ def test_gate_and_publish(spark, sf01):
     again = modeling.train_and_promote(spark, sf01).first()
     assert again["version"] == row["version"]
     store = ModelStore(spark, Workspace(spark, sf01).store_dir)
-    assert store.registry().where(F.col("run_id") == "main").count() == 1
+    assert store.registry().where(F.col("run_id") == run.model_run).count() == 1
     published = modeling.publish_model_version(spark, sf01).first()
     assert published["version"] == row["version"]
     assert published["object_key"] == f"models/{MODEL_NAME}/{row['version']}/model.zip"
