@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +38,15 @@ def _reach(ends: DataFrame, targets: list[int], largest: int) -> list[int]:
     """For each target the last group end that is not above it, 0 if none.
     Group ends are at most ``largest`` apart, so only those near a target are
     looked at."""
-    table = pa.table({"probe": range(len(targets)), "target": targets})
-    probes = ends.sparkSession.createDataFrame(table)
-    near = ends.where(F.col("end").between(min(targets) - largest, max(targets))).select("end")
-    on = F.col("end").between(F.col("target") - largest, F.col("target"))
-    found = near.join(F.broadcast(probes), on).groupBy("probe").agg(F.max("end").alias("end")).collect()
+    ordered = sorted(set(targets))
+    next_target = F.size(F.filter(F.lit(ordered), lambda t: t < F.col("end")))
+    near = ends.where(F.col("end").between(ordered[0] - largest, ordered[-1]))
+    found = near.groupBy(next_target.alias("probe")).agg(F.max("end").alias("end")).collect()
     by_probe = {r["probe"]: r["end"] for r in found}
-    return [by_probe.get(i, 0) for i in range(len(targets))]
+    reached, last = {}, 0
+    for probe, target in enumerate(ordered):
+        reached[target] = last = max(last, by_probe.get(probe, 0))
+    return [reached[t] for t in targets]
 
 
 def smallest_capacity(ends: DataFrame, shards: int) -> list[int]:
