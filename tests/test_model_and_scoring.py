@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import evaluate as ev
 from churnkit.operators import merge
 from churnkit.plans import customers, modeling, scoring
+from churnkit.plans.preparation import main_run
 from churnkit.plans.workspace import MODEL_NAME, Workspace
 from churnkit.sources.model_store import ModelStore
 from churnkit.spec import DEFAULT_SPEC
@@ -72,7 +73,7 @@ def test_gate_and_publish(spark, sf01):
     again = modeling.train_and_promote(spark, sf01).first()
     assert again["version"] == row["version"]
     store = ModelStore(spark, Workspace(spark, sf01).store_dir)
-    assert store.registry().where(F.col("run_id") == run.model_run).count() == 1
+    assert store.registry().where(F.col("run_id") == main_run(spark, sf01).model_run).count() == 1
     published = modeling.publish_model_version(spark, sf01).first()
     assert published["version"] == row["version"]
     assert published["object_key"] == f"models/{MODEL_NAME}/{row['version']}/model.zip"
