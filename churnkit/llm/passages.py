@@ -16,6 +16,7 @@ from churnkit.llm.shared import key_runs, run_starts, stored
 from churnkit.session import broadcast_if_small
 
 BLOCK = 64
+NEAR = 4  # words on either side of a seed that travel with it
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 CHAINS = "doc_id long, chain int, start int, stop int, source_id long, source_start int, source_stop int, anchors binary"
 
@@ -71,23 +72,40 @@ def seeds(words: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray
     return chosen, hashes[chosen]
 
 
+def _neighbours(words: np.ndarray, places: np.ndarray, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """16-bit hashes of the ``NEAR`` words before and after each seed, nearest
+    first, packed into one number each. Places outside the text have 0."""
+    short = np.pad(np.maximum(words.astype(np.uint16), 1), NEAR)
+    steps = np.arange(NEAR)
+    before = short[(places + NEAR - 1)[:, None] - steps]
+    after = short[(places + NEAR + seed_words)[:, None] + steps]
+    return before.view(np.int64).ravel(), after.view(np.int64).ravel()
+
+
 def _seed_rows(settings: Settings):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, places, hashes, sizes = batch.column(0).to_numpy(), [], [], []
+            ids, places, hashes, sizes, before, after = batch.column(0).to_numpy(), [], [], [], [], []
             for text in batch.column(1):
-                place, seed = seeds(_word_hashes(words_of(text.as_py())), settings)
+                words = _word_hashes(words_of(text.as_py()))
+                place, seed = seeds(words, settings)
                 places.append(place)
                 hashes.append(seed)
                 sizes.append(len(place))
+                if len(place):
+                    behind, ahead = _neighbours(words, place, settings.seed_words)
+                    before.append(behind)
+                    after.append(ahead)
             if sum(sizes):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.concatenate(hashes).view(np.int64)),
                         pa.array(np.repeat(ids, sizes)),
                         pa.array(np.concatenate(places).astype(np.int32)),
+                        pa.array(np.concatenate(before)),
+                        pa.array(np.concatenate(after)),
                     ],
-                    names=["seed", "doc_id", "place"],
+                    names=["seed", "doc_id", "place", "before", "after"],
                 )
 
     return rows
@@ -141,28 +159,47 @@ def _insert(tree, matches, order, score, places, others, cost) -> None:
             at += at & -at
 
 
+def _equal_neighbours(differences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the nearest words agree, and whether an alignment surely
+    ends there, as it does at a differing word that another one follows
+    closely."""
+    differ = differences.view(np.uint16).reshape(-1, NEAR) != 0
+    return differ.argmax(axis=1), differ.sum(axis=1) > 1
+
+
 def _chain_rows(settings: Settings):
+    """Chains of the matches of each two documents. A lone match whose
+    neighbouring words already end its alignment is given with its final
+    bounds and without anchors."""
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+    names = ["doc_id", "chain", "start", "stop", "source_id", "source_start", "source_stop", "anchors"]
+    width = settings.seed_words
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_runs(batches, ["doc_id"]):
             doc, source, place, other = (table.column(c).to_numpy() for c in ("doc_id", "source_id", "place", "source_place"))
-            out, number, at = [], 0, -1
+            behind, ends_behind = _equal_neighbours(table.column("before").to_numpy())
+            ahead, ends_ahead = _equal_neighbours(table.column("after").to_numpy())
             cuts = run_starts(doc, source)
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                number = number + 1 if a and doc[a] == at else 0
-                at = doc[a]
-                x, y = place[a:b], other[a:b]
-                straight = b - a == 1 or (np.ptp(x - y) == 0 and np.diff(x).max() * 2 * settings.gap_cost < settings.seed_words)
-                for chain in [range(b - a)] if straight else chains(x, y, settings):
+            firsts, sizes = cuts[:-1], np.diff(cuts)
+            final = (sizes == 1) & ends_behind[firsts] & ends_ahead[firsts]
+            i = firsts[final]
+            columns = (doc[i], np.zeros(len(i)), place[i] - behind[i], place[i] + width + ahead[i],
+                       source[i], other[i] - behind[i], other[i] + width + ahead[i])
+            arrays = [pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(i), pa.binary())], names=names)
+
+            out = []
+            for a, n in zip(firsts[~final].tolist(), sizes[~final].tolist()):
+                x, y = place[a : a + n], other[a : a + n]
+                straight = n == 1 or (np.ptp(x - y) == 0 and np.diff(x).max() * 2 * settings.gap_cost < width)
+                for number, chain in enumerate([range(n)] if straight else chains(x, y, settings), a):
                     chain = list(chain)
                     anchors = np.stack([x[chain], y[chain]]).astype(np.int32)
-                    out.append((int(at), number, int(x[chain[0]]), int(x[chain[-1]]) + settings.seed_words, int(source[a]),
-                                int(y[chain[0]]), int(y[chain[-1]]) + settings.seed_words, anchors.tobytes()))
-                    number += 1
-            columns = list(zip(*out))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary()))],
-                names=["doc_id", "chain", "start", "stop", "source_id", "source_start", "source_stop", "anchors"],
-            )
+                    out.append((int(doc[a]), number, int(x[chain[0]]), int(x[chain[-1]]) + width, int(source[a]),
+                                int(y[chain[0]]), int(y[chain[-1]]) + width, anchors.tobytes()))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
     return rows
 
@@ -233,21 +270,23 @@ def _aligned_rows(settings: Settings):
         for table in key_runs(batches, ["doc_id", "chain"]):
             cuts = run_starts(table.column("doc_id").to_numpy(), table.column("chain").to_numpy())
             found = []
+            doc, source, side, block, words, marks = (
+                table.column(c).to_pylist() for c in ("doc_id", "source_id", "side", "block", "words", "anchors")
+            )
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                part = table.slice(a, b - a).to_pylist()
                 sides = ({}, {})
-                for r in part:
-                    sides[r["side"]][r["block"]] = r["words"]
-                head = next((r for r in part if r["anchors"]), None)
+                for i in range(a, b):
+                    sides[side[i]][block[i]] = words[i]
+                head = next((i for i in range(a, b) if marks[i]), None)
                 if head is None or not all(sides):
                     continue
                 low = [min(s) for s in sides]
                 one, other = (np.frombuffer(b"".join(s[k] for k in sorted(s)), dtype=np.uint16) for s in sides)
-                anchors = np.frombuffer(head["anchors"], dtype=np.int32).reshape(2, -1) - np.array(low)[:, None] * BLOCK
+                anchors = np.frombuffer(marks[head], dtype=np.int32).reshape(2, -1) - np.array(low)[:, None] * BLOCK
                 start, stop, other_start, other_stop, same = align(one, other, anchors, settings.seed_words)
                 similarity = same / max(stop - start, other_stop - other_start)
                 if similarity >= settings.min_similarity:
-                    found.append((head["doc_id"], start + low[0] * BLOCK, stop + low[0] * BLOCK, head["source_id"],
+                    found.append((doc[head], start + low[0] * BLOCK, stop + low[0] * BLOCK, source[head],
                                   other_start + low[1] * BLOCK, other_stop + low[1] * BLOCK, similarity))
             if found:
                 kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
@@ -276,23 +315,30 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     document. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    seeded = stored(texts.mapInArrow(_seed_rows(settings), "seed long, doc_id long, place int"))
+    seeded = stored(texts.mapInArrow(_seed_rows(settings), "seed long, doc_id long, place int, before long, after long"))
     # Stored, so that the join can split the rows of a seed that is very common.
     first = stored(
         seeded.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last_id"))
+        .agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("first"), F.max("doc_id").alias("last_id"))
         .where("first.doc_id < last_id")
-        .select("seed", F.col("first.doc_id").alias("source_id"), F.col("first.place").alias("source_place"))
+        .select("seed", *[F.col(f"first.{c}").alias(f"source_{n}") for c, n in (("doc_id", "id"), ("place", "place"), ("before", "before"), ("after", "after"))])
+    )
+    matches = seeded.join(first, "seed").where("doc_id > source_id").select(
+        "doc_id", "source_id", "place", "source_place",
+        *[F.col(side).bitwiseXOR(F.col(f"source_{side}")).alias(side) for side in ("before", "after")],
     )
-    matches = seeded.join(first, "seed").where("doc_id > source_id").select("doc_id", "source_id", "place", "source_place")
     chained = stored(
         matches.repartition("doc_id")
         .sortWithinPartitions("doc_id", "source_id", "place", "source_place")
         .mapInArrow(_chain_rows(settings), CHAINS)
     )
     blocks = texts.mapInArrow(_block_rows, "text_id long, block int, words binary")
-    aligned = stored(
-        _requests(chained, settings)
+    final = chained.where("anchors is null").select(
+        "doc_id", F.col("start").alias("start_word"), F.col("stop").alias("end_word"), "source_id",
+        "source_start", F.col("source_stop").alias("source_end"), F.lit(1.0).alias("similarity"),
+    )
+    aligned = final.unionByName(stored(
+        _requests(chained.where("anchors is not null"), settings)
         .join(blocks, ["text_id", "block"])
         .repartition("doc_id", "chain")
         .sortWithinPartitions("doc_id", "chain")
@@ -300,7 +346,7 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
             _aligned_rows(settings),
             "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, similarity double",
         )
-    )
+    ))
     length = F.col("end_word") - F.col("start_word")
     stretch = F.struct("source_id", "source_start", "source_end", length.alias("aligned_words"), "similarity")
     return (
@@ -308,7 +354,7 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
         .where("start_word >= passage_start and end_word <= passage_end")
         .groupBy("doc_id", "passage_start", "passage_end")
         .agg(
-            F.max_by(stretch, F.struct(length, -F.col("source_id"), -F.col("source_start"))).alias("longest"),
+            F.max_by(stretch, F.struct(length, "similarity", -F.col("source_id"), -F.col("source_start"))).alias("longest"),
             F.sort_array(F.collect_set("source_id")).alias("source_ids"),
         )
         .select("doc_id", "passage_start", "passage_end", "longest.*", "source_ids")

@@ -238,3 +238,21 @@ def test_audit_finds_damage_to_archives(spark):
     found = fixity.audit(index, spark.createDataFrame(copy, index.schema), tree).collect()
     expected = {(rows[7]["file"], rows[7]["offset"], "altered"), (gone["file"], gone["offset"], "missing"), (99, 0, "extra")}
     assert {(r["file"], r["offset"], r["fault"]) for r in found} == expected
+
+
+def test_neighbouring_words_end_a_lone_match_where_its_alignment_does():
+    rng = np.random.default_rng(5)
+    ended = 0
+    for _ in range(400):
+        one, other = (rng.integers(1, 4, rng.integers(5, 16)).astype(np.uint64) for _ in range(2))
+        i, j = int(rng.integers(0, len(one) - 4)), int(rng.integers(0, len(other) - 4))
+        other[j : j + 5] = one[i : i + 5]
+        sides = [passages._neighbours(words, np.array([at]), 5) for words, at in ((one, i), (other, j))]
+        (behind, behind_ends), (ahead, ahead_ends) = (passages._equal_neighbours(a ^ b) for a, b in zip(*sides))
+        if behind_ends[0] and ahead_ends[0]:
+            ended += 1
+            start, stop, other_start, other_stop, same = passages.align(one, other, np.array([[i], [j]]), 5)
+            assert (start, stop) == (i - behind[0], i + 5 + ahead[0])
+            assert (other_start, other_stop) == (j - behind[0], j + 5 + ahead[0])
+            assert same == stop - start
+    assert ended > 50
