@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from churnkit.session import broadcast_if_small
 
 BLOCK = 64
 NEAR = 4  # words on either side of a seed that travel with it
+REACH = 32  # words on either side of lone matches that are compared at first
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 CHAINS = "doc_id long, chain int, start int, stop int, source_id long, source_start int, source_stop int, anchors binary"
 
@@ -265,33 +267,80 @@ def _extend(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
     return at, good
 
 
+def _ends(
+    words: np.ndarray, one: np.ndarray, other: np.ndarray, room: np.ndarray, step: int, reach: int = REACH
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_extend` from many places at once: from ``one`` and ``other`` in
+    ``words`` over ``room`` words at most, onward or back by ``step``. Looks
+    ``reach`` words ahead, and further where the alignment does not end there."""
+    ahead = np.arange(reach + 4)
+    here, there = (words[np.clip(at[:, None] + step * ahead, 0, len(words) - 1)] for at in (one, other))
+    equal = (here == there) & (ahead < room[:, None])
+    carried = equal[:, 1:-3] & equal[:, 2:-2] & equal[:, 3:-1] & equal[:, 4:]
+    equal = equal[:, :reach]
+    ends = ~equal & ~carried
+    at = ends.argmax(axis=1)
+    good = (equal & (ahead[:reach] < at[:, None])).sum(axis=1)
+    longer = np.flatnonzero(~ends.any(axis=1))
+    if len(longer):
+        at[longer], good[longer] = _ends(words, one[longer], other[longer], room[longer], step, 4 * reach)
+    return at, good
+
+
+def _joined(parts: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers in all binary values of a column, one after the other."""
+    return np.frombuffer(b"".join(parts.to_pylist()), dtype=kind)
+
+
 def _aligned_rows(settings: Settings):
+    """Alignments of chains from rows in order of ``doc_id, chain, side,
+    block``. Those of lone matches are worked out together."""
+    kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
+    names = ["doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "similarity"]
+    width = settings.seed_words
+
+    def batch_of(columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=names)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_runs(batches, ["doc_id", "chain"]):
-            cuts = run_starts(table.column("doc_id").to_numpy(), table.column("chain").to_numpy())
-            found = []
-            doc, source, side, block, words, marks = (
-                table.column(c).to_pylist() for c in ("doc_id", "source_id", "side", "block", "words", "anchors")
-            )
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                sides = ({}, {})
-                for i in range(a, b):
-                    sides[side[i]][block[i]] = words[i]
-                head = next((i for i in range(a, b) if marks[i]), None)
-                if head is None or not all(sides):
-                    continue
-                low = [min(s) for s in sides]
-                one, other = (np.frombuffer(b"".join(s[k] for k in sorted(s)), dtype=np.uint16) for s in sides)
-                anchors = np.frombuffer(marks[head], dtype=np.int32).reshape(2, -1) - np.array(low)[:, None] * BLOCK
-                start, stop, other_start, other_stop, same = align(one, other, anchors, settings.seed_words)
+            keys = ("doc_id", "chain", "side", "block")
+            once = run_starts(*(table.column(c).to_numpy() for c in keys))[:-1]
+            if len(once) < table.num_rows:  # rows that repeat a doc_id
+                table = table.take(once)
+            doc, chain, side, block = (table.column(c).to_numpy() for c in keys)
+            source = table.column("source_id").to_numpy()
+            words = _joined(table.column("words"), np.uint16)
+            at = np.append(0, np.cumsum(pc.binary_length(table.column("words")).to_numpy() // 2))
+            cuts = run_starts(doc, chain)
+            middle = cuts[:-1] + np.add.reduceat(side == 0, cuts[:-1])
+            marks = table.column("anchors").take(cuts[:-1])
+            size = pc.fill_null(pc.binary_length(marks), 0).to_numpy()
+            full = (middle > cuts[:-1]) & (middle < cuts[1:]) & (size > 0)
+
+            lone = np.flatnonzero(full & (size == 8))
+            if len(lone):
+                a, m, b = cuts[lone], middle[lone], cuts[lone + 1]
+                x, y = _joined(marks.take(lone), np.int32).reshape(-1, 2).astype(np.int64).T
+                one, other = x - block[a] * BLOCK + at[a], y - block[m] * BLOCK + at[m]
+                ahead, good = _ends(words, one + width, other + width, np.minimum(at[m] - one, at[b] - other) - width, 1)
+                behind, good_behind = _ends(words, one - 1, other - 1, np.minimum(one - at[a], other - at[m]), -1)
+                similarity = (width + good + good_behind) / (width + ahead + behind)
+                found = similarity >= settings.min_similarity
+                columns = (doc[a], x - behind, x + width + ahead, source[a], y - behind, y + width + ahead, similarity)
+                yield batch_of([c[found] for c in columns])
+
+            out = []
+            long = np.flatnonzero(full & (size > 8))
+            for a, m, b, mark in zip(cuts[long].tolist(), middle[long].tolist(), cuts[long + 1].tolist(), marks.take(long).to_pylist()):
+                low = np.array([block[a], block[m]], dtype=np.int64) * BLOCK
+                anchors = np.frombuffer(mark, dtype=np.int32).reshape(2, -1) - low[:, None]
+                start, stop, other_start, other_stop, same = align(words[at[a] : at[m]], words[at[m] : at[b]], anchors, width)
                 similarity = same / max(stop - start, other_stop - other_start)
                 if similarity >= settings.min_similarity:
-                    found.append((doc[head], start + low[0] * BLOCK, stop + low[0] * BLOCK, source[head],
-                                  other_start + low[1] * BLOCK, other_stop + low[1] * BLOCK, similarity))
-            if found:
-                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
-                names = ["doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "similarity"]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), kinds)], names=names)
+                    out.append((doc[a], start + low[0], stop + low[0], source[a], other_start + low[1], other_stop + low[1], similarity))
+            if out:
+                yield batch_of(zip(*out))
 
     return rows
 
@@ -341,7 +390,7 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
         _requests(chained.where("anchors is not null"), settings)
         .join(blocks, ["text_id", "block"])
         .repartition("doc_id", "chain")
-        .sortWithinPartitions("doc_id", "chain")
+        .sortWithinPartitions("doc_id", "chain", "side", "block", "words")
         .mapInArrow(
             _aligned_rows(settings),
             "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, similarity double",
