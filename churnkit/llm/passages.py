@@ -252,6 +252,54 @@ def align(one: np.ndarray, other: np.ndarray, anchors: np.ndarray, seed_words: i
     return start - behind, stop + ahead, other_start - behind, other_stop + ahead, same + good + good_behind
 
 
+def _longest_run(one: np.ndarray, other: np.ndarray, anchors: np.ndarray, settings: Settings) -> tuple[int, int]:
+    """First and last seed of the longest part of a chain in which enough words
+    agree. A single seed always does."""
+    width, keep = settings.seed_words, settings.min_similarity
+    x, y = anchors
+    gains = np.zeros(len(x))
+    for n in range(1, len(x)):
+        steps = int(x[n] - x[n - 1]), int(y[n] - y[n - 1])
+        if min(steps) <= width:
+            same = min(steps)
+        else:
+            gap, other_gap = one[x[n - 1] + width : x[n]], other[y[n - 1] + width : y[n]]
+            same = width + (int((gap == other_gap).sum()) if len(gap) == len(other_gap) else 0)
+        gains[n] = same - keep * max(steps)
+    gains = gains.cumsum()
+    best_after = np.maximum.accumulate(gains[::-1])  # ascending, from the last seed
+    needed = gains - width * (1 - keep) - 1e-9
+    last = len(x) - 1 - np.searchsorted(best_after, needed)
+    first = int((x[last] - x).argmax())
+    return first, int(last[first])
+
+
+def alignments(one: np.ndarray, other: np.ndarray, anchors: np.ndarray, settings: Settings) -> Iterator[tuple[int, int, int, int, float]]:
+    """Alignments along a chain in which enough words agree: ``start, stop`` in
+    either text and the similarity.
+
+    A chain may join passages that have other words between them. If it does
+    not agree as a whole, its longest part that does is taken, and what lies
+    before and behind is judged by itself.
+    """
+    waiting = [anchors]
+    while waiting:
+        chain = waiting.pop()
+        start, stop, other_start, other_stop, same = align(one, other, chain, settings.seed_words)
+        similarity = same / max(stop - start, other_stop - other_start)
+        if similarity >= settings.min_similarity:
+            yield start, stop, other_start, other_stop, similarity
+            continue
+        first, last = _longest_run(one, other, chain, settings)
+        if last - first + 1 < chain.shape[1]:
+            parts = chain[:, :first], chain[:, first : last + 1], chain[:, last + 1 :]
+            waiting += [part for part in parts if part.shape[1]]
+        else:  # it agrees without the words that its ends were carried on over
+            (a, b), (c, d) = chain[:, 0], chain[:, -1] + settings.seed_words
+            *_, same = align(one[a:c], other[b:d], chain - chain[:, :1], settings.seed_words)
+            yield int(a), int(c), int(b), int(d), same / max(c - a, d - b)
+
+
 def _extend(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
     length = min(len(one), len(other))
     equal = one[:length] == other[:length]
@@ -335,9 +383,7 @@ def _aligned_rows(settings: Settings):
             for a, m, b, mark in zip(cuts[long].tolist(), middle[long].tolist(), cuts[long + 1].tolist(), marks.take(long).to_pylist()):
                 low = np.array([block[a], block[m]], dtype=np.int64) * BLOCK
                 anchors = np.frombuffer(mark, dtype=np.int32).reshape(2, -1) - low[:, None]
-                start, stop, other_start, other_stop, same = align(words[at[a] : at[m]], words[at[m] : at[b]], anchors, width)
-                similarity = same / max(stop - start, other_stop - other_start)
-                if similarity >= settings.min_similarity:
+                for start, stop, other_start, other_stop, similarity in alignments(words[at[a] : at[m]], words[at[m] : at[b]], anchors, settings):
                     out.append((doc[a], start + low[0], stop + low[0], source[a], other_start + low[1], other_stop + low[1], similarity))
             if out:
                 yield batch_of(zip(*out))

@@ -129,6 +129,18 @@ def test_shared_passages_are_found_and_cut(docs):
     assert all(kept[i]["text"] == t for i, t, *_ in documents() if i not in (12, 13, 15))
 
 
+def test_passages_around_other_words_are_found_one_by_one(spark):
+    head, foot = words(201, 60), words(202, 60)
+    rows = []
+    for n, between in enumerate((40, 100, 200)):
+        # Each pair of documents has its own words, so that it shares nothing with the others.
+        ends = [[f"{w}{n}" for w in part] for part in (head, foot)]
+        rows += [(2 * n + i, " ".join([*ends[0], *words(210 + 2 * n + i, between), *ends[1]])) for i in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = {(2 * n + 1, at, at + 60, 2 * n) for n, between in enumerate((40, 100, 200)) for at in (0, 60 + between)}
+    assert {(r["doc_id"], r["passage_start"], r["passage_end"], r["source_id"]) for r in found} == expected
+
+
 def test_chain_keeps_order_on_both_sides():
     x = np.array([0, 10, 20, 30, 31])
     y = np.array([100, 110, 5, 130, 131])
