@@ -84,13 +84,24 @@ def _neighbours(words: np.ndarray, places: np.ndarray, seed_words: int) -> tuple
     return before.view(np.int64).ravel(), after.view(np.int64).ravel()
 
 
+def _with_pairs(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds, and each two that follow each other as one more seed at the place
+    of the first."""
+    mixed = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * MIXER + hashes[1:]
+    pairs = (mixed ^ (mixed >> np.uint64(32))) * MIXER
+    return np.append(places, places[:-1]), np.append(hashes, pairs)
+
+
 def _seed_rows(settings: Settings):
+    """Seeds of each text, alone and in pairs. Many texts may have a seed by
+    chance; the pair leads to one that has more of the same passage."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, places, hashes, sizes, before, after = batch.column(0).to_numpy(), [], [], [], [], []
             for text in batch.column(1):
                 words = _word_hashes(words_of(text.as_py()))
-                place, seed = seeds(words, settings)
+                place, seed = _with_pairs(*seeds(words, settings))
                 places.append(place)
                 hashes.append(seed)
                 sizes.append(len(place))
@@ -179,7 +190,11 @@ def _chain_rows(settings: Settings):
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_runs(batches, ["doc_id"]):
-            doc, source, place, other = (table.column(c).to_numpy() for c in ("doc_id", "source_id", "place", "source_place"))
+            keys = ("doc_id", "source_id", "place", "source_place")
+            once = run_starts(*(table.column(c).to_numpy() for c in keys))[:-1]
+            if len(once) < table.num_rows:  # matches of a seed and of its pair
+                table = table.take(once)
+            doc, source, place, other = (table.column(c).to_numpy() for c in keys)
             behind, ends_behind = _equal_neighbours(table.column("before").to_numpy())
             ahead, ends_ahead = _equal_neighbours(table.column("after").to_numpy())
             cuts = run_starts(doc, source)
@@ -402,8 +417,10 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     Stretches that touch or overlap form one passage, whichever documents they
     come from; passages below ``settings.min_words`` are left out.
 
-    Each chosen seed is joined to the first document that has it, so a passage
-    that many documents share gives each of them one link, not all pairs.
+    Each chosen seed, and each pair of neighbouring ones, is joined to the first
+    document that has it, so a passage that many documents share gives each of
+    them few links, not all pairs. A passage is missed if every pair of its
+    seeds also stands in some other, earlier document.
     Words are told apart by ASCII white space and compared without regard to
     A-Z case. Null or short texts have no passages, and rows without
     ``doc_id`` are not compared; rows that repeat a ``doc_id`` count as one

@@ -141,6 +141,14 @@ def test_passages_around_other_words_are_found_one_by_one(spark):
     assert {(r["doc_id"], r["passage_start"], r["passage_end"], r["source_id"]) for r in found} == expected
 
 
+def test_documents_that_share_a_passage_meet_though_others_have_its_parts(spark):
+    shared = words(230, 60)
+    rows = [(i, " ".join(shared[i : i + 5])) for i in range(56)]
+    rows += [(i, " ".join([*words(i, 30), *shared, *words(i + 1, 30)])) for i in (200, 300)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r)[:5] for r in found] == [(300, 30, 90, 200, 30)]
+
+
 def test_chain_keeps_order_on_both_sides():
     x = np.array([0, 10, 20, 30, 31])
     y = np.array([100, 110, 5, 130, 131])
