@@ -183,7 +183,7 @@ def _equal_neighbours(differences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _chain_rows(settings: Settings):
     """Chains of the matches of each two documents. A lone match whose
     neighbouring words already end its alignment is given with its final
-    bounds and without anchors."""
+    bounds and without anchors, if these hold ``min_words``."""
     kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
     names = ["doc_id", "chain", "start", "stop", "source_id", "source_start", "source_stop", "anchors"]
     width = settings.seed_words
@@ -201,6 +201,7 @@ def _chain_rows(settings: Settings):
             firsts, sizes = cuts[:-1], np.diff(cuts)
             final = (sizes == 1) & ends_behind[firsts] & ends_ahead[firsts]
             i = firsts[final]
+            i = i[behind[i] + width + ahead[i] >= settings.min_words]
             columns = (doc[i], np.zeros(len(i)), place[i] - behind[i], place[i] + width + ahead[i],
                        source[i], other[i] - behind[i], other[i] + width + ahead[i])
             arrays = [pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, kinds)]
@@ -356,8 +357,9 @@ def _joined(parts: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
 
 
 def _aligned_rows(settings: Settings):
-    """Alignments of chains from rows in order of ``doc_id, chain, side,
-    block``. Those of lone matches are worked out together."""
+    """Alignments of ``min_words`` or more along chains, from rows in order of
+    ``doc_id, chain, side, block``. Those of lone matches are worked out
+    together."""
     kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
     names = ["doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "similarity"]
     width = settings.seed_words
@@ -389,7 +391,7 @@ def _aligned_rows(settings: Settings):
                 ahead, good = _ends(words, one + width, other + width, np.minimum(at[m] - one, at[b] - other) - width, 1)
                 behind, good_behind = _ends(words, one - 1, other - 1, np.minimum(one - at[a], other - at[m]), -1)
                 similarity = (width + good + good_behind) / (width + ahead + behind)
-                found = similarity >= settings.min_similarity
+                found = (similarity >= settings.min_similarity) & (width + ahead + behind >= settings.min_words)
                 columns = (doc[a], x - behind, x + width + ahead, source[a], y - behind, y + width + ahead, similarity)
                 yield batch_of([c[found] for c in columns])
 
@@ -399,6 +401,8 @@ def _aligned_rows(settings: Settings):
                 low = np.array([block[a], block[m]], dtype=np.int64) * BLOCK
                 anchors = np.frombuffer(mark, dtype=np.int32).reshape(2, -1) - low[:, None]
                 for start, stop, other_start, other_stop, similarity in alignments(words[at[a] : at[m]], words[at[m] : at[b]], anchors, settings):
+                    if stop - start < settings.min_words:
+                        continue
                     out.append((doc[a], start + low[0], stop + low[0], source[a], other_start + low[1], other_stop + low[1], similarity))
             if out:
                 yield batch_of(zip(*out))
@@ -414,8 +418,9 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     one other document holds: ``source_id`` with words ``source_start`` up to
     ``source_end`` there, its length ``aligned_words`` and its ``similarity``.
     ``source_ids`` lists all documents whose stretches make up the passage.
-    Stretches that touch or overlap form one passage, whichever documents they
-    come from; passages below ``settings.min_words`` are left out.
+    Each stretch has ``settings.min_words`` words or more, so that common lines
+    in a row, each from another document, are no passage. Stretches that touch
+    or overlap form one passage, whichever documents they come from.
 
     Each chosen seed, and each pair of neighbouring ones, is joined to the first
     document that has it, so a passage that many documents share gives each of
@@ -462,7 +467,7 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     length = F.col("end_word") - F.col("start_word")
     stretch = F.struct("source_id", "source_start", "source_end", length.alias("aligned_words"), "similarity")
     return (
-        aligned.join(_merged(aligned, settings), "doc_id")
+        aligned.join(_merged(aligned), "doc_id")
         .where("start_word >= passage_start and end_word <= passage_end")
         .groupBy("doc_id", "passage_start", "passage_end")
         .agg(
@@ -488,9 +493,8 @@ def _requests(chained: DataFrame, settings: Settings) -> DataFrame:
     return side(0, "doc_id", "start", "stop").unionByName(side(1, "source_id", "source_start", "source_stop"))
 
 
-def _merged(aligned: DataFrame, settings: Settings) -> DataFrame:
-    """Unions of the stretches of each document that touch or overlap, if they
-    have ``min_words`` words."""
+def _merged(aligned: DataFrame) -> DataFrame:
+    """Unions of the stretches of each document that touch or overlap."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_runs(batches, ["doc_id"]):
@@ -501,7 +505,7 @@ def _merged(aligned: DataFrame, settings: Settings) -> DataFrame:
                 new = np.append(True, start[a + 1 : b] > reach[:-1])
                 begins = np.flatnonzero(new)
                 ends = reach[np.append(begins[1:], b - a) - 1]
-                out += [(doc[a], s, e) for s, e in zip(start[a:b][begins], ends) if e - s >= settings.min_words]
+                out += [(doc[a], s, e) for s, e in zip(start[a:b][begins], ends)]
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32()))],

@@ -149,6 +149,15 @@ def test_documents_that_share_a_passage_meet_though_others_have_its_parts(spark)
     assert [tuple(r)[:5] for r in found] == [(300, 30, 90, 200, 30)]
 
 
+def test_lines_of_several_documents_in_a_row_are_no_passage(spark):
+    lines = [words(240 + i, 20) for i in range(3)]
+    rows = [(i, " ".join([*words(250 + i, 30), *line, *words(260 + i, 30)])) for i, line in enumerate(lines)]
+    rows.append((3, " ".join(sum(lines, []))))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert passages.repeated_passages(table).count() == 0
+    assert sorted(map(tuple, passages.remove_repeated_passages(table).collect())) == rows
+
+
 def test_chain_keeps_order_on_both_sides():
     x = np.array([0, 10, 20, 30, 31])
     y = np.array([100, 110, 5, 130, 131])
