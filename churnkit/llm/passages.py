@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,12 +27,14 @@ CHAINS = "doc_id long, chain int, start int, stop int, source_id long, source_st
 class Settings:
     """``seed_words`` in a seed and ``window`` seeds of which one is chosen,
     so that every copied run of ``seed_words + window - 1`` words holds a
-    chosen seed. A passage has ``min_words`` words or more, of which
+    chosen seed. Pairs are made of the fewer seeds chosen by ``pair_window``,
+    so that they span more words. A passage has ``min_words`` words or more, of which
     ``min_similarity`` agree. ``gap_cost`` is taken off a chain's score, which
     counts ``seed_words`` for each seed, for each word skipped on either side."""
 
     seed_words: int = 5
-    window: int = 16
+    window: int = 4
+    pair_window: int = 16
     min_words: int = 50
     min_similarity: float = 0.8
     gap_cost: float = 0.05
@@ -84,12 +86,14 @@ def _neighbours(words: np.ndarray, places: np.ndarray, seed_words: int) -> tuple
     return before.view(np.int64).ravel(), after.view(np.int64).ravel()
 
 
-def _with_pairs(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds, and each two that follow each other as one more seed at the place
-    of the first."""
+def _with_pairs(words: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of a text, and each two of the wider choice that follow each other
+    as one more seed at the place of the first."""
+    alone, single = seeds(words, settings)
+    places, hashes = seeds(words, replace(settings, window=settings.pair_window))
     mixed = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * MIXER + hashes[1:]
     pairs = (mixed ^ (mixed >> np.uint64(32))) * MIXER
-    return np.append(places, places[:-1]), np.append(hashes, pairs)
+    return np.append(alone, places[:-1]), np.append(single, pairs)
 
 
 def _seed_rows(settings: Settings):
@@ -101,7 +105,7 @@ def _seed_rows(settings: Settings):
             ids, places, hashes, sizes, before, after = batch.column(0).to_numpy(), [], [], [], [], []
             for text in batch.column(1):
                 words = _word_hashes(words_of(text.as_py()))
-                place, seed = _with_pairs(*seeds(words, settings))
+                place, seed = _with_pairs(words, settings)
                 places.append(place)
                 hashes.append(seed)
                 sizes.append(len(place))
@@ -290,6 +294,50 @@ def _longest_run(one: np.ndarray, other: np.ndarray, anchors: np.ndarray, settin
     return first, int(last[first])
 
 
+def _gains(one: np.ndarray, other: np.ndarray, settings: Settings) -> np.ndarray:
+    """What carrying an alignment on adds for each number of words: those that
+    agree less those that have to. Ends where differing words outnumber equal
+    ones by more than a shortest passage may have."""
+    equal = one[: len(other)] == other[: len(one)]
+    votes = np.append(0, np.cumsum(2 * equal.astype(np.int64) - 1))
+    fallen = votes < np.maximum.accumulate(votes) - (1 - settings.min_similarity) * settings.min_words
+    votes = votes[: fallen.argmax() if fallen.any() else None]
+    length = len(votes) - int(votes[::-1].argmax())
+    gains = np.append(0, np.cumsum(equal[: length - 1] - settings.min_similarity))
+    gains[1:][~equal[: length - 1]] = -np.inf  # an alignment ends at an equal word
+    return gains
+
+
+def _widened(one: np.ndarray, other: np.ndarray, found: tuple[int, int, int, int, float], settings: Settings) -> tuple[int, int, int, int, float]:
+    """An alignment carried on at both ends over as many words as leave it
+    similar enough."""
+    start, stop, other_start, other_stop, similarity = found
+    size = max(stop - start, other_stop - other_start)
+    ahead = _gains(one[stop:], other[other_stop:], settings)
+    behind = _gains(one[:start][::-1], other[:other_start][::-1], settings)
+    spare = (similarity - settings.min_similarity) * size + 1e-9
+    farthest = len(ahead) - 1 - np.searchsorted(np.maximum.accumulate(ahead[::-1]), -spare - behind)
+    farthest[farthest < 0] = -len(ahead) - len(behind)
+    back = int((farthest + np.arange(len(behind))).argmax())
+    on = int(farthest[back])
+    if on < 0 or back + on == 0:
+        return found
+    same = similarity * size + behind[back] + ahead[on] + settings.min_similarity * (back + on)
+    return start - back, stop + on, other_start - back, other_stop + on, float(same / (size + back + on))
+
+
+def _promising(words: np.ndarray, one: np.ndarray, other: np.ndarray, limits: tuple[np.ndarray, ...], settings: Settings) -> np.ndarray:
+    """Whether lone matches lie in a run of ``min_words`` words of which enough
+    agree. ``limits`` are the first and last places of both texts in ``words``."""
+    size = settings.min_words
+    steps = np.arange(settings.seed_words - size, size)
+    low, high = np.maximum(limits[0] - one, limits[2] - other), np.minimum(limits[1] - one, limits[3] - other)
+    here, there = (words[np.clip(at[:, None] + steps, 0, len(words) - 1)] for at in (one, other))
+    equal = (here == there) & (steps >= low[:, None]) & (steps < high[:, None])
+    sums = np.pad(np.cumsum(equal, axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+    return (sums[:, size:] - sums[:, :-size]).max(axis=1) >= settings.min_similarity * size - 1e-9
+
+
 def alignments(one: np.ndarray, other: np.ndarray, anchors: np.ndarray, settings: Settings) -> Iterator[tuple[int, int, int, int, float]]:
     """Alignments along a chain in which enough words agree: ``start, stop`` in
     either text and the similarity.
@@ -304,7 +352,7 @@ def alignments(one: np.ndarray, other: np.ndarray, anchors: np.ndarray, settings
         start, stop, other_start, other_stop, same = align(one, other, chain, settings.seed_words)
         similarity = same / max(stop - start, other_stop - other_start)
         if similarity >= settings.min_similarity:
-            yield start, stop, other_start, other_stop, similarity
+            yield _widened(one, other, (start, stop, other_start, other_stop, similarity), settings)
             continue
         first, last = _longest_run(one, other, chain, settings)
         if last - first + 1 < chain.shape[1]:
@@ -313,7 +361,7 @@ def alignments(one: np.ndarray, other: np.ndarray, anchors: np.ndarray, settings
         else:  # it agrees without the words that its ends were carried on over
             (a, b), (c, d) = chain[:, 0], chain[:, -1] + settings.seed_words
             *_, same = align(one[a:c], other[b:d], chain - chain[:, :1], settings.seed_words)
-            yield int(a), int(c), int(b), int(d), same / max(c - a, d - b)
+            yield _widened(one, other, (int(a), int(c), int(b), int(d), same / max(c - a, d - b)), settings)
 
 
 def _extend(one: np.ndarray, other: np.ndarray) -> tuple[int, int]:
@@ -358,8 +406,8 @@ def _joined(parts: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def _aligned_rows(settings: Settings):
     """Alignments of ``min_words`` or more along chains, from rows in order of
-    ``doc_id, chain, side, block``. Those of lone matches are worked out
-    together."""
+    ``doc_id, chain, side, block``. Lone matches are looked over together, and
+    only those that may have a passage around them are aligned."""
     kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64())
     names = ["doc_id", "start_word", "end_word", "source_id", "source_start", "source_end", "similarity"]
     width = settings.seed_words
@@ -383,20 +431,18 @@ def _aligned_rows(settings: Settings):
             size = pc.fill_null(pc.binary_length(marks), 0).to_numpy()
             full = (middle > cuts[:-1]) & (middle < cuts[1:]) & (size > 0)
 
+            long = full & (size > 8)
             lone = np.flatnonzero(full & (size == 8))
             if len(lone):
                 a, m, b = cuts[lone], middle[lone], cuts[lone + 1]
                 x, y = _joined(marks.take(lone), np.int32).reshape(-1, 2).astype(np.int64).T
                 one, other = x - block[a] * BLOCK + at[a], y - block[m] * BLOCK + at[m]
-                ahead, good = _ends(words, one + width, other + width, np.minimum(at[m] - one, at[b] - other) - width, 1)
-                behind, good_behind = _ends(words, one - 1, other - 1, np.minimum(one - at[a], other - at[m]), -1)
-                similarity = (width + good + good_behind) / (width + ahead + behind)
-                found = (similarity >= settings.min_similarity) & (width + ahead + behind >= settings.min_words)
-                columns = (doc[a], x - behind, x + width + ahead, source[a], y - behind, y + width + ahead, similarity)
-                yield batch_of([c[found] for c in columns])
+                ahead, _ = _ends(words, one + width, other + width, np.minimum(at[m] - one, at[b] - other) - width, 1)
+                behind, _ = _ends(words, one - 1, other - 1, np.minimum(one - at[a], other - at[m]), -1)
+                long[lone] = (width + ahead + behind >= settings.min_words) | _promising(words, one, other, (at[a], at[m], at[m], at[b]), settings)
 
             out = []
-            long = np.flatnonzero(full & (size > 8))
+            long = np.flatnonzero(long)
             for a, m, b, mark in zip(cuts[long].tolist(), middle[long].tolist(), cuts[long + 1].tolist(), marks.take(long).to_pylist()):
                 low = np.array([block[a], block[m]], dtype=np.int64) * BLOCK
                 anchors = np.frombuffer(mark, dtype=np.int32).reshape(2, -1) - low[:, None]

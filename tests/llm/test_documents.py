@@ -158,6 +158,24 @@ def test_lines_of_several_documents_in_a_row_are_no_passage(spark):
     assert sorted(map(tuple, passages.remove_repeated_passages(table).collect())) == rows
 
 
+def test_changed_passages_are_found_as_by_comparing_all_words(spark):
+    draw = np.random.default_rng(7)
+    rows, similar = [], {}
+    for n in range(200):
+        # Made up: 60 shared words, of which 5, 10, 15 or 20 percent differ.
+        share = (5, 10, 15, 20)[n % 4]
+        one, other = ([f"{side}{n}x{i}" for i in range(120)] for side in "ab")
+        other[30:90] = one[30:90]
+        for i in draw.permutation(60)[: 60 * share // 100]:
+            other[30 + i] = f"c{n}x{i}"
+        rows += [(2 * n, " ".join(one)), (2 * n + 1, " ".join(other))]
+        if max(sum(a == b for a, b in zip(one[i : i + 50], other[i : i + 50])) for i in range(71)) >= 40:
+            similar.setdefault(share, set()).add(2 * n + 1)
+    found = {r["doc_id"] for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    recall = {share: len(ids & found) / len(ids) for share, ids in similar.items()}
+    assert min(recall.values()) >= 0.97, recall
+
+
 def test_chain_keeps_order_on_both_sides():
     x = np.array([0, 10, 20, 30, 31])
     y = np.array([100, 110, 5, 130, 131])
