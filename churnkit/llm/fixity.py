@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.sharding import running_totals
@@ -40,6 +40,19 @@ def warc_record(url: Column, content: Column) -> Column:
     )
 
 
+def _measured(pages: DataFrame) -> DataFrame:
+    record = warc_record(F.col("url"), F.col("html"))
+    return pages.select("page_id", F.octet_length(record).cast("long").alias("length"), F.sha2(record, 256).alias("record_sha256"))
+
+
+def _placed(measured: DataFrame, tree: Tree) -> DataFrame:
+    at = F.col("bytes_to") - F.col("length")
+    return running_totals(measured, ["page_id", "record_sha256"], "length").select(
+        F.floor(at / tree.file_bytes).cast("long").alias("file"),
+        (at % tree.file_bytes).alias("offset"), "length", "page_id", "record_sha256",
+    )
+
+
 def archive_index(pages: DataFrame, tree: Tree = Tree()) -> DataFrame:
     """Where each page's WARC record lies, with its hash.
 
@@ -49,12 +62,41 @@ def archive_index(pages: DataFrame, tree: Tree = Tree()) -> DataFrame:
     it, ``length``, ``page_id`` and ``record_sha256`` for every row. Rows that
     repeat a ``page_id`` are records of their own.
     """
-    record = warc_record(F.col("url"), F.col("html"))
-    measured = pages.select("page_id", F.octet_length(record).cast("long").alias("length"), F.sha2(record, 256).alias("record_sha256"))
-    at = F.col("bytes_to") - F.col("length")
-    return running_totals(measured, ["page_id", "record_sha256"], "length").select(
-        F.floor(at / tree.file_bytes).cast("long").alias("file"),
-        (at % tree.file_bytes).alias("offset"), "length", "page_id", "record_sha256",
+    return _placed(_measured(pages), tree)
+
+
+def replica_index(pages: DataFrame, original: DataFrame, tree: Tree = Tree()) -> DataFrame:
+    """Index of a second copy of the pages, by the places of the original.
+
+    ``original`` is the :func:`archive_index` of the first copy. A record
+    stands where the original has its ``page_id``, whatever its length, so a
+    missing or resized record moves no other. Of rows that repeat a
+    ``page_id``, equal records are matched first and the others in order of
+    their hashes. Records that the original lacks follow in files of their own.
+    """
+
+    def numbered(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.withColumn("nth", F.row_number().over(Window.partitionBy(*keys).orderBy("record_sha256")))
+
+    def matched(places: DataFrame, records: DataFrame, *keys: str) -> DataFrame:
+        """All places and records, side by side where ``keys`` are equal."""
+        places = numbered(places, *keys).select(
+            "file", "offset", *[F.col(c).alias(f"place_{c}") for c in ("page_id", "record_sha256", "nth")]
+        )
+        same = [F.col(c).eqNullSafe(F.col(f"place_{c}")) for c in (*keys, "nth")]
+        return stored(places.join(numbered(records, *keys), same, "full"))
+
+    columns = ["file", "offset", "length", "page_id", "record_sha256"]
+    equal = matched(original, _measured(pages), "page_id", "record_sha256")
+    places = equal.where("nth is null").select("file", "offset", F.col("place_page_id").alias("page_id"), F.col("place_record_sha256").alias("record_sha256"))
+    records = equal.where("place_nth is null").select("length", "page_id", "record_sha256")
+    changed = matched(places, records, "page_id")
+    both = "nth is not null and place_nth is not null"
+    files = original.agg(F.coalesce(F.max("file") + 1, F.lit(0))).first()[0]
+    added = _placed(changed.where("place_nth is null").select("length", "page_id", "record_sha256"), tree)
+    return (
+        equal.where(both).select(*columns).unionByName(changed.where(both).select(*columns))
+        .unionByName(added.withColumn("file", F.col("file") + files))
     )
 
 

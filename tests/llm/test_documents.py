@@ -287,6 +287,21 @@ def test_audit_finds_damage_to_archives(spark):
     assert {(r["file"], r["offset"], r["fault"]) for r in found} == expected
 
 
+def test_audit_of_damaged_pages_names_only_their_records(spark):
+    pages = [(i, f"http://example.org/{i}", " ".join(words(i, 50))) for i in range(60)] + [(None, None, None), (1, "http://example.org/1", "again")]
+    tree = fixity.Tree(leaf_bytes=1024, fanout=4, file_bytes=8192)
+    schema = "page_id long, url string, html string"
+    index = fixity.archive_index(spark.createDataFrame(pages, schema), tree).cache()
+    assert fixity.audit(index, fixity.replica_index(spark.createDataFrame(pages[::-1], schema), index, tree), tree).count() == 0
+    # Deliberately damaged copy: page 5 missing, 20 longer, one of two rows of page 1 missing, page 99 added.
+    copy = [(i, url, html + " more" if i == 20 else html) for i, url, html in pages if i != 5 and html != "again"]
+    copy.append((99, "http://example.org/99", "new"))
+    replica = fixity.replica_index(spark.createDataFrame(copy, schema), index, tree)
+    names = {r["record_sha256"]: r["page_id"] for r in index.collect()}
+    found = [(r["fault"], names.get(r["record_sha256"])) for r in fixity.audit(index, replica, tree).collect()]
+    assert sorted(found, key=repr) == [("altered", 20), ("extra", None), ("missing", 1), ("missing", 5)]
+
+
 def test_neighbouring_words_end_a_lone_match_where_its_alignment_does():
     rng = np.random.default_rng(5)
     ended = 0
