@@ -116,6 +116,19 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = 3) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, *more: Column) -> DataFrame:
+    """Rows of ``docs`` with ``fingerprint``, ``root`` (one for each group),
+    ``component_id`` and the columns in ``more``."""
+    marked = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"), *more))
+    classes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = connected_components(near_fingerprints(classes, max_bits))
+    rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
+    )
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return marked.join(rooted.join(lowest, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose SimHash fingerprints are linked.
 
@@ -125,24 +138,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     other. A group in which every ``doc_id`` is null has a null component. An
     empty table gives an empty result; other columns are ignored.
     """
-    marked = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
-    classes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(near_fingerprints(classes, max_bits))
-    rooted = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
-    )
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of every near-duplicate group: the one with
-    the smallest ``doc_id``. Rows that repeat a ``doc_id`` count as one
-    document. Documents without a ``doc_id`` stay, since nothing names them."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
+    the smallest ``doc_id``. Of rows that repeat it in a group, the one with the
+    smallest fingerprint and then the smallest hash of its columns stays; in
+    different groups, each stays. Documents without a ``doc_id`` stay, since
+    nothing names them."""
+    row = F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if "map<" not in kind])
+    groups = _grouped(docs, shingle_words, max_bits, row.alias("row_hash"))
+    kept = groups.where("doc_id is not null").groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint", "row_hash")).alias("first"))
+    kept = kept.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.row_hash").alias("_kept_hash"))
+    marked = docs.withColumn("_row_hash", row)
+    same = (F.col("doc_id") == F.col("_kept_id")) & (F.col("_row_hash") == F.col("_kept_hash"))
+    named = marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_row_hash"]).drop("_row_hash")
     return named.unionByName(docs.where(docs["doc_id"].isNull()))

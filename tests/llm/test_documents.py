@@ -81,6 +81,16 @@ def test_simhash_groups_match_all_pairs(docs):
     assert expected[12] == 3 and expected[13] == 11 and expected[17] == 16
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    one, other = " ".join(words(270, 60)), " ".join(words(271, 60))
+    rows = [(5, one, "a"), (5, other, "a"), (5, one, "b"), (6, other, "a"), (None, one, "a")]
+    kept = [
+        sorted(map(tuple, simhash.keep_one_of_each(spark.createDataFrame(x, "doc_id long, text string, source string")).collect()), key=repr)
+        for x in (rows, rows[::-1])
+    ]
+    assert kept[0] == kept[1] and sorted((r[:2] for r in kept[0]), key=repr) == sorted([(5, one), (5, other), (None, one)], key=repr)
+
+
 def test_near_fingerprints_connect_as_all_pairs_do(spark):
     draw = random.Random(4)
     centres = [draw.getrandbits(64) for _ in range(20)]
