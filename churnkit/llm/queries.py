@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import bpe, language, mixing, order_minhash, passages, sharding, simhash, vectors
+from churnkit.llm import bpe, infilling, language, mixing, order_minhash, passages, pieces, sharding, simhash, vectors
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -81,3 +82,23 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every text is rearranged to learn infilling, with digests of the
+    result and of the text restored from it."""
+    found = infilling.round_trip(infilling.output_pieces(_table(spark, data_dir, "documents")))
+    return found.withColumnRenamed("n_units", "n")
+
+
+def encode_and_decode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every text's SentencePiece ids and of the text decoded from
+    them. The model lies in the folder that TOKENIZER_DIR names."""
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    coded = pieces.encode_documents(_table(spark, data_dir, "documents"), model)
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
