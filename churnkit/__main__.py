@@ -14,8 +14,7 @@ import logging
 from pyspark.sql import SparkSession
 
 from churnkit.plans import profiling
-from churnkit.plans.modeling import champion
-from churnkit.plans.scoring import BatchScoring, ScoringStore
+from churnkit.plans.scoring import scoring_run
 from churnkit.plans.training import TrainingRun
 from churnkit.plans.workspace import Workspace
 
@@ -40,9 +39,9 @@ def main(argv=None) -> None:
             source = {"path": path, "fmt": args.format, "options": dict(o.split("=", 1) for o in args.option)}
         TrainingRun(ws, args.run_id, source=source).train_and_promote().show(truncate=False)
     elif args.job == "score":
-        run = BatchScoring(ws, args.run_id, champion(spark, args.data_dir, args.model_version))
+        run = scoring_run(spark, args.data_dir, args.run_id, args.model_version)
         run.run()
-        ScoringStore(spark, ws.path("scoring")).predictions(args.run_id).orderBy("file_name", "line_no").show(10)
+        run.store.predictions(args.run_id).orderBy("file_name", "line_no").show(10)
     else:
         profiling.missing_report(spark, args.data_dir).show(50, truncate=False)
         profiling.columns_to_drop(spark, args.data_dir).show(50, truncate=False)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.spec import DEFAULT_SPEC, ChurnSpec
@@ -102,11 +102,6 @@ class Encoding:
         slots += [(c, None) for c in self.spec.numeric]
         return slots
 
-    def scorable(self):
-        """Column that is true for rows the encoding can take: every feature
-        present, numbers finite, every category seen in fitting."""
-        return rejection_reason(self)[0].isNull()
-
 
 def fit_encoding(rows: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> Encoding:
     """Fit label index, category indices, one-hot blocks, assembly and scaling
@@ -141,17 +136,33 @@ def fit_encoding(rows: DataFrame, spec: ChurnSpec = DEFAULT_SPEC) -> Encoding:
     return Encoding(model, spec)
 
 
-def rejection_reason(enc: Encoding):
-    """(reason, feature) columns: the first reason a row cannot be scored and
-    the first offending feature in feature order, or nulls when scorable.
+def mark_unseen(enc: Encoding, rows: DataFrame) -> DataFrame:
+    """``rows`` with a column ``unseen_<feature>`` for each categorical: true
+    for a value that the encoding never saw, compared as exact text. The fitted
+    indexer tells, so the plan does not grow with the vocabulary."""
+    indexer = enc.category_indexer.copy().setHandleInvalid("keep")
+    sizes = {f: len(v) for f, v in enc.vocabularies.items()}
+    indexed = indexer.transform(rows)
+    marks = {f"unseen_{f}": F.col(f).isNotNull() & (F.col(index_col(f)) == n) for f, n in sizes.items()}
+    return indexed.withColumns(marks).drop(*map(index_col, sizes))
+
+
+def is_unseen(enc: Encoding, feature: str) -> Column:
+    """Whether a row that :func:`mark_unseen` has marked holds a value of
+    ``feature`` that training never saw. A feature that training has dropped
+    has no known values."""
+    return F.col(f"unseen_{feature}") if feature in enc.spec.categorical else F.col(feature).isNotNull()
+
+
+def mark_rejected(enc: Encoding, rows: DataFrame, finite: bool = True) -> DataFrame:
+    """``rows`` with the first ``reason`` why each cannot be scored and the
+    first offending ``feature`` in feature order; both null if it can.
 
     Reasons, in order: 'missing_feature' (a feature is null), 'bad_number' (a
-    numeric feature is NaN or infinite), 'unseen_category' (a categorical
-    value outside the fitted vocabulary, compared as exact text).
+    numeric feature is NaN, or infinite if numbers have to be ``finite``),
+    'unseen_category' (a categorical value that the encoding never saw).
     """
     spec = enc.spec
-    features = list(spec.categorical) + list(spec.numeric)
-    vocab = enc.vocabularies
 
     def first(cands):
         expr = F.lit(None).cast("string")
@@ -159,18 +170,23 @@ def rejection_reason(enc: Encoding):
             expr = F.when(bad, F.lit(name)).otherwise(expr)
         return expr
 
-    missing = first([(f, F.col(f).isNull()) for f in features])
-    bad_num = first(
-        [(c, F.isnan(F.col(c).cast("double")) | (F.abs(F.col(c).cast("double")) == float("inf"))) for c in spec.numeric]
-    )
-    unseen = first([(c, ~F.col(c).isin(*vocab[c])) for c in spec.categorical])
-    reason = (
-        F.when(missing.isNotNull(), F.lit("missing_feature"))
-        .when(bad_num.isNotNull(), F.lit("bad_number"))
-        .when(unseen.isNotNull(), F.lit("unseen_category"))
-    )
-    feature = F.when(missing.isNotNull(), missing).when(bad_num.isNotNull(), bad_num).otherwise(unseen)
-    return reason, feature
+    def unusable(c: str):
+        number = F.col(c).cast("double")
+        return F.isnan(number) | (F.abs(number) == float("inf")) if finite else F.isnan(number)
+
+    found = {
+        "missing_feature": first([(f, F.col(f).isNull()) for f in (*spec.categorical, *spec.numeric)]),
+        "bad_number": first([(c, unusable(c)) for c in spec.numeric]),
+        "unseen_category": first([(c, F.col(f"unseen_{c}")) for c in spec.categorical]),
+    }
+    marked = mark_unseen(enc, rows).withColumn("feature", F.coalesce(*found.values()))
+    reason = first([(name, feature.isNotNull()) for name, feature in found.items()])
+    return marked.withColumn("reason", reason).select(*rows.columns, "reason", "feature")
+
+
+def scorable(enc: Encoding, rows: DataFrame, finite: bool = True) -> DataFrame:
+    """The ``rows`` that :func:`mark_rejected` has no reason against."""
+    return mark_rejected(enc, rows, finite).where("reason is null").drop("reason", "feature")
 
 
 def encode(enc: Encoding, rows: DataFrame) -> DataFrame:

@@ -38,8 +38,7 @@ def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     model = champion(spark, data_dir)
     current = merge_customer_snapshot(spark, data_dir)
     typed = co.typed_training_view(current, SPEC)
-    reason, _ = fe.rejection_reason(mo.encoding_of(model, SPEC))
-    scored = mo.score(model, typed.where(reason.isNull()), [SPEC.key], SPEC)
+    scored = mo.score(model, fe.scorable(mo.encoding_of(model, SPEC), typed, finite=False), [SPEC.key], SPEC)
     path = ws.path("retention_scores")
     (
         scored.withColumn("run_id", F.lit(RETENTION_RUN))

@@ -188,23 +188,28 @@ def latest_model_version(spark: SparkSession, data_dir: str, pinned: int | None
 
 
 def champion(spark: SparkSession, data_dir: str, pinned: int | None = None) -> PipelineModel:
-    """The newest model of the workspace's store, or its version ``pinned``,
-    which must exist. In a fresh store the main run trains, gates and
-    publishes a model first."""
+    """The model that :func:`champion_version` chooses."""
+    return champion_version(spark, data_dir, pinned)[1]
+
+
+def champion_version(spark: SparkSession, data_dir: str, pinned: int | None = None) -> tuple[int, PipelineModel]:
+    """Version and model of the newest one in the workspace's store, or of
+    version ``pinned``, which must exist. In a fresh store the main run trains,
+    gates and publishes a model first."""
     ws = Workspace(spark, data_dir)
     store = ModelStore(spark, ws.store_dir)
     if pinned is not None:
         chosen = store.latest(MODEL_NAME, pinned)
         if chosen is None:
             raise ValueError(f"{MODEL_NAME} has no version {pinned}")
-        return store.load(chosen[1])
+        return chosen[0], store.load(chosen[1])
     latest = store.latest(MODEL_NAME)
     if latest is None:
         TrainingRun(ws, MAIN_RUN, SPEC).train_and_promote()
         latest = store.latest(MODEL_NAME)
     if latest is None:
         raise RuntimeError(f"no version of {MODEL_NAME} to score with")
-    return store.load(latest[1])
+    return latest[0], store.load(latest[1])
 
 
 # -- DuckDB statements of what the jobs return --------------------------------

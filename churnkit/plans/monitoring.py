@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.operators import features as fe
 from churnkit.plans import scoring
 from churnkit.plans.preparation import main_run
 from churnkit.plans.profiling import SPEC, clean_collection
@@ -31,10 +32,9 @@ def drift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each landing week's records whose value of a categorical
     feature the fitted vocabulary lacks. Nulls count as records, never as
     unseen. Records are counted per file before files are put into weeks."""
-    known = main_run(spark, data_dir).encoding().vocabularies
-    per_file = scoring.typed_scoring_rows(spark, data_dir).groupBy("file_name").agg(
-        F.count("*").alias("records"),
-        *[F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*known.get(c, []))).alias(c) for c in SPEC.categorical],
+    encoding = main_run(spark, data_dir).encoding()
+    per_file = fe.mark_unseen(encoding, scoring.typed_scoring_rows(spark, data_dir)).groupBy("file_name").agg(
+        F.count("*").alias("records"), *[F.count_if(fe.is_unseen(encoding, c)).alias(c) for c in SPEC.categorical]
     )
     per_week = per_file.join(_landings(spark, data_dir), "file_name").groupBy(week_of(F.col("landed_at")).alias("week")).agg(
         F.sum("records").alias("records"), *[F.sum(c).alias(c) for c in SPEC.categorical]

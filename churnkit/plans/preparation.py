@@ -11,6 +11,8 @@ from churnkit.operators import profile as pf
 from churnkit.plans.profiling import SPEC, clean_collection
 from churnkit.plans.training import TrainingRun
 from churnkit.plans.workspace import Workspace
+from churnkit.session import path_exists
+from churnkit.sources.documents import parse_documents
 
 # Run id of the training run that query jobs share.
 MAIN_RUN = "main"
@@ -26,6 +28,38 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_run(spark, data_dir).snapshot()
 
 
+def ingest_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collection from its raw JSON documents, typed and stored under the
+    main run. Broken documents are kept apart, see :func:`broken_documents`."""
+    return _stored_documents(spark, data_dir)[1].where("state = 'good'").drop("state", "document")
+
+
+def broken_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``export_id`` and text of the documents that are no JSON object or have
+    no ``_id``."""
+    return _stored_documents(spark, data_dir)[1].where("state = 'broken'").select("export_id", "document")
+
+
+def documents_run(spark: SparkSession, data_dir: str, run_id: str = "documents") -> TrainingRun:
+    """A training run that starts from the JSON documents."""
+    path, _ = _stored_documents(spark, data_dir)
+    return TrainingRun(Workspace(spark, data_dir), run_id, SPEC, source={"path": f"{path}/state=good"})
+
+
+def _stored_documents(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """All documents, parsed once and written apart by whether they are
+    broken; only broken ones keep their text."""
+    ws = Workspace(spark, data_dir)
+    path = f"{ws.run_dir(MAIN_RUN, ws.signature('collection_export'))}/documents"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        broken = F.col(SPEC.doc_id).isNull()
+        parsed = parse_documents(ws.table("collection_export")).withColumns(
+            {"document": F.when(broken, F.col("document")), "state": F.when(broken, "broken").otherwise("good")}
+        )
+        parsed.write.mode("overwrite").partitionBy("state").parquet(path)
+    return path, spark.read.parquet(path)
+
+
 def oversample_churners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each churner repeated a keyed Poisson(2.5) number of times."""
     docs = clean_collection(spark, data_dir, [SPEC.key, SPEC.label]).where(F.col("customer_id").isNotNull())

@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from churnkit.operators import features as fe
 from churnkit.operators import model as mo
 from churnkit.operators.merge import KeyedTable
-from churnkit.plans.modeling import champion
+from churnkit.plans.modeling import champion_version
 from churnkit.plans.preparation import main_run
 from churnkit.plans.workspace import Workspace
 from churnkit.session import broadcast_if_small, path_exists
@@ -120,6 +120,11 @@ class ScoringStore:
             return self.spark.createDataFrame([], PREDICTION_SCHEMA)
         return out
 
+    def records(self, run_id: str | None = None) -> DataFrame:
+        """Typed records of the committed files, scored or not."""
+        schema = _per_attempt(self.spark.read.parquet(self.records_path).drop("run_id", "attempt").schema)
+        return self.visible(self.records_path, schema, run_id)
+
     def rejects(self, run_id: str | None = None) -> DataFrame:
         out = self.visible(self.rejects_path, REJECT_SCHEMA, run_id)
         if out is None:
@@ -127,6 +132,11 @@ class ScoringStore:
         return out
 
 
+def _per_attempt(schema: StructType) -> StructType:
+    """The schema of a table that is partitioned by run id and attempt."""
+    return StructType([*schema.fields, StructField("run_id", StringType()), StructField("attempt", StringType())])
+
+
 def pending_inputs(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     """Listed objects the ledger has not recorded: status 'score' when valid,
     else 'failed'."""
@@ -171,8 +181,7 @@ class BatchScoring:
 
     def split_records(self, records: DataFrame):
         """(rejects, scorable) of typed records."""
-        reason, feature = fe.rejection_reason(self.encoding)
-        tagged = records.select("*", reason.alias("reason"), feature.alias("feature"))
+        tagged = fe.mark_rejected(self.encoding, records)
         rejects = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "feature")
         scorable = tagged.where(F.col("reason").isNull()).drop("reason", "feature")
         return rejects, scorable
@@ -214,8 +223,7 @@ class BatchScoring:
             return pending_inputs(self.manifest(todo), ledger).limit(0)
         pending = pending_inputs(self.manifest(todo), ledger)
         st.write_table(pending, st.manifest_path, self.run_id, attempt)
-        schema = StructType(pending.schema.fields + [StructField("run_id", StringType()), StructField("attempt", StringType())])
-        pending = st.read_attempts(st.manifest_path, schema).where(
+        pending = st.read_attempts(st.manifest_path, _per_attempt(pending.schema)).where(
             (F.col("run_id") == self.run_id) & (F.col("attempt") == attempt)
         )
         failed = pending.where(F.col("status") == "failed").select("file_name", "landed_at", "missing_columns")
@@ -226,8 +234,7 @@ class BatchScoring:
         # read them, and filters on parsed fields never re-run the CSV split.
         records = self.records(valid, n_valid)
         st.write_table(records, st.records_path, self.run_id, attempt)
-        rec_schema = StructType(records.schema.fields + [StructField("run_id", StringType()), StructField("attempt", StringType())])
-        records = st.read_attempts(st.records_path, rec_schema).where(
+        records = st.read_attempts(st.records_path, _per_attempt(records.schema)).where(
             (F.col("run_id") == self.run_id) & (F.col("attempt") == attempt)
         ).drop("run_id", "attempt")
         rejects, scorable = self.split_records(records)
@@ -321,8 +328,8 @@ def scoring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inbox records the model cannot score, with the first reason and
     feature, written to the rejects table under the run id and read back."""
     recs = typed_scoring_rows(spark, data_dir)
-    reason, feature = fe.rejection_reason(_main_encoding(spark, data_dir))
-    rejects = recs.select("file_name", "line_no", reason.alias("reason"), feature.alias("feature")).where("reason is not null")
+    marked = fe.mark_rejected(_main_encoding(spark, data_dir), recs)
+    rejects = marked.select("file_name", "line_no", "reason", "feature").where("reason is not null")
     store = ScoringStore(spark, _ws(spark, data_dir).path("inbox"))
     store.write_table(rejects, store.rejects_path, MAIN_SCORING_RUN, "rejects")
     written = store.read_attempts(store.rejects_path, REJECT_SCHEMA)
@@ -332,12 +339,12 @@ def scoring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical values of inbox records that training never saw."""
     ws = _ws(spark, data_dir)
-    recs = typed_scoring_rows(spark, data_dir)
-    vocab = _main_encoding(spark, data_dir).vocabularies
+    enc = _main_encoding(spark, data_dir)
+    recs = fe.mark_unseen(enc, typed_scoring_rows(spark, data_dir))
     spec = DEFAULT_SPEC
     pairs = F.array(
         *[
-            F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), (~F.col(c).isin(*vocab.get(c, []))).alias("unseen"))
+            F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), fe.is_unseen(enc, c).alias("unseen"))
             for c in spec.categorical
         ]
     )
@@ -357,28 +364,34 @@ def encode_scoring_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding of the training run."""
     enc = _main_encoding(spark, data_dir)
     recs = typed_scoring_rows(spark, data_dir)
-    reason, _ = fe.rejection_reason(enc)
-    scorable = recs.where(reason.isNull()).drop(DEFAULT_SPEC.label)
+    scorable = fe.scorable(enc, recs).drop(DEFAULT_SPEC.label)
     return fe.encode(enc, scorable).select("file_name", "line_no", fe.features_array().alias("features"))
 
 
-def _scoring(spark: SparkSession, data_dir: str, run_id: str = MAIN_SCORING_RUN) -> BatchScoring:
-    return BatchScoring(_ws(spark, data_dir), run_id, champion(spark, data_dir), DEFAULT_SPEC)
+def scoring_run(spark: SparkSession, data_dir: str, run_id: str = MAIN_SCORING_RUN, pinned: int | None = None) -> BatchScoring:
+    """A scoring run with the newest model or version ``pinned``.
+
+    Each version has its own ledger and predictions: once a new model is
+    published, all objects are scored again, and no run mixes two models.
+    """
+    ws = _ws(spark, data_dir)
+    version, model = champion_version(spark, data_dir, pinned)
+    return BatchScoring(ws, run_id, model, DEFAULT_SPEC, store_root=ws.path("scoring", f"version-{version}"))
 
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring entry point: score every pending inbox object with the
     newest model and return the run's stored predictions."""
-    bs = _scoring(spark, data_dir)
+    bs = scoring_run(spark, data_dir)
     bs.run()
     return bs.store.predictions(bs.run_id).select(*PREDICTION_COLUMNS)
 
 
 def prediction_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions stored for the main scoring run, read back alone."""
-    batch_score(spark, data_dir)
-    st = ScoringStore(spark, _ws(spark, data_dir).path("scoring"))
-    return st.predictions(MAIN_SCORING_RUN).select("run_id", *PREDICTION_COLUMNS)
+    bs = scoring_run(spark, data_dir)
+    bs.run()
+    return bs.store.predictions(MAIN_SCORING_RUN).select("run_id", *PREDICTION_COLUMNS)
 
 
 def prediction_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -389,13 +402,14 @@ def prediction_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataF
 def batch_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per valid object: scored and rejected records, predicted churners,
     their share and the mean probability."""
-    scored = batch_score(spark, data_dir).groupBy("file_name").agg(
+    bs = scoring_run(spark, data_dir)
+    bs.run()
+    scored = bs.store.predictions(bs.run_id).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("scored"),
         F.count_if(F.col("predicted_label") == DEFAULT_SPEC.positive).cast("bigint").alias("predicted_churners"),
         F.avg("probability").alias("mean_probability"),
     )
-    st = ScoringStore(spark, _ws(spark, data_dir).path("scoring"))
-    rej = st.rejects(MAIN_SCORING_RUN).groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
+    rej = bs.store.rejects(bs.run_id).groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected"))
     valid = _manifest(spark, data_dir).where("valid").select("file_name")
     out = valid.join(scored, "file_name", "left").join(rej, "file_name", "left")
     return out.select(

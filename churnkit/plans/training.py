@@ -225,10 +225,8 @@ class TrainingRun:
         return mo.load_model(self.spark, path)
 
     def scorable_test_rows(self, enc: fe.Encoding | None = None) -> DataFrame:
-        enc = enc or self.encoding()
-        rows = self.complete_rows("test")
-        reason, _ = fe.rejection_reason(enc)
-        return rows.where(reason.isNull())
+        """Complete test rows whose categories the encoding knows."""
+        return fe.scorable(enc or self.encoding(), self.complete_rows("test"), finite=False)
 
     def test_scores(self) -> DataFrame:
         """Complete, scorable test rows with the probability of churn."""
@@ -254,8 +252,7 @@ class TrainingRun:
             rows = self.scorable_test_rows()
             if champ is not None:
                 champion = store.load(champ[1])
-                reason, _ = fe.rejection_reason(mo.encoding_of(champion, spec))
-                rows = rows.where(reason.isNull())
+                rows = fe.scorable(mo.encoding_of(champion, spec), rows, finite=False)
             rows = rows.persist()
             keep = ["_id", "copy", spec.label]
             scored = mo.score(challenger, rows, keep, spec).withColumn("model", F.lit("challenger"))

@@ -3,11 +3,14 @@
 import os
 import shutil
 
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from churnkit.operators import evaluate as ev
-from churnkit.plans import preparation, scoring
+from churnkit.operators import model as mo
+from churnkit.plans import customers, modeling, preparation, scoring
 from churnkit.plans.modeling import champion
 from churnkit.plans.training import TrainingRun
 from churnkit.plans.workspace import MODEL_NAME, Workspace
@@ -43,6 +46,52 @@ def test_stream_reads_tables_stored_as_folders(spark, folder):
     assert streams.stream_dedupe_documents(spark, str(folder)).count() == ids
 
 
+def test_stream_begins_anew_when_a_file_was_rewritten(spark, sf001, tmp_path):
+    table = pq.read_table(os.path.join(sf001, "subscriber_records.parquet"))
+    target = str(tmp_path / "subscriber_records.parquet")
+    pq.write_table(table.slice(0, 100), target)
+    assert 0 < streams.stream_dedupe_documents(spark, str(tmp_path)).count() <= 100
+    pq.write_table(table, target)
+    for _ in range(2):
+        assert streams.stream_dedupe_documents(spark, str(tmp_path)).count() == len(set(table["_id"].to_pylist()))
+    # A new file goes on with the same stream.
+    folder = streams.stream_folder(Workspace(spark, str(tmp_path)), "snapshot", "subscriber_records")
+    pq.write_table(table.slice(0, 5), str(tmp_path / "subscriber_records_2.parquet"))
+    assert streams.stream_folder(Workspace(spark, str(tmp_path)), "snapshot", "subscriber_records") == folder
+
+
+def test_a_new_model_scores_all_files_again(spark, sf001, tmp_path):
+    """Predictions of two model versions never stand side by side."""
+    for name in ("subscriber_records", "inbox_files", "inbox_lines", "model_objects"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path)
+    data = str(tmp_path)
+    before = {(r["file_name"], r["line_no"]): r["probability"] for r in scoring.batch_score(spark, data).collect()}
+    ws = Workspace(spark, data)
+    run = TrainingRun(ws, "other")
+    other = mo.compose(run.encoding(), mo.train_trees(run.feature_table(), rounds=2))
+    version = run.store.publish(other, MODEL_NAME, "other").first()["version"]
+    after = {(r["file_name"], r["line_no"]): r["probability"] for r in scoring.batch_score(spark, data).collect()}
+    assert after.keys() == before.keys() and len(set(after.values())) > 1
+    assert all(after[k] != before[k] for k in after)
+    pinned = scoring.scoring_run(spark, data, pinned=version)
+    assert {r["probability"] for r in pinned.store.predictions().collect()} == set(after.values())
+
+
+def test_customers_with_infinite_numbers_are_scored(spark, sf001, tmp_path):
+    for name in ("inbox_files", "inbox_lines", "model_objects"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path)
+    table = pd.read_parquet(os.path.join(sf001, "subscriber_records.parquet"))
+    run = TrainingRun(Workspace(spark, sf001), "main")
+    tested = run.test_scores().where("copy = 1").first()
+    # Made up: a bill beyond all numbers for a customer of the test side.
+    table.loc[table["customer_id"] == tested["customer_id"], "total_charges"] = "Infinity"
+    table.to_parquet(tmp_path / "subscriber_records.parquet", coerce_timestamps="us")
+    data = str(tmp_path)
+    customer = F.col("customer_id") == tested["customer_id"]
+    assert modeling.train_churn_model(spark, data).where(customer).count()
+    assert customers.score_current_customers(spark, data).where(customer).count() == 1
+
+
 def test_missing_declared_column_fails_and_is_named(spark, folder, tmp_path):
     path = str(tmp_path / "narrow.parquet")
     spark.read.parquet(str(folder / "subscriber_records.parquet")).drop("contract").write.parquet(path)

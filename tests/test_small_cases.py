@@ -215,14 +215,15 @@ def test_rejects_unseen_category_and_null_number(spark):
         [(1, "z", 3, 5.0, 5.0), (2, "a", None, 5.0, 5.0), (3, "b", 2, float("inf"), 5.0), (4, "c", 1, 5.0, 5.0)],
         "line_no int, cat string, tenure_months int, monthly_charges float, total_charges float",
     )
-    reason, feature = fe.rejection_reason(enc)
-    got = {r["line_no"]: (r["reason"], r["feature"]) for r in recs.select("line_no", reason.alias("reason"), feature.alias("feature")).collect()}
+    got = {r["line_no"]: (r["reason"], r["feature"]) for r in fe.mark_rejected(enc, recs).collect()}
     assert got == {
         1: ("unseen_category", "cat"),
         2: ("missing_feature", "tenure_months"),
         3: ("bad_number", "monthly_charges"),
         4: (None, None),
     }
+    # Scoring of whole customers takes infinite numbers as they are.
+    assert {r["line_no"] for r in fe.scorable(enc, recs, finite=False).collect()} == {3, 4}
 
 
 def test_collection_reads_json_documents(spark, sf001, tmp_path):
