@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def ordered_blocks(rows: DataFrame, order: list[str], path: str) -> DataFrame:
+    """``rows`` sorted by ``order``, stored under ``path`` and read back with
+    the columns ``block`` and ``row`` that :func:`running_totals` needs. Stored,
+    since a second evaluation might cut the blocks elsewhere."""
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    return rows.sparkSession.read.schema(placed.schema).parquet(path).withColumn("block", F.shiftright("row", 33))
+
+
 def running_totals(rows: DataFrame, key: str, totals: dict[str, tuple[Column, Callable, Callable]]) -> DataFrame:
     """``rows`` with running totals over each group of equal ``key``.
 

@@ -31,19 +31,19 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection from its raw JSON documents, typed and stored under the
     main run. Broken documents are kept apart, see :func:`broken_documents`."""
-    return _stored_documents(spark, data_dir)[1].where("state = 'good'").drop("state", "document")
+    return _stored_documents(spark, data_dir)[1].where("quality = 'good'").drop("quality", "document")
 
 
 def broken_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``export_id`` and text of the documents that are no JSON object or have
     no ``_id``."""
-    return _stored_documents(spark, data_dir)[1].where("state = 'broken'").select("export_id", "document")
+    return _stored_documents(spark, data_dir)[1].where("quality = 'broken'").select("export_id", "document")
 
 
 def documents_run(spark: SparkSession, data_dir: str, run_id: str = "documents") -> TrainingRun:
     """A training run that starts from the JSON documents."""
     path, _ = _stored_documents(spark, data_dir)
-    return TrainingRun(Workspace(spark, data_dir), run_id, SPEC, source={"path": f"{path}/state=good"})
+    return TrainingRun(Workspace(spark, data_dir), run_id, SPEC, source={"path": f"{path}/quality=good"})
 
 
 def _stored_documents(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
@@ -54,9 +54,9 @@ def _stored_documents(spark: SparkSession, data_dir: str) -> tuple[str, DataFram
     if not path_exists(spark, f"{path}/_SUCCESS"):
         broken = F.col(SPEC.doc_id).isNull()
         parsed = parse_documents(ws.table("collection_export")).withColumns(
-            {"document": F.when(broken, F.col("document")), "state": F.when(broken, "broken").otherwise("good")}
+            {"document": F.when(broken, F.col("document")), "quality": F.when(broken, "broken").otherwise("good")}
         )
-        parsed.write.mode("overwrite").partitionBy("state").parquet(path)
+        parsed.write.mode("overwrite").partitionBy("quality").parquet(path)
     return path, spark.read.parquet(path)
 
 

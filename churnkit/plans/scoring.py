@@ -22,11 +22,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from churnkit.operators import features as fe
 from churnkit.operators import model as mo
-from churnkit.operators.merge import KeyedTable
+from churnkit.operators.merge import latest_table
 from churnkit.plans.modeling import champion_version
 from churnkit.plans.preparation import main_run
 from churnkit.plans.workspace import Workspace
-from churnkit.session import broadcast_if_small, path_exists
+from churnkit.session import broadcast_if_small, files_signature, path_exists
 from churnkit.sources import inbox
 from churnkit.spec import DEFAULT_SPEC, ChurnSpec
 
@@ -426,13 +426,14 @@ def merge_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction per customer, the latest-landed file winning."""
     ws = _ws(spark, data_dir)
     listing = ws.table("inbox_files").select("file_name", "landed_at")
-    scored = batch_score(spark, data_dir).join(broadcast_if_small(listing, listing.count()), "file_name")
+    bs = scoring_run(spark, data_dir)
+    bs.run()
+    scored = bs.store.predictions(bs.run_id).join(broadcast_if_small(listing, listing.count()), "file_name")
     scored = scored.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "file_name", "line_no", "landed_at", "probability", "predicted_label"
     )
-    table = KeyedTable(spark, ws.path("current_predictions"), "customer_id", ["landed_at", "file_name", "line_no"])
-    table.merge(scored, MAIN_SCORING_RUN)
-    return table.current()
+    table = latest_table(spark, f"{bs.store.root}/current", "customer_id", ["landed_at", "file_name", "line_no"])
+    return table.merge(scored, files_signature(spark, bs.store.ledger_path))
 
 
 # Probabilities at which the scoring report cuts the scored records.

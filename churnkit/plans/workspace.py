@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.session import files_signature, shared_dir
+from churnkit.session import files_signature, path_exists, shared_dir
 
 MODEL_NAME = "attrition_gbt"
 
@@ -49,5 +49,29 @@ class Workspace:
     def store_dir(self) -> str:
         return f"{self.root}/store"
 
+    def table_files(self, name: str) -> str:
+        """All files of a table that grows: single files named after it, or
+        folders of part files."""
+        return f"{self.data_dir}/{name}*.parquet"
+
+    def lasting_folder(self, name: str, table: str) -> str:
+        """A folder for what is built up from run to run out of new files.
+
+        Streams read each file once, and merged rows stay. Neither notices that
+        a file was rewritten. So the table's files are listed each time, and
+        once one that an earlier run may have read has changed or gone, what is
+        built from them begins anew in another folder.
+        """
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.table_files(table))
+        present = listing.select("path", "length", "modificationTime")
+        generation = 1
+        while True:
+            folder = self.path("lasting", f"{name}-{generation}")
+            known = f"{folder}/files"
+            if not path_exists(self.spark, f"{known}/_SUCCESS") or self.spark.read.parquet(known).exceptAll(present).isEmpty():
+                present.write.mode("overwrite").parquet(known)
+                return folder
+            generation += 1
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])

@@ -90,11 +90,12 @@ class ModelStore:
         )
         return None if row is None else row["version"]
 
-    def publish(self, model: PipelineModel, model_name: str, run_id: str, known_versions: DataFrame | None = None) -> DataFrame:
+    def publish(self, model: PipelineModel, model_name: str, run_id: str, known_versions: DataFrame | None = None,
+                version: int | None = None) -> DataFrame:
         """Save ``model`` as a new version and record it; returns the version
         row (model_name, version, object_key).
 
-        The version is the current Unix second, raised above every version of
+        The version is ``version`` or the current Unix second, raised above every version of
         the model already known (this store and ``known_versions``). A run id
         that already published returns its version without a second one.
         """
@@ -104,7 +105,7 @@ class ModelStore:
             if known_versions is not None:
                 known = known.unionByName(known_versions.select(known.columns))
             top = known.where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
-            version = int(time.time())
+            version = int(time.time()) if version is None else version
             if top is not None and version <= top:
                 version = int(top) + 1
             key = f"models/{model_name}/{version}/model.zip"

@@ -17,7 +17,7 @@ from churnkit.functions.text import clean_strings
 from churnkit.plans.modeling import champion
 from churnkit.plans.scoring import PREDICTION_COLUMNS, BatchScoring, ScoringStore
 from churnkit.plans.workspace import Workspace
-from churnkit.session import broadcast_if_small, path_exists
+from churnkit.session import broadcast_if_small
 from churnkit.sources import inbox
 from churnkit.sources.collection import COLLECTION_SCHEMA
 from churnkit.spec import DEFAULT_SPEC
@@ -27,35 +27,10 @@ log = logging.getLogger("churnkit")
 INBOX_FILES_SCHEMA = "file_name string, size_bytes bigint, landed_at timestamp"
 
 
-def _files(ws: Workspace, table: str) -> str:
-    """The table may be single files named after it or folders of part files."""
-    return f"{ws.data_dir}/{table}*.parquet"
-
-
 def _stream(spark: SparkSession, ws: Workspace, table: str, schema) -> DataFrame:
     """The files of one table as a stream; new ones are picked up as they
     arrive."""
-    return spark.readStream.schema(schema).parquet(_files(ws, table))
-
-
-def stream_folder(ws: Workspace, name: str, table: str) -> str:
-    """Where the stream ``name`` keeps its output and checkpoint.
-
-    A stream reads each file once and never notices that it was rewritten. So
-    the files are listed before each run, and once one that an earlier run may
-    have read has changed or gone, the stream begins anew in another folder.
-    """
-    spark = ws.spark
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_files(ws, table))
-    present = listing.select("path", "length", "modificationTime")
-    generation = 1
-    while True:
-        folder = ws.path("stream", f"{name}-{generation}")
-        known = f"{folder}/files"
-        if not path_exists(spark, f"{known}/_SUCCESS") or spark.read.parquet(known).exceptAll(present).isEmpty():
-            present.write.mode("overwrite").parquet(known)
-            return folder
-        generation += 1
+    return spark.readStream.schema(schema).parquet(ws.table_files(table))
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -86,7 +61,7 @@ def stream_dedupe_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, data_dir)
     _use_rocksdb_state(spark)
-    folder = stream_folder(ws, "snapshot", "subscriber_records")
+    folder = ws.lasting_folder("stream-snapshot", "subscriber_records")
     sink = f"{folder}/documents"
     source = _stream(spark, ws, "subscriber_records", COLLECTION_SCHEMA)
     deduped = clean_strings(source).dropDuplicates([DEFAULT_SPEC.doc_id])
@@ -113,7 +88,7 @@ def stream_inbox_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each inbox object once, when it lands; invalid objects go to
     the failed list of their micro-batch."""
     ws = Workspace(spark, data_dir)
-    folder = stream_folder(ws, "manifest", "inbox_files")
+    folder = ws.lasting_folder("stream-manifest", "inbox_files")
     out, failed = f"{folder}/manifest", f"{folder}/failed"
     lines = ws.table("inbox_lines")
 
@@ -148,7 +123,7 @@ def stream_score_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     the stream's ledger together with their predictions."""
     ws = Workspace(spark, data_dir)
     run_id = "stream"
-    folder = stream_folder(ws, "scoring", "inbox_files")
+    folder = ws.lasting_folder("stream-scoring", "inbox_files")
     scorer = BatchScoring(ws, run_id, champion(spark, data_dir), DEFAULT_SPEC, store_root=f"{folder}/scoring")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

@@ -126,13 +126,16 @@ def test_merge_is_order_independent(spark, sf01, tmp_path):
     docs = clean_collection(spark, sf01).where("customer_id IS NOT NULL")
     a = docs.where("written_at < timestamp'2026-03-15'")
     b = docs.where("written_at >= timestamp'2026-03-15'")
-    table = merge.KeyedTable(spark, str(tmp_path / "t"), "customer_id", ["written_at", "_id"])
-    table.merge(b, "b")
-    table.merge(a, "a")
-    table.merge(b, "b-again")
     expected = customers.merge_customer_snapshot(spark, sf01)
-    got = table.current()
+    table = merge.latest_table(spark, str(tmp_path / "t"), "customer_id", ["written_at", "_id"])
+    few = docs.limit(3)
+    for batch_id, batch in {"b": b, "a": a, "b-again": b, "none": a.limit(0), "few": few}.items():
+        got = table.merge(batch, batch_id)
+    assert got.columns == expected.columns
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    # The last merge rewrote only what it touched, and reading follows the list.
+    read = {f.rsplit("/", 3)[1] for f in table.current().inputFiles()}
+    assert len(read) > 1 and all(name.startswith("rows-") for name in read)
 
 
 def test_latest_prediction_per_customer(spark, sf01):

@@ -55,9 +55,9 @@ def test_stream_begins_anew_when_a_file_was_rewritten(spark, sf001, tmp_path):
     for _ in range(2):
         assert streams.stream_dedupe_documents(spark, str(tmp_path)).count() == len(set(table["_id"].to_pylist()))
     # A new file goes on with the same stream.
-    folder = streams.stream_folder(Workspace(spark, str(tmp_path)), "snapshot", "subscriber_records")
+    folder = Workspace(spark, str(tmp_path)).lasting_folder("stream-snapshot", "subscriber_records")
     pq.write_table(table.slice(0, 5), str(tmp_path / "subscriber_records_2.parquet"))
-    assert streams.stream_folder(Workspace(spark, str(tmp_path)), "snapshot", "subscriber_records") == folder
+    assert Workspace(spark, str(tmp_path)).lasting_folder("stream-snapshot", "subscriber_records") == folder
 
 
 def test_a_new_model_scores_all_files_again(spark, sf001, tmp_path):
