@@ -13,13 +13,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnkit.llm.shared import key_runs, run_starts, stored
+from churnkit.llm.packed import pack, unpack_all
+from churnkit.llm.shared import free_name, key_runs, run_starts, stored
 from churnkit.session import broadcast_if_small
 
 BLOCK = 64
-NEAR = 4  # words on either side of a seed that travel with it
+NEAR = 4  # words on either side of a seed that are compared first
 REACH = 32  # words on either side of lone matches that are compared at first
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+BUCKET_BYTES = 1 << 23  # of text in a bucket, on average
+MOST_TASKS = 10_000
+HELD = 1 << 21  # seeds that a task holds before it deals them out
+CROWD = 16  # seeds of one kind among them that go to the bucket of all texts
+SEEDS = (np.uint64, np.int64, np.int32, np.uint32)  # seed, document, place, nearby words
+MATCHES = (np.int64, np.int64, np.int32, np.int32, np.uint32)  # document, source, their places, nearby words that differ
 CHAINS = "doc_id long, chain int, start int, stop int, source_id long, source_start int, source_stop int, anchors binary"
 
 
@@ -76,14 +83,23 @@ def seeds(words: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray
     return chosen, hashes[chosen]
 
 
-def _neighbours(words: np.ndarray, places: np.ndarray, seed_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """16-bit hashes of the ``NEAR`` words before and after each seed, nearest
-    first, packed into one number each. Places outside the text have 0."""
-    short = np.pad(np.maximum(words.astype(np.uint16), 1), NEAR)
-    steps = np.arange(NEAR)
-    before = short[(places + NEAR - 1)[:, None] - steps]
-    after = short[(places + NEAR + seed_words)[:, None] + steps]
-    return before.view(np.int64).ravel(), after.view(np.int64).ravel()
+def _neighbours(words: np.ndarray, places: np.ndarray, seed_words: int) -> np.ndarray:
+    """4-bit hashes of the ``NEAR`` words before and after each seed in one
+    number. Places outside the text have 0."""
+    short = np.pad((1 + words % np.uint64(15)).astype(np.uint32), NEAR)
+    near = np.zeros(len(places), dtype=np.uint32)
+    for step in range(NEAR):
+        near |= short[places + NEAR - 1 - step] << np.uint32(4 * step)
+        near |= short[places + NEAR + seed_words + step] << np.uint32(4 * (NEAR + step))
+    return near
+
+
+def _surely_ends(differences: np.ndarray) -> np.ndarray:
+    """Whether an alignment surely ends close to a seed on both sides, given
+    the neighbours' hashes xor those in the other text. It does at a differing
+    word that another one follows closely."""
+    differ = (differences[:, None] >> np.arange(0, 32, 4, dtype=np.uint32)) & np.uint32(15) != 0
+    return (differ[:, :NEAR].sum(axis=1) > 1) & (differ[:, NEAR:].sum(axis=1) > 1)
 
 
 def _with_pairs(words: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
@@ -96,34 +112,82 @@ def _with_pairs(words: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.n
     return np.append(alone, places[:-1]), np.append(single, pairs)
 
 
-def _seed_rows(settings: Settings):
-    """Seeds of each text, alone and in pairs. Many texts may have a seed by
-    chance; the pair leads to one that has more of the same passage."""
+def _seed_buckets(settings: Settings, buckets: int):
+    """Seeds of all texts, alone and in pairs, packed by bucket.
+
+    Many texts may have a seed by chance; the pair leads to one that has more of
+    the same passage. A seed that very many texts have would fill its bucket. So
+    where a task holds more than ``CROWD`` of a kind, these are dealt into a
+    bucket of the task's own, and only the first also goes on.
+    """
+
+    def deal(held: list[tuple]) -> pa.RecordBatch:
+        seed, doc, place, near = map(np.concatenate, zip(*held))
+        order = np.lexsort((place, doc, seed))
+        columns = [c[order] for c in (seed, doc, place, near)]
+        cuts = run_starts(columns[0])
+        sizes = np.diff(cuts)
+        crowded = np.repeat(sizes > CROWD, sizes)
+        own = np.flatnonzero(crowded)
+        crowded[cuts[:-1]] = False
+        rest = np.flatnonzero(~crowded)
+        bucket = ((columns[0][rest] >> np.uint64(16)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        cuts = run_starts(bucket)
+        parts = [(int(bucket[a]), rest[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        if len(own):
+            parts.append((buckets + int(columns[0][own[0]] & np.uint64(0xFFFFFFFF)), own))
+        names, rows = zip(*parts)
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([pack([c[r] for c in columns]) for r in rows], pa.binary())], names=["bucket", "rows"])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            ids, places, hashes, sizes, before, after = batch.column(0).to_numpy(), [], [], [], [], []
-            for text in batch.column(1):
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = _word_hashes(words_of(text.as_py()))
                 place, seed = _with_pairs(words, settings)
-                places.append(place)
-                hashes.append(seed)
-                sizes.append(len(place))
                 if len(place):
-                    behind, ahead = _neighbours(words, place, settings.seed_words)
-                    before.append(behind)
-                    after.append(ahead)
-            if sum(sizes):
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(hashes).view(np.int64)),
-                        pa.array(np.repeat(ids, sizes)),
-                        pa.array(np.concatenate(places).astype(np.int32)),
-                        pa.array(np.concatenate(before)),
-                        pa.array(np.concatenate(after)),
-                    ],
-                    names=["seed", "doc_id", "place", "before", "after"],
-                )
+                    near = _neighbours(words, place, settings.seed_words)
+                    held.append((seed >> np.uint64(16), np.full(len(place), doc_id), place.astype(np.int32), near))
+                    size += len(place)
+                if size >= HELD:
+                    yield deal(held)
+                    held, size = [], 0
+        if held:
+            yield deal(held)
+
+    return rows
+
+
+def _matches(seed: np.ndarray, doc: np.ndarray, place: np.ndarray, near: np.ndarray) -> list[np.ndarray]:
+    """Each seed of a document joined to the first document that has it, and to
+    the nearest earlier one."""
+    order = np.lexsort((place, doc, seed))
+    seed, doc, place, near = (c[order] for c in (seed, doc, place, near))
+    cuts = run_starts(seed)
+    first = np.repeat(cuts[:-1], np.diff(cuts))
+    begins = run_starts(seed, doc)
+    before = np.repeat(np.append(0, begins[:-2]) if len(begins) > 1 else begins[:0], np.diff(begins))
+    later = np.flatnonzero(doc > doc[first])
+    again = later[before[later] > first[later]]
+    again = again[doc[before[again]] > doc[first[again]]]
+    one, other = np.append(later, again), np.append(first[later], before[again])
+    return [doc[one], doc[other], place[one], place[other], near[one] ^ near[other]]
+
+
+def _match_parts(parts: int):
+    """Matches in each bucket, packed by parts of the documents."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in key_runs(batches, ["bucket"]):
+            cuts = run_starts(table.column("bucket").to_numpy())
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                found = _matches(*unpack_all(table.column("rows").slice(a, b - a).to_pylist(), SEEDS))
+                part = ((found[0].astype(np.uint64) * MIXER >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                order = np.lexsort((found[1], found[0], part))
+                part, found = part[order], [c[order] for c in found]
+                ends = run_starts(part) if len(part) else np.zeros(1, dtype=np.int64)
+                packed = [pack([c[i:j] for c in found]) for i, j in zip(ends[:-1], ends[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(part[ends[:-1]], pa.int64()), pa.array(packed, pa.binary())], names=["part", "rows"])
 
     return rows
 
@@ -176,52 +240,38 @@ def _insert(tree, matches, order, score, places, others, cost) -> None:
             at += at & -at
 
 
-def _equal_neighbours(differences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How many of the nearest words agree, and whether an alignment surely
-    ends there, as it does at a differing word that another one follows
-    closely."""
-    differ = differences.view(np.uint16).reshape(-1, NEAR) != 0
-    return differ.argmax(axis=1), differ.sum(axis=1) > 1
-
-
 def _chain_rows(settings: Settings):
-    """Chains of the matches of each two documents. A lone match whose
-    neighbouring words already end its alignment is given with its final
-    bounds and without anchors, if these hold ``min_words``."""
+    """Chains of the matches of each two documents. A lone match goes if its
+    alignment surely ends before it has ``min_words``."""
     kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
     names = ["doc_id", "chain", "start", "stop", "source_id", "source_start", "source_stop", "anchors"]
     width = settings.seed_words
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in key_runs(batches, ["doc_id"]):
-            keys = ("doc_id", "source_id", "place", "source_place")
-            once = run_starts(*(table.column(c).to_numpy() for c in keys))[:-1]
-            if len(once) < table.num_rows:  # matches of a seed and of its pair
-                table = table.take(once)
-            doc, source, place, other = (table.column(c).to_numpy() for c in keys)
-            behind, ends_behind = _equal_neighbours(table.column("before").to_numpy())
-            ahead, ends_ahead = _equal_neighbours(table.column("after").to_numpy())
-            cuts = run_starts(doc, source)
-            firsts, sizes = cuts[:-1], np.diff(cuts)
-            final = (sizes == 1) & ends_behind[firsts] & ends_ahead[firsts]
-            i = firsts[final]
-            i = i[behind[i] + width + ahead[i] >= settings.min_words]
-            columns = (doc[i], np.zeros(len(i)), place[i] - behind[i], place[i] + width + ahead[i],
-                       source[i], other[i] - behind[i], other[i] + width + ahead[i])
-            arrays = [pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.nulls(len(i), pa.binary())], names=names)
+    def chained(doc: np.ndarray, source: np.ndarray, place: np.ndarray, other: np.ndarray, differences: np.ndarray) -> Iterator[tuple]:
+        order = np.lexsort((other, place, source, doc))
+        order = order[run_starts(*(c[order] for c in (doc, source, place, other)))[:-1]]  # a seed and its pair may match alike
+        doc, source, place, other, differences = (c[order] for c in (doc, source, place, other, differences))
+        cuts = run_starts(doc, source)
+        firsts, sizes = cuts[:-1], np.diff(cuts)
+        if width + 2 * NEAR < settings.min_words:
+            kept = (sizes > 1) | ~_surely_ends(differences[firsts])
+            firsts, sizes = firsts[kept], sizes[kept]
+        for a, n in zip(firsts.tolist(), sizes.tolist()):
+            x, y = place[a : a + n], other[a : a + n]
+            straight = n == 1 or (np.ptp(x - y) == 0 and np.diff(x).max() * 2 * settings.gap_cost < width)
+            for number, chain in enumerate([range(n)] if straight else chains(x, y, settings), a):
+                chain = list(chain)
+                anchors = np.stack([x[chain], y[chain]]).astype(np.int32)
+                yield (int(doc[a]), number, int(x[chain[0]]), int(x[chain[-1]]) + width, int(source[a]),
+                       int(y[chain[0]]), int(y[chain[-1]]) + width, anchors.tobytes())
 
-            out = []
-            for a, n in zip(firsts[~final].tolist(), sizes[~final].tolist()):
-                x, y = place[a : a + n], other[a : a + n]
-                straight = n == 1 or (np.ptp(x - y) == 0 and np.diff(x).max() * 2 * settings.gap_cost < width)
-                for number, chain in enumerate([range(n)] if straight else chains(x, y, settings), a):
-                    chain = list(chain)
-                    anchors = np.stack([x[chain], y[chain]]).astype(np.int32)
-                    out.append((int(doc[a]), number, int(x[chain[0]]), int(x[chain[-1]]) + width, int(source[a]),
-                                int(y[chain[0]]), int(y[chain[-1]]) + width, anchors.tobytes()))
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in key_runs(batches, ["part"]):
+            cuts = run_starts(table.column("part").to_numpy())
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                out = list(chained(*unpack_all(table.column("rows").slice(a, b - a).to_pylist(), MATCHES)))
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=names)
 
     return rows
 
@@ -469,39 +519,23 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     or overlap form one passage, whichever documents they come from.
 
     Each chosen seed, and each pair of neighbouring ones, is joined to the first
-    document that has it, so a passage that many documents share gives each of
-    them few links, not all pairs. A passage is missed if every pair of its
-    seeds also stands in some other, earlier document.
+    document that has it and to the nearest earlier one, so a passage that many
+    documents share gives each of them few links, not all pairs. Seeds travel
+    packed, in buckets whose number grows with the texts.
     Words are told apart by ASCII white space and compared without regard to
     A-Z case. Null or short texts have no passages, and rows without
     ``doc_id`` are not compared; rows that repeat a ``doc_id`` count as one
     document. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-    seeded = stored(texts.mapInArrow(_seed_rows(settings), "seed long, doc_id long, place int, before long, after long"))
-    # Stored, so that the join can split the rows of a seed that is very common.
-    first = stored(
-        seeded.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "place", "before", "after")).alias("first"), F.max("doc_id").alias("last_id"))
-        .where("first.doc_id < last_id")
-        .select("seed", *[F.col(f"first.{c}").alias(f"source_{n}") for c, n in (("doc_id", "id"), ("place", "place"), ("before", "before"), ("after", "after"))])
-    )
-    matches = seeded.join(first, "seed").where("doc_id > source_id").select(
-        "doc_id", "source_id", "place", "source_place",
-        *[F.col(side).bitwiseXOR(F.col(f"source_{side}")).alias(side) for side in ("before", "after")],
-    )
-    chained = stored(
-        matches.repartition("doc_id")
-        .sortWithinPartitions("doc_id", "source_id", "place", "source_place")
-        .mapInArrow(_chain_rows(settings), CHAINS)
-    )
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    tasks = min(buckets, MOST_TASKS)
+    seeded = texts.mapInArrow(_seed_buckets(settings, buckets), "bucket long, rows binary")
+    matches = seeded.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(_match_parts(buckets), "part long, rows binary")
+    chained = stored(matches.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(_chain_rows(settings), CHAINS))
     blocks = texts.mapInArrow(_block_rows, "text_id long, block int, words binary")
-    final = chained.where("anchors is null").select(
-        "doc_id", F.col("start").alias("start_word"), F.col("stop").alias("end_word"), "source_id",
-        "source_start", F.col("source_stop").alias("source_end"), F.lit(1.0).alias("similarity"),
-    )
-    aligned = final.unionByName(stored(
-        _requests(chained.where("anchors is not null"), settings)
+    aligned = stored(
+        _requests(chained, settings)
         .join(blocks, ["text_id", "block"])
         .repartition("doc_id", "chain")
         .sortWithinPartitions("doc_id", "chain", "side", "block", "words")
@@ -509,7 +543,7 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
             _aligned_rows(settings),
             "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, similarity double",
         )
-    ))
+    )
     length = F.col("end_word") - F.col("start_word")
     stretch = F.struct("source_id", "source_start", "source_end", length.alias("aligned_words"), "similarity")
     return (
@@ -604,9 +638,10 @@ def remove_repeated_passages(docs: DataFrame, settings: Settings = Settings()) -
     joined = docs.join(broadcast_if_small(spans, spans.count()), docs["doc_id"] == spans["cut_id"], "left")
     text = cut_words(docs["text"], spans["cut_spans"])
     columns = [text.alias(c) if c == "text" else docs[c] for c in docs.columns]
-    rest = joined.select(*columns, spans["cut_id"].alias("_cut_id"))
-    rest = rest.where("_cut_id is null or trim(text) != ''")
+    mark = free_name(docs)
+    rest = joined.select(*columns, spans["cut_id"].alias(mark))
+    rest = rest.where(F.col(mark).isNull() | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
-        counted = F.when(F.col("_cut_id").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        counted = F.when(F.col(mark).isNull(), F.col("n_chars")).otherwise(F.length("text"))
         rest = rest.withColumn("n_chars", counted.cast(docs.schema["n_chars"].dataType))
     return rest.select(*docs.columns)

@@ -24,6 +24,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame) -> str:
+    """A column name that ``df`` does not have."""
+    longest = max(df.columns, key=len, default="")
+    return f"{longest}_"
+
+
 def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Cut a stream of batches sorted by ``keys`` where the keys change, so
     that no run of equal keys is spread over two tables. Only the last,

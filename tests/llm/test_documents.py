@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from churnkit.llm import bpe, fixity, language, mixing, order_minhash, passages, queries, sharding, simhash
+from churnkit.llm import bpe, fixity, language, mixing, order_minhash, packed, passages, queries, sharding, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, component string, size string, place int, copies int"
 VOWELS, CONSONANTS = "aeiou", "bdfgklmnprstvz"
@@ -320,11 +320,44 @@ def test_neighbouring_words_end_a_lone_match_where_its_alignment_does():
         i, j = int(rng.integers(0, len(one) - 4)), int(rng.integers(0, len(other) - 4))
         other[j : j + 5] = one[i : i + 5]
         sides = [passages._neighbours(words, np.array([at]), 5) for words, at in ((one, i), (other, j))]
-        (behind, behind_ends), (ahead, ahead_ends) = (passages._equal_neighbours(a ^ b) for a, b in zip(*sides))
-        if behind_ends[0] and ahead_ends[0]:
+        if passages._surely_ends(sides[0] ^ sides[1])[0]:
             ended += 1
-            start, stop, other_start, other_stop, same = passages.align(one, other, np.array([[i], [j]]), 5)
-            assert (start, stop) == (i - behind[0], i + 5 + ahead[0])
-            assert (other_start, other_stop) == (j - behind[0], j + 5 + ahead[0])
-            assert same == stop - start
+            start, stop, other_start, other_stop, _ = passages.align(one, other, np.array([[i], [j]]), 5)
+            assert i - start < passages.NEAR and stop - i - 5 < passages.NEAR
+            assert j - other_start < passages.NEAR and other_stop - j - 5 < passages.NEAR
     assert ended > 50
+
+
+def own_words(mark: str) -> list[str]:
+    """Words that no other document has."""
+    return [f"{mark}n{i}" for i in range(30)]
+
+
+def test_overlapping_parts_in_earlier_documents_hide_no_passage(spark):
+    """Made up: each passage of 60 words stands in two documents, and two
+    earlier ones hold its first and its last 35 words."""
+    rows, expected = [], set()
+    for n in range(20):
+        shared = words(300 + n, 60)
+        parts = [shared[:35], shared[25:], shared, shared]
+        rows += [(100 * k + n, " ".join([*own_words(f"a{n}b{k}"), *part, *own_words(f"c{n}d{k}")])) for k, part in enumerate(parts)]
+        expected.add((300 + n, 30, 90, 200 + n))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {tuple(r)[:4] for r in found} == expected
+
+
+def test_crowded_seeds_keep_their_passages(spark):
+    """Made up: a passage in very many documents, some of them repeated."""
+    shared = words(77, 60)
+    rows = [(i, " ".join([*own_words(f"a{i}"), *shared, *own_words(f"b{i}")])) for i in range(150)]
+    table = spark.createDataFrame([*rows, *rows[:5], (None, rows[0][1])], "doc_id long, text string").repartition(3)
+    found = passages.repeated_passages(table).collect()
+    assert sorted(tuple(r)[:3] for r in found) == [(i, 30, 90) for i in range(1, 150)]
+
+
+def test_packed_columns_come_back():
+    draw = np.random.default_rng(1)
+    columns = [np.sort(draw.integers(0, 2**48, 50)).astype(np.uint64), draw.integers(-9, 2**60, 50), draw.integers(0, 99, 50).astype(np.int32)]
+    kinds = tuple(c.dtype.type for c in columns)
+    for part in (columns, [c[:0] for c in columns], [c[:1] for c in columns]):
+        assert all((a == b).all() and a.dtype == b.dtype for a, b in zip(packed.unpack(packed.pack(part), kinds), part))
