@@ -21,7 +21,7 @@ def unpack(data: bytes, kinds: tuple[type, ...]) -> list[np.ndarray]:
     sizes = [np.dtype(k).itemsize for k in kinds]
     rows = len(planes) // sum(sizes)
     parts = np.split(planes, np.cumsum(sizes)[:-1] * rows)
-    columns = [np.ascontiguousarray(p.reshape(-1, rows).T).view(k).ravel() for p, k in zip(parts, kinds)]
+    columns = [np.ascontiguousarray(p.reshape(size, rows).T).view(k).ravel() for p, k, size in zip(parts, kinds, sizes)]
     return [np.cumsum(columns[0], dtype=kinds[0]), *columns[1:]]
 
 

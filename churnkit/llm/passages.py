@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -66,21 +66,23 @@ def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
     return values
 
 
-def seeds(words: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the chosen seeds of a text, given its words'
-    hashes: the smallest hash in each window of neighbouring seeds."""
-    k = settings.seed_words
-    if len(words) < k:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = words[: len(words) - k + 1].copy()
-    for i in range(1, k):
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * MIXER + words[i : len(words) - k + 1 + i]
-    hashes = (hashes ^ (hashes >> np.uint64(32))) * MIXER
-    width = min(settings.window, len(hashes))
+def _run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words, given the words' hashes."""
+    count = max(0, len(words) - size + 1)
+    hashes = words[:count].copy()
+    for i in range(1, size):
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * MIXER + words[i : count + i]
+    return (hashes ^ (hashes >> np.uint64(32))) * MIXER
+
+
+def _chosen(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Places of the smallest hash in each window of neighbouring ones."""
+    if not len(hashes):
+        return np.empty(0, np.int64)
+    width = min(window, len(hashes))
     lowest = _sliding(hashes, width, np.minimum)
     pad = np.zeros(width - 1, dtype=np.uint64)
-    chosen = np.flatnonzero(_sliding(np.concatenate([pad, lowest, pad]), width, np.maximum) == hashes)
-    return chosen, hashes[chosen]
+    return np.flatnonzero(_sliding(np.concatenate([pad, lowest, pad]), width, np.maximum) == hashes)
 
 
 def _neighbours(words: np.ndarray, places: np.ndarray, seed_words: int) -> np.ndarray:
@@ -102,14 +104,16 @@ def _surely_ends(differences: np.ndarray) -> np.ndarray:
     return (differ[:, :NEAR].sum(axis=1) > 1) & (differ[:, NEAR:].sum(axis=1) > 1)
 
 
-def _with_pairs(words: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Seeds of a text, and each two of the wider choice that follow each other
-    as one more seed at the place of the first."""
-    alone, single = seeds(words, settings)
-    places, hashes = seeds(words, replace(settings, window=settings.pair_window))
+def seeds(words: np.ndarray, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the chosen seeds of a text, given its words' hashes,
+    and each two of the wider choice that follow each other as one more seed at
+    the place of the first."""
+    every = _run_hashes(words, settings.seed_words)
+    alone, wide = _chosen(every, settings.window), _chosen(every, settings.pair_window)
+    hashes = every[wide]
     mixed = (hashes[:-1] ^ (hashes[:-1] >> np.uint64(31))) * MIXER + hashes[1:]
     pairs = (mixed ^ (mixed >> np.uint64(32))) * MIXER
-    return np.append(alone, places[:-1]), np.append(single, pairs)
+    return np.append(alone, wide[:-1]), np.append(every[alone], pairs)
 
 
 def _seed_buckets(settings: Settings, buckets: int):
@@ -144,7 +148,7 @@ def _seed_buckets(settings: Settings, buckets: int):
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = _word_hashes(words_of(text.as_py()))
-                place, seed = _with_pairs(words, settings)
+                place, seed = seeds(words, settings)
                 if len(place):
                     near = _neighbours(words, place, settings.seed_words)
                     held.append((seed >> np.uint64(16), np.full(len(place), doc_id), place.astype(np.int32), near))
@@ -547,8 +551,7 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     length = F.col("end_word") - F.col("start_word")
     stretch = F.struct("source_id", "source_start", "source_end", length.alias("aligned_words"), "similarity")
     return (
-        aligned.join(_merged(aligned), "doc_id")
-        .where("start_word >= passage_start and end_word <= passage_end")
+        _in_passages(aligned)
         .groupBy("doc_id", "passage_start", "passage_end")
         .agg(
             F.max_by(stretch, F.struct(length, "similarity", -F.col("source_id"), -F.col("source_start"))).alias("longest"),
@@ -573,31 +576,25 @@ def _requests(chained: DataFrame, settings: Settings) -> DataFrame:
     return side(0, "doc_id", "start", "stop").unionByName(side(1, "source_id", "source_start", "source_stop"))
 
 
-def _merged(aligned: DataFrame) -> DataFrame:
-    """Unions of the stretches of each document that touch or overlap."""
+def _in_passages(aligned: DataFrame) -> DataFrame:
+    """``aligned`` with the passage of each stretch: the union of the stretches
+    of its document that touch or overlap."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_runs(batches, ["doc_id"]):
             doc, start, stop = (table.column(c).to_numpy() for c in ("doc_id", "start_word", "end_word"))
-            cuts, out = run_starts(doc), []
+            cuts = run_starts(doc)
+            first, last = np.empty(len(doc), dtype=np.int32), np.empty(len(doc), dtype=np.int32)
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 reach = np.maximum.accumulate(stop[a:b])
-                new = np.append(True, start[a + 1 : b] > reach[:-1])
-                begins = np.flatnonzero(new)
-                ends = reach[np.append(begins[1:], b - a) - 1]
-                out += [(doc[a], s, e) for s, e in zip(start[a:b][begins], ends)]
-            if out:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32()))],
-                    names=["doc_id", "passage_start", "passage_end"],
-                )
-
-    return (
-        aligned.select("doc_id", "start_word", "end_word")
-        .repartition("doc_id")
-        .sortWithinPartitions("doc_id", "start_word")
-        .mapInArrow(merge, "doc_id long, passage_start int, passage_end int")
-    )
+                begins = np.flatnonzero(np.append(True, start[a + 1 : b] > reach[:-1]))
+                ends = np.append(begins[1:], b - a)
+                first[a:b], last[a:b] = np.repeat(start[a:b][begins], ends - begins), np.repeat(reach[ends - 1], ends - begins)
+            yield from table.append_column("passage_start", pa.array(first)).append_column("passage_end", pa.array(last)).to_batches()
+
+    columns = ", ".join(f"{name} {kind}" for name, kind in aligned.dtypes)
+    ordered = aligned.repartition("doc_id").sortWithinPartitions("doc_id", "start_word")
+    return ordered.mapInArrow(merge, f"{columns}, passage_start int, passage_end int")
 
 
 def cut_words(text: Column, spans: Column) -> Column:
