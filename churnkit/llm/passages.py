@@ -244,6 +244,35 @@ def _insert(tree, matches, order, score, places, others, cost) -> None:
             at += at & -at
 
 
+def _needed_sources(doc: np.ndarray, place: np.ndarray, other: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, settings: Settings) -> np.ndarray:
+    """Runs of matches with one source that no other source of the document
+    makes up for, as one does that has all their seeds in the same order and
+    about as far apart. Copies have many such sources in common."""
+    needed = np.ones(len(firsts), dtype=bool)
+    cuts = run_starts(doc[firsts]) if len(firsts) else np.zeros(1, dtype=np.int64)
+    for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        if b - a == 1:
+            continue
+        having: dict[int, list[dict[int, int]]] = {}
+        for i in (a + np.argsort(-sizes[a:b], kind="stable")).tolist():
+            run = slice(firsts[i], firsts[i] + sizes[i])
+            mine = dict(zip(place[run].tolist(), other[run].tolist()))
+            if any(_has_all(others, mine, settings) for others in having.get(next(iter(mine)), ())):
+                needed[i] = False
+                continue
+            for at in mine:
+                having.setdefault(at, []).append(mine)
+    return needed
+
+
+def _has_all(others: dict[int, int], mine: dict[int, int], settings: Settings) -> bool:
+    if not mine.keys() <= others.keys():
+        return False
+    found, (first, *_, last) = [others[at] for at in mine], (*mine, *mine)
+    spare = (1 - settings.min_similarity) * settings.min_words
+    return all(x < y for x, y in zip(found, found[1:])) and abs(found[-1] - found[0] - last + first) <= spare
+
+
 def _chain_rows(settings: Settings):
     """Chains of the matches of each two documents. A lone match goes if its
     alignment surely ends before it has ``min_words``."""
@@ -260,7 +289,8 @@ def _chain_rows(settings: Settings):
         if width + 2 * NEAR < settings.min_words:
             kept = (sizes > 1) | ~_surely_ends(differences[firsts])
             firsts, sizes = firsts[kept], sizes[kept]
-        for a, n in zip(firsts.tolist(), sizes.tolist()):
+        needed = _needed_sources(doc, place, other, firsts, sizes, settings)
+        for a, n in zip(firsts[needed].tolist(), sizes[needed].tolist()):
             x, y = place[a : a + n], other[a : a + n]
             straight = n == 1 or (np.ptp(x - y) == 0 and np.diff(x).max() * 2 * settings.gap_cost < width)
             for number, chain in enumerate([range(n)] if straight else chains(x, y, settings), a):
