@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.llm.shared import stored
+from churnkit.llm.shared import free_name, stored
 from churnkit.session import BROADCAST_ROW_LIMIT
 
 MOST_COPIES = 2
@@ -198,8 +198,10 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share
 
 def repeat_documents(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5) -> DataFrame:
     """``docs`` mixed to the targets: every row as often as its ``copies``
-    say. Rows that repeat a ``doc_id`` share one decision."""
+    say. Rows that repeat a ``doc_id``, or have none, share one decision. An
+    empty table stays empty."""
     copies = mix_documents(docs, weights, share).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("mixed_copies"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"])).where("mixed_copies > 0")
-    times = F.explode(F.sequence(F.lit(1), F.col("mixed_copies"))).alias("mixed_copy")
-    return joined.select(*[docs[c] for c in docs.columns], times).drop("mixed_copy")
+    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["mixed_id"])).where(copies["mixed_copies"] > 0)
+    copy = free_name(docs)
+    times = F.explode(F.sequence(F.lit(1), copies["mixed_copies"])).alias(copy)
+    return joined.select(*[docs[c] for c in docs.columns], times).drop(copy)

@@ -164,17 +164,21 @@ def _seed_buckets(settings: Settings, buckets: int):
 
 def _matches(seed: np.ndarray, doc: np.ndarray, place: np.ndarray, near: np.ndarray) -> list[np.ndarray]:
     """Each seed of a document joined to the first document that has it, and to
-    the nearest earlier one."""
+    the nearest earlier one. Where a document repeats a seed, its places are
+    joined to those in the other document in turn, so that texts which repeat a
+    word or a line all along meet in few chains."""
     order = np.lexsort((place, doc, seed))
+    order = order[run_starts(*(c[order] for c in (seed, doc, place)))[:-1]]  # rows may repeat a document
     seed, doc, place, near = (c[order] for c in (seed, doc, place, near))
-    cuts = run_starts(seed)
-    first = np.repeat(cuts[:-1], np.diff(cuts))
-    begins = run_starts(seed, doc)
-    before = np.repeat(np.append(0, begins[:-2]) if len(begins) > 1 else begins[:0], np.diff(begins))
-    later = np.flatnonzero(doc > doc[first])
-    again = later[before[later] > first[later]]
-    again = again[doc[before[again]] > doc[first[again]]]
-    one, other = np.append(later, again), np.append(first[later], before[again])
+    begins = run_starts(seed, doc)  # of the places of one seed in one document
+    sizes = np.diff(begins)
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    seeds_begin = run_starts(seed)
+    first = np.repeat(run[seeds_begin[:-1]], np.diff(seeds_begin))
+    turn = np.arange(len(seed)) - begins[run]
+    one = np.concatenate([np.flatnonzero(run > first), np.flatnonzero(run > first + 1)])
+    source = np.append(first[run > first], run[run > first + 1] - 1)
+    other = begins[source] + turn[one] % sizes[source]
     return [doc[one], doc[other], place[one], place[other], near[one] ^ near[other]]
 
 

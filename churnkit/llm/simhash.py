@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import connected_components
-from churnkit.llm.shared import key_runs, run_starts, stored
+from churnkit.llm.shared import free_name, key_runs, run_starts, stored
 
 SEED = 42
 HALF = 32
@@ -152,8 +152,9 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     row = F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if "map<" not in kind])
     groups = _grouped(docs, shingle_words, max_bits, row.alias("row_hash"))
     kept = groups.where("doc_id is not null").groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint", "row_hash")).alias("first"))
-    kept = kept.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.row_hash").alias("_kept_hash"))
-    marked = docs.withColumn("_row_hash", row)
-    same = (F.col("doc_id") == F.col("_kept_id")) & (F.col("_row_hash") == F.col("_kept_hash"))
-    named = marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_row_hash"]).drop("_row_hash")
+    kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.row_hash").alias("kept_hash"))
+    mark = free_name(docs)
+    marked = docs.withColumn(mark, row)
+    same = (marked["doc_id"] == kept["kept_id"]) & (marked[mark] == kept["kept_hash"])
+    named = marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", mark]).drop(mark)
     return named.unionByName(docs.where(docs["doc_id"].isNull()))
