@@ -20,7 +20,7 @@ def docs(spark):
     shared = words(1, 70)
     rows = [(i, " ".join(words(20 + i, 40 + i)), "xx" if i % 2 else None, f"s{i % 3}") for i in range(30)]
     rows += [(30 + i, " ".join([*words(60 + i, 40), *shared, *words(70 + i, 40)]), "xx", "s0") for i in range(2)]
-    rows += [(40, rows[3][1], "xx", "s1"), (41, None, "xx", None), (42, "12 34", None, "s1"), (43, "", None, "s2"), rows[5], (None, " ".join(words(99, 30)), "xx", "s1")]
+    rows += [(40, rows[15][1], "xx", "s1"), (41, None, "xx", None), (42, "12 34", None, "s1"), (43, "", None, "s2"), rows[5], (None, " ".join(words(99, 30)), "xx", "s1")]
     return spark.createDataFrame([(*r, *range(len(CLASHING))) for r in rows], SCHEMA).repartition(3).cache()
 
 
@@ -45,9 +45,9 @@ def test_each_stage_keeps_what_it_should(docs):
     everyone = Counter(r["doc_id"] for r in docs.collect())
     kept = {name: Counter(r["doc_id"] for r in stage(docs).collect()) for name, stage in STAGES.items()}
     assert everyone - kept["languages"] == Counter([41, 42, 43])
-    # 40 repeats text 3; 43 is as wordless as 41; row 5 stands there twice.
+    # 40 repeats text 15; 43 is as wordless as 41; row 5 stands there twice.
     assert everyone - kept["near duplicates"] == Counter([40, 43, 5])
-    assert everyone - kept["passages"] == Counter([40])  # all of it stands in document 3
+    assert everyone - kept["passages"] == Counter([40])  # all of it stands in document 15
     cut = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(docs).collect()}
     assert len(cut[30].split()) == 150 and len(cut[31].split()) == 80
     assert kept["mixing"][41] == kept["mixing"][43] == 1 and sum(kept["mixing"].values()) > sum(everyone.values())
