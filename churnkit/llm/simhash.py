@@ -150,11 +150,14 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     different groups, each stays. Documents without a ``doc_id`` stay, since
     nothing names them."""
     row = F.xxhash64(*[F.col(c) for c, kind in docs.dtypes if "map<" not in kind])
-    groups = _grouped(docs, shingle_words, max_bits, row.alias("row_hash"))
+    groups = stored(_grouped(docs, shingle_words, max_bits, row.alias("row_hash")))
     kept = groups.where("doc_id is not null").groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint", "row_hash")).alias("first"))
     kept = kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.row_hash").alias("kept_hash"))
     mark = free_name(docs)
     marked = docs.withColumn(mark, row)
     same = (marked["doc_id"] == kept["kept_id"]) & (marked[mark] == kept["kept_hash"])
-    named = marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", mark]).drop(mark)
+    named = marked.join(kept, same, "left_semi")
+    if not groups.groupBy("doc_id", "row_hash").count().where("count > 1 and doc_id is not null").isEmpty():
+        named = named.dropDuplicates(["doc_id", mark])  # moves whole texts, so only where rows are repeated
+    named = named.drop(mark)
     return named.unionByName(docs.where(docs["doc_id"].isNull()))
