@@ -203,6 +203,8 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids)))
                 texts = pa.array([encoder.decode(x.tolist()) for x in ids], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), lists, texts], names=["doc_id", "token_ids", "decoded"])
+        # The worker lives on, and what follows needs its memory.
+        encoder.chunks.older, encoder.fits.older = {}, {}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {kind}, token_ids array<int>, decoded string")

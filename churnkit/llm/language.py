@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,18 +130,18 @@ def learn(labelled: DataFrame, profile: Profile = Profile()) -> dict[str, np.nda
     if share < 1:
         known = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(share * 1_000_003))
 
-    def add_up(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, sums = Encoder(profile), {}
         for part in parts:
-            for text, lang in zip(part["text"], part["lang"]):
-                vector = encoder.bundle(text)
+            for text, lang in zip(part.column(0), part.column(1).to_pylist()):
+                vector = encoder.bundle(text.as_py())
                 if vector is not None:
                     sums[lang] = sums.get(lang, 0) + vector.astype(np.float64)
-        if sums:
-            yield pd.DataFrame({"lang": list(sums), "total": [v.tolist() for v in sums.values()]})
+        totals = pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), totals], names=["lang", "total"])
 
     totals = (
-        known.mapInPandas(add_up, "lang string, total array<double>")
+        known.mapInArrow(add_up, "lang string, total array<double>")
         .select("lang", F.posexplode("total").alias("place", "value"))
         .groupBy("lang", "place")
         .agg(F.sum("value").alias("value"))
@@ -165,18 +165,18 @@ def language(text: Column, prototypes: dict[str, np.ndarray], profile: Profile =
     names = sorted(prototypes)
     matrix = np.array([prototypes[n] for n in names], dtype=np.float32).reshape(len(names), profile.dimensions)
 
-    @F.pandas_udf("lang string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(profile)
         for texts in batches:
             langs, scores = [], []
             for text in texts:
-                vector = encoder.bundle(text) if names else None
+                vector = encoder.bundle(text.as_py()) if names else None
                 cosines = matrix @ vector if vector is not None else None
                 best = None if cosines is None else int(cosines.argmax())
                 langs.append(UNDETERMINED if best is None else names[best])
                 scores.append(0.0 if best is None else min(1.0, max(0.0, float(cosines[best]))))
-            yield pd.DataFrame({"lang": langs, "score": scores})
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
 
     return identify(text)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -41,9 +40,9 @@ def text_fingerprint(text: str | None, shingle_words: int = 3) -> int:
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
     """Column form of :func:`text_fingerprint`."""
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_fingerprint(t, shingle_words) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array([text_fingerprint(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return simhash(text)
 
