@@ -32,6 +32,10 @@ class Memo(dict):
         super().__init__()
         self.make, self.older = make, {}
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
     def __missing__(self, key):
         if len(self) >= CACHED:
             self.older = dict(self)
@@ -204,7 +208,8 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
                 texts = pa.array([encoder.decode(x.tolist()) for x in ids], pa.string())
                 yield pa.RecordBatch.from_arrays([part.column(0), lists, texts], names=["doc_id", "token_ids", "decoded"])
         # The worker lives on, and what follows needs its memory.
-        encoder.chunks.older, encoder.fits.older = {}, {}
+        encoder.chunks.forget()
+        encoder.fits.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {kind}, token_ids array<int>, decoded string")
