@@ -15,6 +15,8 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from churnkit.llm.shared import tidy
+
 # Stands for the end-of-word suffix while a word is matched.
 END = "\n"
 CACHED = 150_000
@@ -212,4 +214,4 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
         encoder.fits.forget()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(code, f"doc_id {kind}, token_ids array<int>, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(tidy(code), f"doc_id {kind}, token_ids array<int>, decoded string")

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.llm.shared import tidy
+
 UNDETERMINED = "und"
 SPACE = ord(" ")
 # N-grams whose vectors are gathered at once; they stay in the processor's cache.
@@ -141,7 +143,7 @@ def learn(labelled: DataFrame, profile: Profile = Profile()) -> dict[str, np.nda
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), totals], names=["lang", "total"])
 
     totals = (
-        known.mapInArrow(add_up, "lang string, total array<double>")
+        known.mapInArrow(tidy(add_up), "lang string, total array<double>")
         .select("lang", F.posexplode("total").alias("place", "value"))
         .groupBy("lang", "place")
         .agg(F.sum("value").alias("value"))
@@ -177,6 +179,7 @@ def language(text: Column, prototypes: dict[str, np.ndarray], profile: Profile =
                 langs.append(UNDETERMINED if best is None else names[best])
                 scores.append(0.0 if best is None else min(1.0, max(0.0, float(cosines[best]))))
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return identify(text)
 

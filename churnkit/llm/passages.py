@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.packed import pack, unpack_all
-from churnkit.llm.shared import free_name, key_runs, run_starts, stored
+from churnkit.llm.shared import free_name, key_runs, run_starts, stored, tidy
 from churnkit.session import broadcast_if_small
 
 BLOCK = 64
 NEAR = 4  # words on either side of a seed that are compared first
 REACH = 32  # words on either side of lone matches that are compared at first
 MIXER = np.uint64(0x9E3779B97F4A7C15)
-BUCKET_BYTES = 1 << 23  # of text in a bucket, on average
+BUCKET_BYTES = 1 << 21  # of text in a bucket, on average
 MOST_TASKS = 10_000
 HELD = 1 << 19  # seeds that a task holds before it deals them out
 CROWD = 16  # seeds of one kind among them that go to the bucket of all texts
@@ -567,18 +567,18 @@ def repeated_passages(docs: DataFrame, settings: Settings = Settings()) -> DataF
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
-    tasks = min(buckets, MOST_TASKS)
-    seeded = texts.mapInArrow(_seed_buckets(settings, buckets), "bucket long, rows binary")
-    matches = seeded.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(_match_parts(buckets), "part long, rows binary")
-    chained = stored(matches.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(_chain_rows(settings), CHAINS))
-    blocks = texts.mapInArrow(_block_rows, "text_id long, block int, words binary")
+    tasks = min(1 + buckets // 4, MOST_TASKS)
+    seeded = texts.mapInArrow(tidy(_seed_buckets(settings, buckets)), "bucket long, rows binary")
+    matches = seeded.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(tidy(_match_parts(buckets)), "part long, rows binary")
+    chained = stored(matches.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(tidy(_chain_rows(settings)), CHAINS))
+    blocks = texts.mapInArrow(tidy(_block_rows), "text_id long, block int, words binary")
     aligned = stored(
         _requests(chained, settings)
         .join(blocks, ["text_id", "block"])
         .repartition("doc_id", "chain")
         .sortWithinPartitions("doc_id", "chain", "side", "block", "words")
         .mapInArrow(
-            _aligned_rows(settings),
+            tidy(_aligned_rows(settings)),
             "doc_id long, start_word int, end_word int, source_id long, source_start int, source_end int, similarity double",
         )
     )
@@ -628,7 +628,7 @@ def _in_passages(aligned: DataFrame) -> DataFrame:
 
     columns = ", ".join(f"{name} {kind}" for name, kind in aligned.dtypes)
     ordered = aligned.repartition("doc_id").sortWithinPartitions("doc_id", "start_word")
-    return ordered.mapInArrow(merge, f"{columns}, passage_start int, passage_end int")
+    return ordered.mapInArrow(tidy(merge), f"{columns}, passage_start int, passage_end int")
 
 
 def cut_words(text: Column, spans: Column) -> Column:

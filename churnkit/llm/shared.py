@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tidy(function: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``function`` for use in tasks, giving back Arrow's spare memory when the
+    task ends. The worker lives on, and other tasks need that memory."""
+
+    def tidied(batches: Iterator) -> Iterator:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return tidied
+
+
 def free_name(df: DataFrame) -> str:
     """A column name that ``df`` does not have."""
     longest = max(df.columns, key=len, default="")
