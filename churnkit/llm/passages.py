@@ -23,7 +23,7 @@ REACH = 32  # words on either side of lone matches that are compared at first
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 BUCKET_BYTES = 1 << 21  # of text in a bucket, on average
 MOST_TASKS = 10_000
-HELD = 1 << 19  # seeds that a task holds before it deals them out
+HELD = 1 << 18  # seeds that a task holds before it deals them out
 CROWD = 16  # seeds of one kind among them that go to the bucket of all texts
 SEEDS = (np.uint64, np.int64, np.int32, np.uint32)  # seed, document, place, nearby words
 MATCHES = (np.int64, np.int64, np.int32, np.int32, np.uint32)  # document, source, their places, nearby words that differ
