@@ -139,7 +139,7 @@ def _seed_buckets(settings: Settings, buckets: int):
         cuts = run_starts(bucket)
         parts = [(int(bucket[a]), rest[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
         if len(own):
-            parts.append((buckets + int(columns[0][own[0]] & np.uint64(0xFFFFFFFF)), own))
+            parts.append((buckets + zlib.crc32(columns[1][own].tobytes()), own))
         names, rows = zip(*parts)
         return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array([pack([c[r] for c in columns]) for r in rows], pa.binary())], names=["bucket", "rows"])
 
