@@ -19,7 +19,7 @@ from churnkit.llm.shared import tidy
 
 # Stands for the end-of-word suffix while a word is matched.
 END = "\n"
-CACHED = 100_000
+CACHED = 150_000
 ROWS_AT_ONCE = 128
 # Texts outside these long-settled ranges are split by the tokenizers library,
 # whose tables of letters are of another Unicode version than Python's.
