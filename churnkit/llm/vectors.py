@@ -17,52 +17,83 @@ from churnkit.llm.shared import stored
 
 @dataclass(frozen=True)
 class Passes:
-    """``passes`` sorts, each by ``bits`` random hashes, in which every vector
-    is compared with the ``window`` that follow it. Groups are compared in
-    blocks of ``block`` vectors."""
+    """A pass sorts the vectors by ``bits`` random hashes and compares each
+    with the ``window`` that follow it.
+
+    There are ``passes`` of them at first and as many again; from then on a
+    label gets as many more as it has had, until those add less than the share
+    ``missed`` of all vectors linked in it. Groups are compared in blocks of
+    ``block`` vectors.
+    """
 
     cosine: float = 0.98
-    passes: int = 12
+    passes: int = 6
     bits: int = 48
     window: int = 64
-    block: int = 1024
+    missed: float = 0.05
+    block: int = 4096
     seed: int = 5
 
 
+KIND = ["label", "width"]
+SORTED = "vec_id long, label string, embedding array<double>, width int, number int, key long"
+
+
 def _unit(vectors: list) -> np.ndarray:
     matrix = np.array(vectors, dtype=np.float64)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """One row for each labelled vector that has a direction."""
+    """One row for each labelled vector that has a direction, with a digest of
+    its numbers."""
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
     return (
-        vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
+        vectors.select("vec_id", F.col("label").cast("string"), F.col("embedding").cast("array<double>").alias("embedding"))
         .where("vec_id is not null and label is not null and embedding is not null")
         .where(~bad & some)
         .groupBy("vec_id")
         .agg(F.min(F.struct("label", "embedding")).alias("vector"))
         .select("vec_id", "vector.*", F.size("vector.embedding").alias("width"))
+        .withColumn("digest", F.struct(F.xxhash64("embedding").alias("one"), F.xxhash64(F.lit(1), "embedding").alias("two")))
+    )
+
+
+def _sums(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in parts:
+        rows = [(*kind, len(same), _unit(same["embedding"].tolist()).sum(axis=0)) for kind, same in part.groupby(KIND)]
+        yield pd.DataFrame(rows, columns=[*KIND, "rows", "total"])
+
+
+def _centres(vectors: DataFrame, least: int) -> DataFrame:
+    """Mean direction of every label with more than ``least`` vectors."""
+    sums = vectors.select(*KIND, "embedding").mapInPandas(_sums, "label string, width int, rows long, total array<double>")
+    means = (
+        sums.select(*KIND, "rows", F.posexplode("total").alias("at", "total"))
+        .groupBy(*KIND, "at").agg(F.sum("rows").alias("rows"), F.sum("total").alias("total"))
+        .where(F.col("rows") > least)
+        .select(*KIND, F.struct("at", F.round(F.col("total") / F.col("rows"), 9).alias("mean")).alias("part"))
     )
+    return means.groupBy(*KIND).agg(F.sort_array(F.collect_list("part")).alias("parts")).select(*KIND, F.col("parts.mean").alias("centre"))
 
 
-def _sort_keys(settings: Passes):
-    """A row for each pass, with the vector's hashes in it as one number."""
+def _sort_keys(settings: Passes, start: int, count: int):
+    """A row for each of ``count`` passes, with the vector's hashes in it as
+    one number. A hash tells on which side of a random plane through the
+    label's centre the vector lies, so it also parts vectors that all point
+    nearly the same way."""
 
     def rows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        planes: dict[int, np.ndarray] = {}
         weights = 1 << np.arange(settings.bits - 1, -1, -1, dtype=np.int64)
         for part in parts:
             for width, same in part.groupby("width"):
-                if width not in planes:
-                    draw = np.random.default_rng((settings.seed, int(width)))
-                    planes[width] = draw.standard_normal((int(width), settings.passes * settings.bits))
-                signs = (_unit(same["embedding"].tolist()) @ planes[width]) > 0
-                keys = signs.reshape(len(same), settings.passes, settings.bits) @ weights
-                for number in range(settings.passes):
-                    yield same.assign(number=number, key=keys[:, number])
+                centre = np.array([np.zeros(width) if c is None else c for c in same["centre"]])
+                lean = _unit(same["embedding"].tolist()) - centre
+                same = same.drop(columns="centre")
+                for number in range(start, start + count):
+                    planes = np.random.default_rng((settings.seed, int(width), number)).standard_normal((int(width), settings.bits))
+                    yield same.assign(number=number, key=(lean @ planes > 0) @ weights)
 
     return rows
 
@@ -103,26 +134,91 @@ def _window_links(settings: Passes):
     return link
 
 
-def _counted(settings: Passes):
-    """Links of each vector to the others of one or two blocks of its group."""
+def _tied(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column of a table of links the lowest row that it is
+    tied to over any number of links; columns without links get -1."""
+    rows, none = np.arange(len(near)), len(near)
+    while True:
+        columns = np.where(near, rows[:, None], none).min(axis=0)
+        lower = np.minimum(rows, np.where(near, columns, none).min(axis=1))
+        if (lower == rows).all():
+            return rows, np.where(columns == none, -1, columns)
+        rows = lower
 
-    def count(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+
+def _compared(settings: Passes):
+    """Links between the vectors of one or two blocks of a team."""
+
+    def compare(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         one = part[part["own"] == key[1]]
         other = one if key[1] == key[2] else part[part["own"] == key[2]]
-        if one.empty or other.empty:
-            return pd.DataFrame({"vec_id": [], "links": []}).astype("int64")
-        near = _unit(one["embedding"].tolist()) @ _unit(other["embedding"].tolist()).T >= settings.cosine
-        if one is other:
-            np.fill_diagonal(near, False)
-            return pd.DataFrame({"vec_id": one["vec_id"], "links": near.sum(axis=1)})
-        return pd.DataFrame({
-            "vec_id": np.append(one["vec_id"], other["vec_id"]), "links": np.append(near.sum(axis=1), near.sum(axis=0)),
-        })
+        out = [pd.DataFrame({"vec_id": [], "links": [], "tied": []}).astype("int64")]
+        if len(one) and len(other):
+            unit = _unit(other["embedding"].tolist())
+            ids, copies, links = other["vec_id"].to_numpy(), other["copies"].to_numpy(), np.zeros(len(other), dtype=np.int64)
+            for at in range(0, len(one), 512):
+                rows = one.iloc[at : at + 512]
+                near = _unit(rows["embedding"].tolist()) @ unit.T >= settings.cosine
+                if one is other:
+                    near[np.arange(len(rows)), at + np.arange(len(rows))] = False
+                else:
+                    links += rows["copies"].to_numpy() @ near
+                own = rows["vec_id"].to_numpy()
+                lowest, reached = _tied(near)
+                out.append(pd.DataFrame({"vec_id": own, "links": near @ copies, "tied": own[lowest]}))
+                met = reached >= 0
+                out.append(pd.DataFrame({"vec_id": ids[met], "links": 0, "tied": own[reached[met]]}))
+            out.append(pd.DataFrame({"vec_id": ids, "links": links, "tied": ids}))
+        found = pd.concat(out)
+        return found[(found["links"] > 0) | (found["vec_id"] != found["tied"])]
+
+    return compare
 
-    return count
 
+def _within_teams(teams: DataFrame, settings: Passes) -> DataFrame:
+    """Compare all vectors with the same ``team``, two blocks at a time.
 
-def near_vectors(vectors: DataFrame, settings: Passes = Passes()) -> DataFrame:
+    ``teams`` has ``vec_id, embedding, copies, team``. Returns rows of
+    ``vec_id``, ``links`` (to be summed) and ``tied``, a vector of its group.
+    """
+    sizes = teams.groupBy("team").agg(F.ceil(F.count("*") / settings.block).cast("int").alias("blocks"))
+    spread = (
+        teams.join(sizes, "team")
+        .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("team", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "vec_id", "embedding", "copies", "own")
+    )
+    return stored(spread.groupBy("team", "low", "high").applyInPandas(_compared(settings), "vec_id long, links long, tied long"))
+
+
+def _pass_groups(distinct: DataFrame, settings: Passes) -> DataFrame:
+    """Groups ``node, component`` of the pairs that sorted passes find."""
+    order = ["number", *KIND, "key", "vec_id"]
+    rows = stored(distinct.drop("copies").join(_centres(distinct, settings.window), KIND, "left"))
+    kinds = distinct.select(F.col("vec_id").alias("node"), *KIND)
+    groups = before = None
+    start, count = 0, settings.passes
+    while True:
+        ranged = rows.mapInPandas(_sort_keys(settings, start, count), SORTED).repartitionByRange(*order).sortWithinPartitions(*order)
+        links = ranged.mapInArrow(_window_links(settings), "a long, b long")
+        if groups is not None:
+            links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        groups = stored(connected_components(links))
+        linked = stored(groups.join(kinds, "node").groupBy(*KIND).agg(F.count("*").alias("linked")))
+        if before is not None:
+            gain = F.col("linked") - F.coalesce("earlier", F.lit(0))
+            growing = stored(
+                linked.join(before.withColumnRenamed("linked", "earlier"), KIND, "left")
+                .where(gain > settings.missed * F.col("linked")).select(*KIND)
+            )
+            if growing.isEmpty():
+                return groups
+            rows = rows.join(growing, KIND, "left_semi")
+        before, start = linked, start + count
+        count = start
+
+
+def near_vectors(vectors: DataFrame, settings: Passes = Passes(), exact: bool = False) -> DataFrame:
     """Groups of vectors with equal labels linked by a cosine of at least
     ``settings.cosine`` in double precision.
 
@@ -133,39 +229,46 @@ def near_vectors(vectors: DataFrame, settings: Passes = Passes()) -> DataFrame:
     and those without a label, link with nothing; so do vectors of different
     lengths. Rows that repeat a ``vec_id`` count as one vector.
 
-    In every pass the vectors are sorted by their hashes and each is compared
+    Equal vectors are compared once and counted as often as they occur. In
+    every pass the vectors are sorted by their hashes and each is compared
     with a bounded window. Verified pairs of all passes are united into
     groups; then all vectors of a group are compared, block by block, so that
-    links which no window caught are counted too. Only groups that no window
-    links at all stay apart.
+    links which no window caught are counted too. As each step doubles the
+    passes, the share of links it adds tells what was missing before it; labels
+    in which it is still large get more. Groups that no window links stay apart.
+
+    With ``exact``, all different vectors of a label are compared in blocks
+    instead. No link is missed, but the work grows with the square of the
+    largest label.
     """
     usable = stored(_usable(vectors))
-    order = ["number", "label", "width", "key"]
-    sorted_passes = (
-        usable.mapInPandas(_sort_keys(settings), "vec_id long, label string, embedding array<double>, width int, number int, key long")
-        if dict(usable.dtypes)["label"] == "string"
-        else usable.withColumn("label", F.col("label").cast("long")).mapInPandas(
-            _sort_keys(settings), "vec_id long, label long, embedding array<double>, width int, number int, key long"
-        )
-    ).repartitionByRange(*order, "vec_id").sortWithinPartitions(*order, "vec_id")
-    groups = stored(connected_components(sorted_passes.mapInArrow(_window_links(settings), "a long, b long")))
-    members = stored(groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct()))
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / settings.block).cast("int").alias("blocks"))
-    spread = (
-        members.join(sizes, "component")
-        .withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .join(usable, F.col("node") == F.col("vec_id"))
-        .select("component", "vec_id", "embedding", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-        .withColumn("low", F.least("own", "with")).withColumn("high", F.greatest("own", "with"))
+    same = [*KIND, "digest"]
+    classes = stored(usable.groupBy(*same).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
+    distinct = stored(
+        usable.join(classes.select(F.col("first_id").alias("vec_id"), "copies"), "vec_id").select("vec_id", *KIND, "embedding", "copies")
     )
-    links = (
-        spread.groupBy("component", "low", "high").applyInPandas(_counted(settings), "vec_id long, links long")
-        .groupBy(F.col("vec_id").alias("node")).agg(F.sum("links").alias("links"))
+    if exact:
+        teams = distinct.join(distinct.groupBy(*KIND).agg(F.min("vec_id").alias("team")), KIND)
+        found = _within_teams(teams.drop(*KIND), settings)
+        groups = connected_components(found.select(F.col("vec_id").alias("a"), F.col("tied").alias("b")))
+    else:
+        groups = _pass_groups(distinct, settings)
+        members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
+        teams = distinct.join(members.select(F.col("node").alias("vec_id"), F.col("component").alias("team")), "vec_id")
+        found = _within_teams(teams.drop(*KIND), settings)
+    links = found.groupBy(F.col("vec_id").alias("first_id")).agg(F.sum("links").alias("links"))
+    results = (
+        classes.join(links, "first_id", "left")
+        .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
+        .select(
+            *same, F.coalesce("component", "first_id").alias("component_id"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        )
     )
-    found = members.join(links, "node")
+    by_vector = usable.select("vec_id", *same).join(results, same).select("vec_id", "n_links", "component_id")
     return (
         vectors.select("vec_id")
-        .join(found, F.col("vec_id") == F.col("node"), "left")
-        .select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        .join(by_vector, "vec_id", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("component_id") == F.col("vec_id"))
     )

@@ -24,10 +24,27 @@ def test_vector_groups_match_all_pairs(spark):
         lowest = np.minimum(lowest, np.where(near, lowest, len(rows)).min(axis=1))
     expected = {i: (int(near[i].sum()), int(lowest[i])) for i in range(len(rows))} | {r[0]: (0, r[0]) for r in odd}
     # Small windows and blocks, so that groups exceed both.
-    got = near_vectors(table, Passes(window=8, block=40)).collect()
-    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == expected
-    assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
-    assert near_vectors(table.limit(0)).count() == 0
+    for exact in (False, True):
+        got = near_vectors(table, Passes(window=8, block=40), exact).collect()
+        assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == expected
+        assert all(r["kept"] == (r["vec_id"] == r["component_id"]) for r in got)
+        assert near_vectors(table.limit(0), exact=exact).count() == 0
+
+
+def test_pairs_in_a_narrow_cone_are_found(spark):
+    """All vectors point nearly the same way; each has one close partner, and
+    one vector is there 300 times."""
+    draw = np.random.default_rng(8)
+    base = 3 * draw.standard_normal(32) + draw.standard_normal((4000, 32))
+    matrix = np.concatenate([base, base + 0.2 * draw.standard_normal(base.shape), np.repeat(base[:1], 300, axis=0)])
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, "a", v.tolist()) for i, v in enumerate(matrix)], "vec_id long, label string, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors(table, Passes(window=16)).collect()}
+    links = np.array([got[i] for i in range(len(matrix))])
+    assert (links <= expected).all()
+    assert links[:8000].sum() >= 0.95 * expected[:8000].sum()
+    assert links[8000:].tolist() == expected[8000:].tolist()
 
 
 def test_common_turns_become_the_prompt(spark):
