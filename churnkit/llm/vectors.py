@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import connected_components
-from churnkit.llm.shared import stored
+from churnkit.llm.shared import key_runs, run_starts, stored
 
 
 @dataclass(frozen=True)
@@ -98,38 +98,49 @@ def _sort_keys(settings: Passes, start: int, count: int):
     return rows
 
 
-def _close(one: np.ndarray, other: np.ndarray, settings: Passes) -> np.ndarray:
-    return np.einsum("ij,ij->i", one, other) >= settings.cosine
+def _directions(table: pa.Table, start: int, end: int) -> np.ndarray:
+    """Unit vectors of some rows of a table, which are equally long."""
+    lists = table.column("embedding").slice(start, end - start).combine_chunks()
+    matrix = lists.flatten().to_numpy().reshape(end - start, -1)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _window_links(settings: Passes):
-    """Compare each vector of a sorted stream with those that follow it.
+def _near_pairs(unit: np.ndarray, settings: Passes) -> tuple[np.ndarray, np.ndarray]:
+    """Places of linked vectors at most a window apart in the given order.
 
-    A verified pair is left out if a closer one in the order, linked to both,
-    already connects them; so a dense run gives a chain, not all its pairs.
+    A pair is left out if the first vector linked to the one is linked to the
+    other too; so a dense run gives a chain, not all its pairs.
     """
+    size = settings.window
+    blocks = -(-len(unit) // size)
+    padded = np.zeros(((blocks + 1) * size, unit.shape[1]))
+    padded[: len(unit)] = unit
+    cut = padded.reshape(blocks + 1, size, -1)
+    near = np.concatenate([cut[:-1] @ cut[:-1].transpose(0, 2, 1), cut[:-1] @ cut[1:].transpose(0, 2, 1)], axis=2) >= settings.cosine
+    shift = np.arange(2 * size) - np.arange(size)[:, None]
+    near &= (shift > 0) & (shift <= size)
+    block, row, column = np.nonzero(near)
+    one, other = block * size + row, block * size + column
+    first = block * size + near.argmax(axis=2)[block, row]
+    known = (first < other) & near[np.minimum(first // size, blocks - 1), first % size, other - first // size * size]
+    return one[~known], other[~known]
+
+
+def _window_links(settings: Passes):
+    """Compare each vector of a sorted stream with those that follow it."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held = []
         for batch in batches:
-            part = batch.to_pandas()
-            part = part if held is None else pd.concat([held, part], ignore_index=True)
-            held = part.iloc[-settings.window :]
-            for _, run in part.groupby(["number", "label", "width"], sort=False):
-                ids, unit = run["vec_id"].to_numpy(), _unit(run["embedding"].tolist())
-                near = np.zeros((settings.window + 1, len(run)), dtype=bool)
-                a, b = [], []
-                first = np.zeros(len(run), dtype=np.int64)
-                for shift in range(1, min(settings.window, len(run) - 1) + 1):
-                    found = np.flatnonzero(_close(unit[:-shift], unit[shift:], settings))
-                    near[shift, found] = True
-                    step = first[found]
-                    known = (step > 0) & near[shift - step, found + step]
-                    first[found[step == 0]] = shift
-                    a.append(ids[found[~known]])
-                    b.append(ids[found[~known] + shift])
-                if a and sum(map(len, a)):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (a, b)], names=["a", "b"])
+            part = pa.Table.from_batches([*held, batch])
+            held = part.slice(max(0, len(part) - settings.window)).to_batches()
+            ids = part.column("vec_id").to_numpy()
+            cuts = run_starts(*(part.column(c).to_numpy() for c in ("number", "label", "width")))
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                for at in range(start, end - 1, 8192):  # bounds the tables of products
+                    one, other = _near_pairs(_directions(part, at, min(end, at + 8192 + settings.window)), settings)
+                    if len(one):
+                        yield pa.RecordBatch.from_arrays([pa.array(ids[at + one]), pa.array(ids[at + other])], names=["a", "b"])
 
     return link
 
@@ -147,30 +158,36 @@ def _tied(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _compared(settings: Passes):
-    """Links between the vectors of one or two blocks of a team."""
-
-    def compare(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        one = part[part["own"] == key[1]]
-        other = one if key[1] == key[2] else part[part["own"] == key[2]]
-        out = [pd.DataFrame({"vec_id": [], "links": [], "tied": []}).astype("int64")]
-        if len(one) and len(other):
-            unit = _unit(other["embedding"].tolist())
-            ids, copies, links = other["vec_id"].to_numpy(), other["copies"].to_numpy(), np.zeros(len(other), dtype=np.int64)
-            for at in range(0, len(one), 512):
-                rows = one.iloc[at : at + 512]
-                near = _unit(rows["embedding"].tolist()) @ unit.T >= settings.cosine
-                if one is other:
-                    near[np.arange(len(rows)), at + np.arange(len(rows))] = False
-                else:
-                    links += rows["copies"].to_numpy() @ near
-                own = rows["vec_id"].to_numpy()
-                lowest, reached = _tied(near)
-                out.append(pd.DataFrame({"vec_id": own, "links": near @ copies, "tied": own[lowest]}))
-                met = reached >= 0
-                out.append(pd.DataFrame({"vec_id": ids[met], "links": 0, "tied": own[reached[met]]}))
-            out.append(pd.DataFrame({"vec_id": ids, "links": links, "tied": ids}))
-        found = pd.concat(out)
-        return found[(found["links"] > 0) | (found["vec_id"] != found["tied"])]
+    """Links between the vectors of one or two blocks of each team, from a
+    stream sorted by team and blocks."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in key_runs(batches, ["team", "low", "high"]):
+            ids, copies, own, low, high = (table.column(c).to_numpy() for c in ("vec_id", "copies", "own", "low", "high"))
+            cuts = run_starts(table.column("team").to_numpy(), low, high)
+            found = []
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                unit = _directions(table, start, end)
+                one = np.flatnonzero(own[start:end] == low[start])
+                within = low[start] == high[start]
+                other = one if within else np.flatnonzero(own[start:end] == high[start])
+                links = np.zeros(end - start, dtype=np.int64)
+                for at in range(0, len(one) if len(other) else 0, 512):
+                    rows = one[at : at + 512]
+                    near = unit[rows] @ unit[other].T >= settings.cosine
+                    if within:
+                        near[np.arange(len(rows)), at + np.arange(len(rows))] = False
+                    else:
+                        links[other] += copies[start + rows] @ near
+                    links[rows] += near @ copies[start + other]
+                    lowest, reached = _tied(near)
+                    met = reached >= 0
+                    ends = np.append(rows, other[met]), np.append(rows[lowest], rows[reached[met]])
+                    tied = ends[0] != ends[1]
+                    found.append((ids[start + ends[0][tied]], np.zeros(tied.sum(), dtype=np.int64), ids[start + ends[1][tied]]))
+                some = np.flatnonzero(links)
+                found.append((ids[start + some], links[some], ids[start + some]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["vec_id", "links", "tied"])
 
     return compare
 
@@ -188,7 +205,9 @@ def _within_teams(teams: DataFrame, settings: Passes) -> DataFrame:
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("team", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"), "vec_id", "embedding", "copies", "own")
     )
-    return stored(spread.groupBy("team", "low", "high").applyInPandas(_compared(settings), "vec_id long, links long, tied long"))
+    pairs = ["team", "low", "high"]
+    dealt = spread.repartition(*pairs).sortWithinPartitions(*pairs)
+    return stored(dealt.mapInArrow(_compared(settings), "vec_id long, links long, tied long"))
 
 
 def _pass_groups(distinct: DataFrame, settings: Passes) -> DataFrame:
