@@ -36,7 +36,7 @@ class Passes:
 
 
 KIND = ["label", "width"]
-SORTED = "vec_id long, label string, embedding array<double>, width int, number int, key long"
+KEYED = "label string, width int, vec_id long, embedding array<double>, keys array<long>"
 
 
 def _unit(vectors: list) -> np.ndarray:
@@ -78,26 +78,6 @@ def _centres(vectors: DataFrame, least: int) -> DataFrame:
     return means.groupBy(*KIND).agg(F.sort_array(F.collect_list("part")).alias("parts")).select(*KIND, F.col("parts.mean").alias("centre"))
 
 
-def _sort_keys(settings: Passes, start: int, count: int):
-    """A row for each of ``count`` passes, with the vector's hashes in it as
-    one number. A hash tells on which side of a random plane through the
-    label's centre the vector lies, so it also parts vectors that all point
-    nearly the same way."""
-
-    def rows(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights = 1 << np.arange(settings.bits - 1, -1, -1, dtype=np.int64)
-        for part in parts:
-            for width, same in part.groupby("width"):
-                centre = np.array([np.zeros(width) if c is None else c for c in same["centre"]])
-                lean = _unit(same["embedding"].tolist()) - centre
-                same = same.drop(columns="centre")
-                for number in range(start, start + count):
-                    planes = np.random.default_rng((settings.seed, int(width), number)).standard_normal((int(width), settings.bits))
-                    yield same.assign(number=number, key=(lean @ planes > 0) @ weights)
-
-    return rows
-
-
 def _directions(table: pa.Table, start: int, end: int) -> np.ndarray:
     """Unit vectors of some rows of a table, which are equally long."""
     lists = table.column("embedding").slice(start, end - start).combine_chunks()
@@ -105,6 +85,30 @@ def _directions(table: pa.Table, start: int, end: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _sort_keys(settings: Passes, start: int, count: int):
+    """Add ``keys``: for each of ``count`` passes the vector's hashes as one
+    number. A hash tells on which side of a random plane through the label's
+    centre the vector lies, so it also parts vectors that all point nearly the
+    same way."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = 1 << np.arange(settings.bits - 1, -1, -1, dtype=np.int64)
+        for batch in batches:
+            widths = batch.column("width").to_numpy()
+            for width in np.unique(widths):
+                same = pa.Table.from_batches([batch]).take(pa.array(np.flatnonzero(widths == width))).combine_chunks()
+                lean, centre = _directions(same, 0, len(same)), same.column("centre").combine_chunks()
+                lean[centre.is_valid().to_numpy(zero_copy_only=False)] -= centre.flatten().to_numpy().reshape(-1, width)
+                keys = np.empty((len(same), count), dtype=np.int64)
+                for number in range(count):
+                    planes = np.random.default_rng((settings.seed, int(width), start + number)).standard_normal((int(width), settings.bits))
+                    keys[:, number] = (lean @ planes > 0) @ weights
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, count, dtype=np.int32)), pa.array(keys.ravel()))
+                yield from same.drop_columns(["centre"]).append_column("keys", lists).to_batches()
+
+    return keyed
+
+
 def _near_pairs(unit: np.ndarray, settings: Passes) -> tuple[np.ndarray, np.ndarray]:
     """Places of linked vectors at most a window apart in the given order.
 
@@ -213,12 +217,16 @@ def _within_teams(teams: DataFrame, settings: Passes) -> DataFrame:
 def _pass_groups(distinct: DataFrame, settings: Passes) -> DataFrame:
     """Groups ``node, component`` of the pairs that sorted passes find."""
     order = ["number", *KIND, "key", "vec_id"]
-    rows = stored(distinct.drop("copies").join(_centres(distinct, settings.window), KIND, "left"))
+    rows = stored(
+        distinct.join(_centres(distinct, settings.window), KIND, "left").select(*KIND, "vec_id", "embedding", "centre")
+    )
     kinds = distinct.select(F.col("vec_id").alias("node"), *KIND)
     groups = before = None
     start, count = 0, settings.passes
     while True:
-        ranged = rows.mapInPandas(_sort_keys(settings, start, count), SORTED).repartitionByRange(*order).sortWithinPartitions(*order)
+        keyed = stored(rows.mapInArrow(_sort_keys(settings, start, count), KEYED))
+        passes = keyed.select(*KIND, "vec_id", "embedding", F.posexplode("keys").alias("number", "key"))
+        ranged = passes.repartitionByRange(*order).sortWithinPartitions(*order)
         links = ranged.mapInArrow(_window_links(settings), "a long, b long")
         if groups is not None:
             links = links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
