@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.shared import stored
@@ -103,10 +104,10 @@ def edited(text: str, following: str) -> str:
 ROW = pa.schema([
     ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
     ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
-    ("edge", pa.int32()), ("edge_text", pa.string()),
+    ("edge", pa.int32()), ("edge_text", pa.string()), ("part", pa.int32()),
 ])
 DDL = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-       "near_edited double, near_next double, edge int, edge_text string")
+       "near_edited double, near_next double, edge int, edge_text string, part int")
 
 
 def _compared(doc_id, text: str, mark: np.ndarray, following: str, next_mark: np.ndarray, sketch: Sketch) -> tuple:
@@ -114,7 +115,7 @@ def _compared(doc_id, text: str, mark: np.ndarray, following: str, next_mark: np
     other_mark = order_minhash(other, sketch)
     spell = lambda m: m.astype(">u4").tobytes().hex()
     digest = hashlib.sha256(other.encode()).hexdigest()
-    return (doc_id, len(text), digest, spell(mark), spell(other_mark), likeness(mark, other_mark), likeness(mark, next_mark), None, None)
+    return (doc_id, len(text), digest, spell(mark), spell(other_mark), likeness(mark, other_mark), likeness(mark, next_mark), None, None, None)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -123,53 +124,41 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 def _in_order(sketch: Sketch):
     """Compare each text with the next one of its partition. The first and the
-    last text, whose neighbours are elsewhere, are passed on whole."""
+    last text, whose neighbours are elsewhere, are passed on whole
+    with the partition's number."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, number = None, TaskContext.get().partitionId()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py() or ""
                 mark = order_minhash(text, sketch)
                 if held is None:
-                    out.append((doc_id, *[None] * 6, 0, text))
+                    out.append((doc_id, *[None] * 6, 0, text, number))
                 else:
                     out.append(_compared(*held, text, mark, sketch))
                 held = (doc_id, text, mark)
             if out:
                 yield _batch(out)
         if held is not None:
-            yield _batch([(held[0], *[None] * 6, 1, held[1])])
+            yield _batch([(held[0], *[None] * 6, 1, held[1], number)])
 
     return rows
 
 
 def _at_edges(sketch: Sketch):
+    """Compare the last text of a partition with the first of the next one."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = last = None
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                if row["edge"]:
-                    last = row
-                elif first is None:
-                    first = row
-                else:
-                    out.append(_joined(last, row, sketch))
-            if out:
-                yield _batch(out)
-        if last is not None:
-            yield _batch([_joined(last, first, sketch)])
+            for doc_id, *texts in zip(*(c.to_pylist() for c in batch.columns)):
+                marks = [order_minhash(t, sketch) for t in texts]
+                yield _batch([_compared(doc_id, texts[0], marks[0], texts[1], marks[1], sketch)])
 
     return rows
 
 
-def _joined(row: dict, following: dict, sketch: Sketch) -> tuple:
-    marks = [order_minhash(r["edge_text"], sketch) for r in (row, following)]
-    return _compared(row["doc_id"], row["edge_text"], marks[0], following["edge_text"], marks[1], sketch)
-
-
 def fingerprint_documents(docs: DataFrame, sketch: Sketch = Sketch()) -> DataFrame:
     """Fingerprint every document and an edited copy of it.
 
@@ -182,7 +171,8 @@ def fingerprint_documents(docs: DataFrame, sketch: Sketch = Sketch()) -> DataFra
     counts as empty. Other columns are ignored.
 
     Documents are dealt out in ranges of ``doc_id``, so neighbours meet in a
-    task. Only the two texts at the ends of each range go on to a second step.
+    task. Only the two texts at the ends of each range go on to a second step,
+    where the last one of a range is joined to the first of the next.
     """
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
@@ -190,10 +180,15 @@ def fingerprint_documents(docs: DataFrame, sketch: Sketch = Sketch()) -> DataFra
         .sortWithinPartitions(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     )
     marked = stored(ordered.mapInArrow(_in_order(sketch), DDL))
+    firsts = marked.where("edge = 0").select(F.col("part").alias("next"), F.col("edge_text").alias("next_text"))
+    # One number for each partition; the texts are joined to them afterwards.
+    numbers = marked.where("edge = 0").select("part")
+    order = Window.orderBy("part")
+    following = numbers.select("part", F.coalesce(F.lead("part").over(order), F.first("part").over(order)).alias("next"))
     edges = (
-        marked.where("edge is not null")
-        .repartition(1)
-        .sortWithinPartitions(F.col("doc_id").asc_nulls_last(), "edge")
+        marked.where("edge = 1").select("part", "doc_id", "edge_text")
+        .join(following, "part").join(firsts, "next")
+        .select("doc_id", "edge_text", "next_text")
         .mapInArrow(_at_edges(sketch), DDL)
     )
-    return marked.where("edge is null").unionByName(edges).drop("edge", "edge_text")
+    return marked.where("edge is null").unionByName(edges).drop("edge", "edge_text", "part")
