@@ -28,8 +28,8 @@ _OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
-    """Write ``df`` as headed CSV under ``path``."""
-    writer = df.write.mode(mode).options(**_OPTIONS)
+    """Write ``df`` as headed CSV under ``path``, compressed."""
+    writer = df.write.mode(mode).options(**_OPTIONS).option("compression", "gzip")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
