@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from churnkit.functions.text import parse_float, parse_int
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# A file whose fields may hold line breaks is read by one task.
+ROWS_PER_FILE = 200_000
 _OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -28,8 +30,9 @@ _OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
-    """Write ``df`` as headed CSV under ``path``, compressed."""
-    writer = df.write.mode(mode).options(**_OPTIONS).option("compression", "gzip")
+    """Write ``df`` as headed CSV under ``path``, in compressed files of at most
+    ``ROWS_PER_FILE`` rows."""
+    writer = df.write.mode(mode).options(**_OPTIONS).option("compression", "gzip").option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -10,3 +10,10 @@ def test_csv_is_compressed(spark, tmp_path):
     csvfiles.write_csv(rows, f"file://{tmp_path}/csv")
     assert sum(f.stat().st_size for f in (tmp_path / "csv").glob("part-*")) < 15_000
     assert sorted(map(tuple, csvfiles.read_csv_by_name(spark, f"file://{tmp_path}/csv", rows.schema).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csvfiles, "ROWS_PER_FILE", 10)
+    csvfiles.write_csv(spark.range(35).coalesce(1), f"file://{tmp_path}/csv")
+    assert len(list((tmp_path / "csv").glob("part-*"))) == 4
+    assert csvfiles.read_csv_by_name(spark, f"file://{tmp_path}/csv", spark.range(1).schema).count() == 35
