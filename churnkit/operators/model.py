@@ -20,6 +20,9 @@ from churnkit.spec import DEFAULT_SPEC, ChurnSpec
 
 PROBABILITY = "probability"
 
+# Training rows that a task holds at once, some 600 bytes each.
+ROWS_PER_TASK = 200_000
+
 # Fitted models loaded in this application, by folder. Loading runs several
 # small jobs, and a saved model folder is written once and never changed.
 _LOADED: dict = {}
@@ -38,11 +41,19 @@ def load_model(spark, path: str) -> PipelineModel:
     return _LOADED[key]
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows`` in so many partitions that none has many more than
+    ``ROWS_PER_TASK``. Stored features are small, so that few tasks would read
+    them, but every task of a fit holds its rows unpacked."""
+    parts = -(-rows.count() // ROWS_PER_TASK)
+    return rows.repartition(parts) if parts > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def train_trees(feature_table: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, max_depth: int | None = None,
                 rounds: int | None = None, seed: int | None = None) -> GBTClassificationModel:
     """Binary gradient-boosted trees with logistic loss on a feature table
     of (label_index, features array)."""
-    data = feature_table.select(F.col(LABEL_INDEX), array_to_vector(F.col(FEATURES)).alias(FEATURES))
+    data = spread(feature_table).select(F.col(LABEL_INDEX), array_to_vector(F.col(FEATURES)).alias(FEATURES))
     gbt = GBTClassifier(
         featuresCol=FEATURES,
         labelCol=LABEL_INDEX,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from churnkit.operators import model as mo
 from churnkit.sources import csvfiles
 
 
@@ -17,3 +18,9 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
     csvfiles.write_csv(spark.range(35).coalesce(1), f"file://{tmp_path}/csv")
     assert len(list((tmp_path / "csv").glob("part-*"))) == 4
     assert csvfiles.read_csv_by_name(spark, f"file://{tmp_path}/csv", spark.range(1).schema).count() == 35
+
+
+def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(mo, "ROWS_PER_TASK", 50)
+    sizes = [r["count"] for r in mo.spread(spark.range(1000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 20 and max(sizes) <= 60
