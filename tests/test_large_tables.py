@@ -1,9 +1,14 @@
 """Laws that keep single tasks small when the tables are large."""
 
+from statistics import median_low
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from churnkit.operators import model as mo
+from churnkit.plans import tuning
 from churnkit.sources import csvfiles
+from churnkit.spec import DEFAULT_SPEC as SPEC
 
 
 def test_csv_is_compressed(spark, tmp_path):
@@ -24,3 +29,13 @@ def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(mo, "ROWS_PER_TASK", 50)
     sizes = [r["count"] for r in mo.spread(spark.range(1000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and len(sizes) == 20 and max(sizes) <= 60
+
+
+def test_medians_are_values_that_occur(spark, tmp_path):
+    values = {c: [float((i * 7 + at) % 31 // 2) for i in range(50 + at)] for at, c in enumerate(SPEC.numeric)}
+    longest = max(map(len, values.values()))
+    rows = [[v[i] if i < len(v) else None for v in values.values()] for i in range(longest)]
+    table = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in SPEC.numeric)).repartition(5)
+    encoding = SimpleNamespace(spec=SPEC, vocabularies={"contract": ["Month-to-month", "One year"]})
+    expected = {c: median_low(v) for c, v in values.items()} | {"contract": "Month-to-month"}
+    assert tuning.usual_values(table, encoding, f"{tmp_path}/blocks") == expected
