@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.functions.text import clean_strings
 from churnkit.operators import features as fe
 from churnkit.operators import model as mo
 from churnkit.operators.merge import history_table, latest_table
 from churnkit.plans.modeling import champion
-from churnkit.plans.profiling import SPEC, clean_collection
+from churnkit.plans.profiling import SPEC, clean_collection, raw_collection
 from churnkit.plans.workspace import MODEL_NAME, Workspace
 from churnkit.sources import collection as co
 from churnkit.sources.collection import COLLECTION_SCHEMA
@@ -26,7 +27,8 @@ def merge_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     recently written document of each customer wins (ties: greatest id)."""
     ws = Workspace(spark, data_dir)
     table = latest_table(spark, ws.lasting_folder("current-customers", COLLECTION) + "/table", SPEC.key, [SPEC.written_at, SPEC.doc_id])
-    return table.merge(clean_collection(spark, data_dir), ws.signature(COLLECTION)).select(*COLLECTION_SCHEMA.names)
+    documents = clean_strings(raw_collection(spark, data_dir))  # the merge drops copies
+    return table.merge(documents, ws.signature(COLLECTION)).select(*COLLECTION_SCHEMA.names)
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
