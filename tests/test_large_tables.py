@@ -39,3 +39,9 @@ def test_medians_are_values_that_occur(spark, tmp_path):
     encoding = SimpleNamespace(spec=SPEC, vocabularies={"contract": ["Month-to-month", "One year"]})
     expected = {c: median_low(v) for c, v in values.items()} | {"contract": "Month-to-month"}
     assert tuning.usual_values(table, encoding, f"{tmp_path}/blocks") == expected
+
+
+def test_every_deep_tree_is_followed_by_a_checkpoint(spark):
+    table = spark.createDataFrame([(float(i % 2), [float(i), 1.0]) for i in range(40)], "label_index double, features array<double>")
+    deep, shallow = (mo.train_trees(table, max_depth=depth, rounds=2) for depth in (6, 2))
+    assert deep.getOrDefault("checkpointInterval") == 1 and shallow.getOrDefault("checkpointInterval") == 10
