@@ -45,3 +45,11 @@ def test_every_deep_tree_is_followed_by_a_checkpoint(spark):
     table = spark.createDataFrame([(float(i % 2), [float(i), 1.0]) for i in range(40)], "label_index double, features array<double>")
     deep, shallow = (mo.train_trees(table, max_depth=depth, rounds=2) for depth in (6, 2))
     assert deep.getOrDefault("checkpointInterval") == 1 and shallow.getOrDefault("checkpointInterval") == 10
+
+
+def test_fits_side_by_side_share_the_cores(spark):
+    """More partitions than cores only add tasks that each send statistics."""
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, 40 * cores)
+    assert mo.spread(rows).rdd.getNumPartitions() == cores
+    assert mo.spread(rows, fits=cores).rdd.getNumPartitions() == 1 and mo.spread(rows, fits=cores).count() == 1000
