@@ -37,6 +37,12 @@ def share_right(model: PipelineModel, rows: DataFrame, count: int) -> float:
     return scored.where(F.col("predicted_label") == F.col(SPEC.label)).count() / count
 
 
+def with_dates(rows: DataFrame, written: DataFrame, on: str) -> DataFrame:
+    """``rows`` joined with the dates in ``written``. Both grow with the
+    collection, so neither is broadcast, however small its files look."""
+    return rows.join(written.hint("merge"), on)
+
+
 def monthly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month, a model trained on everything written before it, gated
     against the champion of that time.
@@ -52,9 +58,10 @@ def monthly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = run.kept_spec
     written = clean_collection(spark, data_dir, [SPEC.key, SPEC.written_at]).select(SPEC.doc_id, SPEC.key, SPEC.written_at)
     since = written.groupBy(SPEC.key).agg(F.min(SPEC.written_at).alias("since"))
-    training = co.complete_cases(run.prepared(), spec.model_columns).join(written.drop(SPEC.key), SPEC.doc_id).persist()
+    documents = written.drop(SPEC.key)
+    training = with_dates(co.complete_cases(run.prepared(), spec.model_columns), documents, SPEC.doc_id).persist()
     labelled = typed_training_view(spark, data_dir).where(F.col(SPEC.label).isin(SPEC.positive, SPEC.negative))
-    testing = co.complete_cases(labelled, SPEC.model_columns).join(written.drop(SPEC.key), SPEC.doc_id).join(since, SPEC.key).persist()
+    testing = with_dates(with_dates(co.complete_cases(labelled, SPEC.model_columns), documents, SPEC.doc_id), since, SPEC.key).persist()
 
     champion_month = None
     for month in MONTHS:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from churnkit.operators import model as mo
-from churnkit.plans import tuning
+from churnkit.plans import retraining, tuning
 from churnkit.sources import csvfiles
 from churnkit.spec import DEFAULT_SPEC as SPEC
 
@@ -53,3 +53,11 @@ def test_fits_side_by_side_share_the_cores(spark):
     rows = spark.range(0, 1000, 1, 40 * cores)
     assert mo.spread(rows).rdd.getNumPartitions() == cores
     assert mo.spread(rows, fits=cores).rdd.getNumPartitions() == 1 and mo.spread(rows, fits=cores).count() == 1000
+
+
+def test_dates_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "_id string, n int")
+    dates = spark.createDataFrame([("a", "2026-02-01"), ("c", "2026-03-01")], "_id string, written_at string")
+    joined = retraining.with_dates(rows, dates, "_id")
+    assert [tuple(r) for r in joined.collect()] == [("a", 1, "2026-02-01")]
+    assert "Broadcast" not in joined._jdf.queryExecution().toString()
