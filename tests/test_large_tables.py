@@ -61,3 +61,10 @@ def test_dates_are_not_broadcast(spark):
     joined = retraining.with_dates(rows, dates, "_id")
     assert [tuple(r) for r in joined.collect()] == [("a", 1, "2026-02-01")]
     assert "Broadcast" not in joined._jdf.queryExecution().toString()
+
+
+def test_customers_are_spread_by_the_copies_made_of_them(spark, monkeypatch):
+    monkeypatch.setattr(mo, "ROWS_PER_TASK", 50 * len(SPEC.features))
+    customers = spark.range(2000).select(F.col("id").cast("string").alias(SPEC.key)).coalesce(1)
+    sizes = [r["count"] for r in tuning.spread_customers(customers, 2000).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and len(sizes) == 40 and max(sizes) < 100
