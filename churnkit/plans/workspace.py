@@ -6,7 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnkit.session import files_signature, path_exists, shared_dir
+from churnkit.session import files_signature, keep_methods_compilable, path_exists, shared_dir
 
 MODEL_NAME = "attrition_gbt"
 
@@ -26,6 +26,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
+        keep_methods_compilable(spark)
         self.data_dir = data_dir.rstrip("/")
         base = spark.conf.get("spark.churnkit.workspace", None) or f"{shared_dir(spark)}/churnkit"
         tag = hashlib.sha1(self.data_dir.encode()).hexdigest()[:16]

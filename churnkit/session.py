@@ -14,6 +14,8 @@ log = logging.getLogger("churnkit")
 # Largest number of rows a side of a join may have to be broadcast.
 BROADCAST_ROW_LIMIT = 200_000
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, taken from ``spark.checkpoint.dir``.
@@ -38,6 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def keep_methods_compilable(spark: SparkSession) -> None:
+    """Have Spark run wide plans in several small Java methods.
+
+    The JVM never compiles methods of more than 8,000 bytes of bytecode, and
+    interprets them for every row. One pass over some twenty text columns makes
+    such methods. A limit that the session's owner has set stays.
+    """
+    if spark.conf.get(METHOD_LIMIT, None) is None:
+        spark.conf.set(METHOD_LIMIT, "8000")
+
+
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when its counted size ``rows`` is within
     ``limit``; otherwise leave it to a shuffle join, where adaptive execution

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from churnkit.operators import model as mo
 from churnkit.plans import retraining, tuning
+from churnkit.plans.workspace import Workspace
+from churnkit.session import METHOD_LIMIT
 from churnkit.sources import csvfiles
 from churnkit.spec import DEFAULT_SPEC as SPEC
 
@@ -68,3 +70,16 @@ def test_customers_are_spread_by_the_copies_made_of_them(spark, monkeypatch):
     customers = spark.range(2000).select(F.col("id").cast("string").alias(SPEC.key)).coalesce(1)
     sizes = [r["count"] for r in tuning.spread_customers(customers, 2000).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000 and len(sizes) == 40 and max(sizes) < 100
+
+
+def test_wide_plans_run_in_methods_that_the_jvm_compiles(spark, tmp_path):
+    before = spark.conf.get(METHOD_LIMIT, None)
+    try:
+        spark.conf.unset(METHOD_LIMIT)
+        Workspace(spark, str(tmp_path))
+        assert int(spark.conf.get(METHOD_LIMIT)) == 8000
+        spark.conf.set(METHOD_LIMIT, "9000")
+        Workspace(spark, str(tmp_path))
+        assert int(spark.conf.get(METHOD_LIMIT)) == 9000
+    finally:
+        spark.conf.set(METHOD_LIMIT, before or "8000")
