@@ -76,7 +76,8 @@ class KeyedTable:
         old = {b: places[b] for b in touched if b in places}
         merged = self.combine(self._read(old).unionByName(rows, allowMissingColumns=True) if old else rows)
         folder = f"rows-{uuid.uuid4().hex}"
-        merged.withColumn("bucket", self._bucket()).repartitionByRange("bucket", self.key).write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        # The merged rows lie spread by key; to sort them by bucket first would compute them twice.
+        merged.withColumn("bucket", self._bucket()).write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
         places |= {b: folder for b in touched}
         named = self.spark.createDataFrame([(b, f, batch_id) for b, f in places.items()], "bucket int, folder string, batch string")
         named.coalesce(1).write.parquet(f"{self.path}/lists/version={version + 1}")

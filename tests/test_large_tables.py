@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from churnkit.operators import model as mo
+from churnkit.operators.merge import KeyedTable
 from churnkit.plans import retraining, tuning
 from churnkit.plans.workspace import Workspace
 from churnkit.session import METHOD_LIMIT
@@ -83,3 +84,16 @@ def test_wide_plans_run_in_methods_that_the_jvm_compiles(spark, tmp_path):
         assert int(spark.conf.get(METHOD_LIMIT)) == 9000
     finally:
         spark.conf.set(METHOD_LIMIT, before or "8000")
+
+
+def test_a_merge_computes_its_rows_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        seen.add(1)
+        return value
+
+    table = KeyedTable(spark, f"{tmp_path}/table", "id", lambda rows: rows.select("id", counted("value").alias("value")))
+    merged = table.merge(spark.range(100).withColumn("value", F.col("id") * 2), "first")
+    assert {r["id"]: r["value"] for r in merged.collect()} == {i: 2 * i for i in range(100)} and seen.value == 100
