@@ -15,8 +15,9 @@ FIELD_PATTERN = r'(?<=^|,)("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def strip_cr(line: Column) -> Column:
-    """Drop one trailing carriage return: it ends the line, it is not data."""
-    return F.regexp_replace(line, r"\r$", "")
+    """Drop one trailing carriage return: it ends the line, it is not data.
+    Lines without any, which are found fast, skip the regular expression."""
+    return F.when(F.contains(line, F.lit("\r")), F.regexp_replace(line, r"\r$", "")).otherwise(line)
 
 
 def csv_fields(line: Column) -> Column:

@@ -123,7 +123,7 @@ class ScoringStore:
     def records(self, run_id: str | None = None) -> DataFrame:
         """Typed records of the committed files, scored or not."""
         schema = _per_attempt(self.spark.read.parquet(self.records_path).drop("run_id", "attempt").schema)
-        return self.visible(self.records_path, schema, run_id)
+        return self.visible(self.records_path, schema, run_id).drop("reason", "feature")
 
     def rejects(self, run_id: str | None = None) -> DataFrame:
         out = self.visible(self.rejects_path, REJECT_SCHEMA, run_id)
@@ -179,9 +179,8 @@ class BatchScoring:
     def records(self, manifest: DataFrame, valid_files: int | None = None) -> DataFrame:
         return inbox.typed_scoring_rows(manifest, self.lines(), self.spec, valid_files)
 
-    def split_records(self, records: DataFrame):
-        """(rejects, scorable) of typed records."""
-        tagged = fe.mark_rejected(self.encoding, records)
+    def split_records(self, tagged: DataFrame):
+        """(rejects, scorable) of typed records that ``mark_rejected`` has marked."""
         rejects = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "feature")
         scorable = tagged.where(F.col("reason").isNull()).drop("reason", "feature")
         return rejects, scorable
@@ -230,9 +229,10 @@ class BatchScoring:
         st.write_table(failed, st.failed_path, self.run_id, attempt)
         valid = pending.where(F.col("status") == "score")
         n_valid = valid.count()
-        # Parse once and store the typed records: rejects and predictions both
-        # read them, and filters on parsed fields never re-run the CSV split.
-        records = self.records(valid, n_valid)
+        # Parse and check once, and store the typed records with the reason
+        # against each: rejects and predictions both read them, and filters on
+        # parsed fields never re-run the CSV split or the check.
+        records = fe.mark_rejected(self.encoding, self.records(valid, n_valid))
         st.write_table(records, st.records_path, self.run_id, attempt)
         records = st.read_attempts(st.records_path, _per_attempt(records.schema)).where(
             (F.col("run_id") == self.run_id) & (F.col("attempt") == attempt)

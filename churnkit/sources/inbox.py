@@ -117,7 +117,7 @@ def typed_scoring_rows(manifest: DataFrame, lines: DataFrame, spec: ChurnSpec =
     if valid_files is not None:
         positions = broadcast_if_small(positions, valid_files)
     recs = lines.join(positions, "file_name").where(F.col("line_no") > F.col("header_line_no"))
-    recs = recs.where(F.btrim(F.col("line"), F.lit(WHITESPACE)) != "")
+    recs = recs.where(F.ltrim(F.col("line"), F.lit(WHITESPACE)) != "")
     recs = recs.select("*", csv_fields(F.col("line")).alias("__f"))
 
     def field(c):

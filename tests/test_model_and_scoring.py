@@ -149,3 +149,16 @@ def test_current_customers_scored(spark, sf01):
     scored = customers.score_current_customers(spark, sf01)
     assert scored.count() == scored.select("customer_id").distinct().count()
     assert scored.where("probability < 0 OR probability > 1").count() == 0
+
+
+def test_stored_records_tell_why_they_are_rejected(spark, sf01, tmp_path):
+    """Rejects and predictions both follow the one check made while parsing."""
+    main = scoring.scoring_run(spark, sf01)
+    run = scoring.BatchScoring(main.ws, "checked", main.model, store_root=f"{tmp_path}/scoring")
+    run.run()
+    columns = ["file_name", "line_no", "reason", "feature"]
+    stored = spark.read.parquet(run.store.records_path)
+    told, rejects = stored.where("reason is not null").select(columns), run.store.rejects().select(columns)
+    assert rejects.count() > 0 and sorted(told.collect()) == sorted(rejects.collect())
+    assert run.store.predictions().count() + rejects.count() == stored.count()
+    assert "reason" not in run.store.records().columns
