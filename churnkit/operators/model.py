@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.operators.features import FEATURES, LABEL_INDEX, Encoding
-from churnkit.session import shared_dir
+from churnkit.session import plans_fixed, shared_dir
 from churnkit.spec import DEFAULT_SPEC, ChurnSpec
 
 PROBABILITY = "probability"
@@ -81,7 +81,10 @@ def train_trees(feature_table: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, max_de
         stepSize=spec.step_size,
         seed=spec.model_seed if seed is None else seed,
     )
-    return gbt.fit(data)
+    if fits > 1:  # the setting is the session's, which other fits share
+        return gbt.fit(data)
+    with plans_fixed(feature_table.sparkSession):
+        return gbt.fit(data)
 
 
 def compose(enc: Encoding, trees: GBTClassificationModel) -> PipelineModel:

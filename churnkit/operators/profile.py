@@ -46,6 +46,20 @@ def missing_report(df: DataFrame) -> DataFrame:
     )
 
 
+def distinct_for_report(df: DataFrame, used) -> DataFrame:
+    """Distinct rows of ``df`` for :func:`missing_report` and for what needs the
+    values of the ``used`` columns only.
+
+    Of every other column the report asks just whether a value is there, so it
+    becomes true or null. A hash of those values keeps rows apart that differ
+    in nothing else, and the shuffle carries eight bytes instead of them all.
+    """
+    others = [c for c in df.columns if c not in set(used)]
+    there = {c: F.when(_q(c).isNotNull(), F.lit(True)) for c in others}
+    hashed = df.withColumns({**there, "__others": F.xxhash64(*map(_q, others))}) if others else df
+    return hashed.distinct().drop("__others")
+
+
 def columns_to_drop(report: DataFrame, spec: ChurnSpec = DEFAULT_SPEC, threshold: float | None = None) -> DataFrame:
     """Columns training drops: the fixed identifier and leak columns
     (reason 'fixed') and columns strictly above the missing threshold

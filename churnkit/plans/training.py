@@ -115,9 +115,9 @@ class TrainingRun:
             # split write; class counts ride along as observed metrics.
             label = F.col(spec.label)
             before = Observation("before")
+            used = (spec.doc_id, spec.key, spec.label, *spec.features)
             docs = (
-                self.snapshot()
-                .distinct()
+                pf.distinct_for_report(self.snapshot(), used)
                 .observe(
                     before,
                     F.count_if(label == spec.positive).alias(spec.positive),

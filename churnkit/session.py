@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import tempfile
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ log = logging.getLogger("churnkit")
 BROADCAST_ROW_LIMIT = 200_000
 
 METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -51,6 +53,24 @@ def keep_methods_compilable(spark: SparkSession) -> None:
         spark.conf.set(METHOD_LIMIT, "8000")
 
 
+@contextmanager
+def plans_fixed(spark: SparkSession):
+    """Have Spark plan queries without adaptive execution for a while.
+
+    An adaptive plan runs its shuffles as soon as it is asked for its number of
+    partitions, which Spark's estimators log, and again to read the rows.
+    """
+    before = spark.conf.get(ADAPTIVE, None)
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(ADAPTIVE)
+        else:
+            spark.conf.set(ADAPTIVE, before)
+
+
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when its counted size ``rows`` is within
     ``limit``; otherwise leave it to a shuffle join, where adaptive execution

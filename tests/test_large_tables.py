@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from churnkit.operators import model as mo
+from churnkit.operators import profile
 from churnkit.operators.merge import KeyedTable
 from churnkit.plans import retraining, tuning
 from churnkit.plans.workspace import Workspace
@@ -34,6 +35,32 @@ def test_training_rows_are_spread_by_their_number(spark, monkeypatch):
     assert sum(sizes) == 1000 and len(sizes) == 20 and max(sizes) <= 60
 
 
+def test_training_rows_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(mo, "ROWS_PER_TASK", 10)
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def counted(value):
+        seen.add(1)
+        return [float(value), 1.0]
+
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    rows = spark.range(400).select((F.col("id") % 2).cast("double").alias("label_index"), counted("id").alias("features"))
+    mo.train_trees(rows, max_depth=2, rounds=2)
+    assert seen.value == 400 and spark.conf.get("spark.sql.adaptive.enabled") == before
+
+
+def test_copies_are_removed_without_carrying_unused_values(spark):
+    docs = spark.createDataFrame(
+        [("a", "x", 1.5, "p"), ("a", "x", 1.5, "p"), ("a", "x", 2.5, "p"), ("b", None, None, "q"), ("b", None, None, None)],
+        "_id string, contract string, latitude double, city string",
+    )
+    distinct = profile.distinct_for_report(docs, ("_id", "contract"))
+    assert dict(distinct.dtypes) == {"_id": "string", "contract": "string", "latitude": "boolean", "city": "boolean"}
+    assert profile.missing_report(distinct).collect() == profile.missing_report(docs.distinct()).collect()
+    assert sorted(r["_id"] for r in distinct.collect()) == ["a", "a", "b", "b"]
+
+
 def test_medians_are_values_that_occur(spark, tmp_path):
     values = {c: [float((i * 7 + at) % 31 // 2) for i in range(50 + at)] for at, c in enumerate(SPEC.numeric)}
     longest = max(map(len, values.values()))
